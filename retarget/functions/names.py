@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
-# Java's \s and \S are ASCII white space (space, tab, new line, vertical tab,
-# form feed, carriage return) and its complement.
-_SECOND_TOKEN = r"^\s*\S+\s+(\S+)"
+# ASCII white space: space, tab, new line, vertical tab, form feed, carriage return.
+_WS = r"[ \t\n\x0B\f\r]"
+_NON_WS = r"[^ \t\n\x0B\f\r]"
+_SECOND_TOKEN = rf"^{_WS}*{_NON_WS}+{_WS}+({_NON_WS}+)"
 _WELL_FORMED = r"^[a-z][a-z0-9]*$"
 _ONE_REPEATED_CHAR = r"^(.)\1*$"
 

@@ -9,7 +9,7 @@ from retarget.schema import LINE_TIME_FORMAT
 
 # A field needs quotes when it holds the separator, a quote, a line break, or
 # white space at either end.
-_NEEDS_QUOTES = r'[,"\r\n]|^\s|\s$'
+_NEEDS_QUOTES = r'[,"\r\n]|^[ \t\n\x0B\f\r]|[ \t\n\x0B\f\r]$'
 
 
 def csv_field(value: Column) -> Column:

@@ -27,9 +27,6 @@ from retarget.schema import KEY, SEARCH, SEARCH_KEY, STORED_COLUMNS
 from retarget.sources.activity import read_activity_csv, read_checked_activity_csv
 from retarget.sources.tables import replace_table, write_clustered
 
-NEWEST_FIRST = [F.col("event_time").desc()]
-
-
 def search_table_after_run(activity: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The stored search table after the run: every new unconverted search (one per
     key and second), plus existing rows whose key and second got no new row.
@@ -39,15 +36,13 @@ def search_table_after_run(activity: DataFrame, stored: DataFrame | None) -> Dat
         return new_rows
     return upsert(current_rows(stored).select(*STORED_COLUMNS), new_rows)
 
-
 def publish_views(activity: DataFrame, stored: DataFrame | None, out: str) -> dict[str, str]:
     """Run the batch job and write ``searches`` and ``purchase_counts`` under ``out``."""
     paths = {"searches": f"{out}/searches", "purchase_counts": f"{out}/purchase_counts"}
-    write_clustered(search_table_after_run(activity, stored), paths["searches"], KEY, NEWEST_FIRST)
+    write_clustered(search_table_after_run(activity, stored), paths["searches"], KEY, [F.col("event_time").desc()])
     replace_table(purchase_counts(activity), paths["purchase_counts"])
     return paths
 
-
 def archive_targets(events: DataFrame) -> DataFrame:
     """Unconverted searches of archived lines (which carry no arrival order): one
     per key and second, the largest product id then the largest user name winning."""
@@ -55,7 +50,6 @@ def archive_targets(events: DataFrame) -> DataFrame:
     collapsed = latest_per_key(searches, SEARCH_KEY, ("product_id", "username"))
     return drop_converted(collapsed, events).select(*STORED_COLUMNS)
 
-
 def run_archive_job(spark: SparkSession, archive: str, out: str, glob: str | None = None) -> dict[str, str]:
     """The batch job on the raw archive: parse archived lines with the declared
     schema, set unparseable lines aside, and write the search and count tables."""
@@ -63,11 +57,10 @@ def run_archive_job(spark: SparkSession, archive: str, out: str, glob: str | Non
     paths = {"searches": f"{out}/searches", "purchase_counts": f"{out}/purchase_counts",
              "rejects": f"{out}/rejects"}
     rejects.write.mode("errorifexists").text(paths["rejects"])
-    write_clustered(archive_targets(events), paths["searches"], KEY, NEWEST_FIRST)
+    write_clustered(archive_targets(events), paths["searches"], KEY, [F.col("event_time").desc()])
     replace_table(purchase_counts(events), paths["purchase_counts"])
     return paths
 
-
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--activity", required=True)
@@ -84,6 +77,5 @@ def main(argv: list[str] | None = None) -> None:
     stored = spark.read.parquet(args.stored) if args.stored else None
     publish_views(activity, stored, args.out)
 
-
 if __name__ == "__main__":
     main()
