@@ -42,6 +42,16 @@ def stream_unconverted(rows: DataFrame, table_path: str, checkpoint: str,
     return _start(rows, checkpoint, trigger, fn=write)
 
 
+def stream_unconverted_messages(messages: DataFrame, table_path: str, checkpoint: str,
+                                trigger: dict | None = None) -> StreamingQuery:
+    """The live streaming job as built: parse each micro-batch of messages (the
+    message offset orders arrivals) and apply ``stream_unconverted``."""
+    rows = parsed_messages(messages).where("accepted").select(
+        F.col("msg_offset").alias("seq"), "event_time", "username", "user_id", "product_id", "category_id", "action"
+    )
+    return stream_unconverted(rows, table_path, checkpoint, trigger)
+
+
 def read_search_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The search table after all upserts: the latest write of each key and second."""
     return read_table(spark, table_path, SEARCH_KEY, ("batch_id",)).drop("batch_id")
