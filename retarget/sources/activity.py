@@ -68,22 +68,19 @@ def accepted(parsed: DataFrame) -> Column:
 def read_checked_activity_csv(spark: SparkSession, path: str, glob: str | None = None):
     """Scan archive files, separating accepted events from lines set aside.
 
-    Returns ``(events, rejects)``; rejects carry the raw line.  The scan is cached
-    for the two outputs, so files are read once.
+    Returns ``(events, rejects)``; rejects carry the raw line.  Lines are read as
+    text and parsed with ``from_csv`` against the declared schema: unlike the CSV
+    scan, whose column pruning skips the field-count check when only some
+    columns are needed, the expression always checks the whole line.
     """
-    reader = spark.read.schema(CHECKED_SCHEMA).options(**CSV_OPTIONS).option(
-        "columnNameOfCorruptRecord", CORRUPT
-    )
+    from retarget.sources.messages import parsed_messages
+
+    reader = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    parsed = _empty_to_null(reader.csv(path))
-    ok = accepted(parsed)
-    events = parsed.where(ok).select(*LINE_FIELDS)
-    # A line can be complete yet hold an empty id, which the reader does not flag;
-    # it is rebuilt from its fields for the reject file.
-    rejects = parsed.where(~ok).select(
-        F.coalesce(F.col(CORRUPT), activity_line()).alias("value")
-    )
+    parsed = parsed_messages(reader.text(path))
+    events = parsed.where("accepted").select(*LINE_FIELDS)
+    rejects = parsed.where(~F.col("accepted")).select("value")
     return events, rejects
 
 
