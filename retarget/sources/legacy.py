@@ -62,10 +62,10 @@ def read_legacy_files(spark: SparkSession, root: str) -> DataFrame:
     exact; legacy files are bounded (hourly and per-action logs).
     """
     below_root = r"^.*?" + re.escape(root.rstrip("/").split(":", 1)[-1].lstrip("/")) + "/"
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(root)
+    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
     files = files.select(
         F.regexp_replace(F.col("_metadata.file_path"), below_root, "").alias("file_name"),
-        F.regexp_replace("value", r"\n$", "").alias("value"),
+        F.regexp_replace("value", r"\n\z", "").alias("value"),
     )
     lines = files.select("file_name", F.posexplode(F.split(F.col("value"), "\n")).alias("_i", "value"))
     return lines.select("file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "value")
