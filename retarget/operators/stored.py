@@ -16,6 +16,7 @@ from retarget.operators.targeting import (
     converted_key_set,
     latest_per_key,
     top_k,
+    top_k_collapsed,
     valid_buys,
     valid_searches,
 )
@@ -24,12 +25,34 @@ from retarget.schema import KEY, SEARCH_KEY, STORED_COLUMNS
 STORED_WITH_BATCH = STORED_COLUMNS + ["batch_id"]
 
 
+def _write_order(df: DataFrame) -> list:
+    """Which of a key's stored rows is current: the highest write batch, then the
+    highest product id, then a row with a user name."""
+    order = [F.col("batch_id"), F.col("product_id"), F.col("username").isNotNull(), F.col("username")]
+    return order if "batch_id" in df.columns else order[1:]
+
+
 def current_rows(stored: DataFrame) -> DataFrame:
     """The stored table as its key defines it: one row per shopper, category and
     second.  Exact repeats count once."""
-    order = [F.col("batch_id"), F.col("product_id"), F.col("username").isNotNull(), F.col("username")]
     cols = [c for c in STORED_WITH_BATCH if c in stored.columns]
-    return latest_per_key(stored.select(*cols), SEARCH_KEY, order).select(*cols)
+    return latest_per_key(stored.select(*cols), SEARCH_KEY, _write_order(stored)).select(*cols)
+
+
+def recent_stored_by_key(stored: DataFrame, k: int = 3) -> DataFrame:
+    """For every key of the raw stored table, its ``k`` newest current rows.  Key
+    resolution runs inside the ranking's partitioning: one shuffle in all."""
+    ranked = top_k_collapsed(stored, KEY, [F.col("event_time").desc()], k, SEARCH_KEY,
+                             [c.desc() for c in _write_order(stored)])
+    return ranked.select("user_id", "category_id", "rank", "event_time", "product_id", "username")
+
+
+def recent_stored_by_user(stored: DataFrame, k: int = 4) -> DataFrame:
+    """For every shopper of the raw stored table, the ``k`` newest current rows
+    across categories, ties going to the smaller category id."""
+    ranked = top_k_collapsed(stored, ["user_id"], [F.col("event_time").desc(), F.col("category_id").asc()], k,
+                             SEARCH_KEY, [c.desc() for c in _write_order(stored)])
+    return ranked.select("user_id", "rank", "category_id", "event_time", "product_id", "username")
 
 
 def upsert(existing: DataFrame, new_rows: DataFrame, key=SEARCH_KEY) -> DataFrame:
@@ -45,11 +68,16 @@ def retract_purchased(stored: DataFrame, activity: DataFrame) -> DataFrame:
     return current_rows(stored).join(converted_key_set(activity), KEY, "left_anti")
 
 
-def apply_deletions(stored: DataFrame, deletions: DataFrame) -> DataFrame:
-    """Remove stored rows of the keys listed in ``deletions``.  A null category
-    matches nothing, and repeated requests change nothing."""
+def drop_deleted_keys(rows: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Remove rows of the keys listed in ``deletions``.  A null category matches
+    nothing, and repeated requests change nothing."""
     requests = deletions.select(*KEY).where(F.col("category_id").isNotNull()).distinct()
-    return current_rows(stored).join(requests, KEY, "left_anti")
+    return rows.join(requests, KEY, "left_anti")
+
+
+def apply_deletions(stored: DataFrame, deletions: DataFrame) -> DataFrame:
+    """The current stored rows of keys not listed in ``deletions``."""
+    return drop_deleted_keys(current_rows(stored), deletions)
 
 
 def searches_for_user(stored: DataFrame, user_id: int, category_id: int | None = None) -> DataFrame:

@@ -137,15 +137,43 @@ def top_k(df: DataFrame, partition: Sequence[str], order: Sequence[Column], k: i
     )
 
 
+def top_k_collapsed(df: DataFrame, partition: Sequence[str], order: Sequence[Column], k: int,
+                    collapse_key: Sequence[str], collapse_order: Sequence[Column],
+                    rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each partition by ``order`` after collapsing rows to
+    one per ``collapse_key`` (greatest by ``collapse_order``), numbered from 1.
+
+    ``collapse_key`` extends ``partition`` and ``order`` orders by its remaining
+    columns, so ``dense_rank`` numbers the distinct collapsed rows.  Each task keeps
+    only the rows of the ``k`` first ranks of a partition before the one shuffle
+    on ``partition``; the collapse then runs inside that partitioning.
+    """
+    ranked = df.withColumn(rank_col, F.dense_rank().over(Window.partitionBy(*partition).orderBy(*order)))
+    ranked = ranked.where(F.col(rank_col) <= F.lit(k))
+    win = Window.partitionBy(*collapse_key).orderBy(*collapse_order)
+    return (
+        ranked.withColumn("_pick", F.row_number().over(win))
+        .where(F.col("_pick") == F.lit(1))
+        .drop("_pick")
+        .withColumn(rank_col, F.col(rank_col).cast("int"))
+    )
+
+
+def _newest_arrival(df: DataFrame) -> list[Column]:
+    return [F.col(c).desc() for c in ("batch_id", "seq") if c in df.columns]
+
+
 def recent_unconverted_searches(activity: DataFrame, k: int = 3) -> DataFrame:
     """For each key without a purchase, its ``k`` newest searches (one per second).
 
     Suppression removes whole keys and ranking is within a key, so the two commute:
-    the ranking runs first and trims every key to ``k`` rows, and the anti join
-    then handles at most ``k`` rows per key.
+    the ranking runs first and trims every key to ``k`` seconds in each task
+    before the single shuffle, and the anti join then sees at most ``k`` rows per
+    key.
     """
-    collapsed = collapse_searches(valid_searches(activity))
-    ranked = top_k(collapsed, KEY, [F.col("event_time").desc()], k)
+    searches = valid_searches(activity)
+    ranked = top_k_collapsed(searches, KEY, [F.col("event_time").desc()], k, SEARCH_KEY,
+                             _newest_arrival(searches))
     return drop_converted(ranked, activity).select(
         "user_id", "category_id", "rank", "event_time", "product_id", "username", "seq"
     )
@@ -154,6 +182,7 @@ def recent_unconverted_searches(activity: DataFrame, k: int = 3) -> DataFrame:
 def recent_unconverted_by_user(activity: DataFrame, k: int = 4) -> DataFrame:
     """For each shopper, the ``k`` newest unconverted searches across categories,
     ties going to the smaller category id."""
-    targets = unconverted_searches_deduped(activity)
-    ranked = top_k(targets, ["user_id"], [F.col("event_time").desc(), F.col("category_id").asc()], k)
+    searches = drop_converted(valid_searches(activity), activity)
+    ranked = top_k_collapsed(searches, ["user_id"], [F.col("event_time").desc(), F.col("category_id").asc()], k,
+                             SEARCH_KEY, _newest_arrival(searches))
     return ranked.select("user_id", "rank", "category_id", "event_time", "product_id", "username", "seq")

@@ -180,12 +180,12 @@ def preview_searches(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_by_user_category(spark: SparkSession, root: str) -> DataFrame:
     """Every stored key's three newest searches."""
-    return stored.recent_by_user_category(_stored(spark, root), 3)
+    return stored.recent_stored_by_key(_t(spark, root, "stored_searches"), 3)
 
 
 def recent_by_user(spark: SparkSession, root: str) -> DataFrame:
     """Every stored shopper's four newest searches across categories."""
-    return stored.recent_by_user(_stored(spark, root), 4)
+    return stored.recent_stored_by_user(_t(spark, root, "stored_searches"), 4)
 
 
 def searches_for_user(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +201,7 @@ def searches_on_date(spark: SparkSession, root: str) -> DataFrame:
 def lookup_records_json(spark: SparkSession, root: str) -> DataFrame:
     """Per-key lookup answers as the JSON records the web pages receive."""
     from retarget.functions.text import format_time, json_record
-    top = stored.recent_by_user_category(_stored(spark, root), 3)
+    top = stored.recent_stored_by_key(_t(spark, root, "stored_searches"), 3)
     record = json_record({
         "userid": F.col("user_id"), "user": F.col("username"), "categoryid": F.col("category_id"),
         "time": format_time(F.col("event_time")), "productid": F.col("product_id"),
@@ -211,8 +211,8 @@ def lookup_records_json(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_targets_after_deletions(spark: SparkSession, root: str) -> DataFrame:
     """Three newest stored searches of every key not listed for deletion."""
-    kept = stored.apply_deletions(_t(spark, root, "stored_searches"), _t(spark, root, "deletions"))
-    return stored.recent_by_user_category(kept, 3)
+    kept = stored.drop_deleted_keys(_t(spark, root, "stored_searches"), _t(spark, root, "deletions"))
+    return stored.recent_stored_by_key(kept, 3)
 
 
 def cluster_search_table(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,9 @@ def test_flagship_plan(spark):
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "PushedFilters: [" in plan and "EqualTo(action,search)" in plan
-    assert "partial_max_by" in plan
+    # One shuffle per side: ranking, collapsing and the anti join share the
+    # searches' partitioning by key; the buyers' key set is shuffled once.
+    assert _plan(df).count("Exchange hashpartitioning") == 2
 
 
 def test_counts_aggregate_partially(spark):
