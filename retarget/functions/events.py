@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,17 @@ def one_per_event(df: DataFrame) -> DataFrame:
     return df
 
 
+def utc_seconds(text: str) -> int:
+    """Seconds since the epoch of a ``yyyy-MM-dd[ HH:mm:ss]`` UTC time."""
+    fmt = "%Y-%m-%d %H:%M:%S" if " " in text else "%Y-%m-%d"
+    return int(dt.datetime.strptime(text, fmt).replace(tzinfo=dt.timezone.utc).timestamp())
+
+
+def utc_literal(text: str) -> Column:
+    """A UTC time as a timestamp literal, whatever the session time zone."""
+    return F.timestamp_seconds(F.lit(utc_seconds(text)))
+
+
 def whole_days_since(ts: Column, start: str) -> Column:
-    """Whole days from ``start`` (a UTC timestamp literal) to ``ts``, rounded down."""
-    seconds = F.unix_seconds(ts) - F.unix_seconds(F.to_timestamp(F.lit(start)))
-    return F.floor(seconds / F.lit(86400))
+    """Whole days from ``start`` (a UTC time) to ``ts``, rounded down."""
+    return F.floor((F.unix_seconds(ts) - F.lit(utc_seconds(start))) / F.lit(86400))

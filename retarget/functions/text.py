@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from retarget.schema import LINE_TIME_FORMAT
 
 # A field needs quotes when it holds the separator, a quote, a line break, or
 # white space at either end.
@@ -20,9 +19,24 @@ def csv_field(value: Column) -> Column:
     return F.when(text.isNull(), F.lit("")).when(text.rlike(_NEEDS_QUOTES), quoted).otherwise(text)
 
 
+def _two_digits(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
+
+
 def format_time(ts: Column) -> Column:
-    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` in the session time zone (UTC)."""
-    return F.date_format(ts, LINE_TIME_FORMAT)
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` UTC, whatever the session time zone.
+
+    Built from the epoch seconds (UTC day and time of day), so no time-zone rule
+    is involved."""
+    seconds = F.unix_seconds(ts)
+    day = F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    of_day = F.pmod(seconds, F.lit(86400))
+    return F.concat(
+        day.cast("string"), F.lit(" "),
+        _two_digits(F.floor(of_day / 3600)), F.lit(":"),
+        _two_digits(F.floor(F.pmod(of_day, F.lit(3600)) / 60)), F.lit(":"),
+        _two_digits(F.pmod(of_day, F.lit(60))),
+    )
 
 
 def activity_line() -> Column:

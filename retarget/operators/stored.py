@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retarget.functions.events import utc_literal, utc_seconds
 from retarget.operators.targeting import (
     collapse_searches,
     converted_key_set,
@@ -93,8 +94,8 @@ def searches_for_user(stored: DataFrame, user_id: int, category_id: int | None =
 
 def searches_on_date(stored: DataFrame, user_id: int, day: str) -> DataFrame:
     """A shopper's stored rows on one UTC calendar day (half-open range)."""
-    start = F.to_timestamp(F.lit(day))
-    in_day = (F.col("event_time") >= start) & (F.col("event_time") < start + F.expr("INTERVAL 1 DAY"))
+    start = utc_literal(day)
+    in_day = (F.col("event_time") >= start) & (F.col("event_time") < F.timestamp_seconds(F.lit(utc_seconds(day) + 86400)))
     rows = current_rows(stored.where((F.col("user_id") == F.lit(user_id)) & in_day))
     return rows.select(*STORED_COLUMNS)
 

@@ -23,6 +23,7 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "timestampFormat": LINE_TIME_FORMAT,
+    "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",

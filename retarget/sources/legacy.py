@@ -40,7 +40,9 @@ def parse_legacy_lines(lines: DataFrame) -> DataFrame:
     typed = parsed.select(
         "file_name",
         "line_no",
-        F.try_to_timestamp(F.get(F.col("_f"), 0), F.lit(LEGACY_TIME_FORMAT)).alias("event_time"),
+        # An explicit zero offset makes the time UTC whatever the session time zone.
+        F.try_to_timestamp(F.concat(F.get(F.col("_f"), 0), F.lit(" +0000")),
+                           F.lit(LEGACY_TIME_FORMAT + " Z")).alias("event_time"),
         F.get(F.col("_f"), 1).try_cast("bigint").alias("user_id"),
         F.get(F.col("_f"), 2).try_cast("bigint").alias("product_id"),
         F.get(F.col("_f"), 3).try_cast("bigint").alias("category_id"),

@@ -26,9 +26,11 @@ from retarget.sources.messages import parsed_messages
 from retarget.sources.tables import read_table, upsert_table
 from retarget.streaming.ingest import _start
 
+# Times travel through the state function as epoch microseconds, so no time
+# zone applies on the way to pandas and back.
 TARGET_SCHEMA = (
     "user_id long, category_id long, version long, rank int, "
-    "event_time timestamp, product_id long, username string"
+    "event_us long, product_id long, username string"
 )
 STATE_SCHEMA = "bought boolean, version long, top string"
 
@@ -82,7 +84,7 @@ def _target_updates(k: int):
             s = b[b["action"] == SEARCH]
             if len(s):
                 parts.append(pd.DataFrame({
-                    "t": s["event_time"].to_numpy().astype("datetime64[ns]").astype("int64"),
+                    "t": s["event_us"].to_numpy().astype("int64"),
                     "o": s["msg_offset"].to_numpy(),
                     "p": s["product_id"].to_numpy(),
                     "u": s["username"].to_numpy(),
@@ -92,7 +94,7 @@ def _target_updates(k: int):
             state.update((True, version + 1, "[]"))
             yield pd.DataFrame({
                 "user_id": [user_id], "category_id": [category_id], "version": [version + 1],
-                "rank": pd.array([None], dtype="Int32"), "event_time": pd.Series([pd.NaT], dtype="datetime64[ns]"),
+                "rank": pd.array([None], dtype="Int32"), "event_us": pd.array([None], dtype="Int64"),
                 "product_id": pd.array([None], dtype="Int64"), "username": [None],
             })
             return
@@ -107,7 +109,7 @@ def _target_updates(k: int):
             "category_id": [category_id] * len(new),
             "version": [version + 1] * len(new),
             "rank": pd.array(range(1, len(new) + 1), dtype="Int32"),
-            "event_time": pd.to_datetime(new["t"].astype("int64"), unit="ns"),
+            "event_us": pd.array(new["t"].astype("int64"), dtype="Int64"),
             "product_id": pd.array(new["p"].astype("int64"), dtype="Int64"),
             "username": [None if pd.isna(u) else str(u) for u in new["u"]],
         })
@@ -127,7 +129,7 @@ def stream_targets(messages: DataFrame, path: str, checkpoint: str, k: int = 3,
     """
     events = parsed_messages(messages).where(
         F.col("accepted") & F.col("action").isin(SEARCH, BUY)
-    ).select(*KEY, "msg_offset", "event_time", "product_id", "username", "action")
+    ).select(*KEY, "msg_offset", F.unix_micros("event_time").alias("event_us"), "product_id", "username", "action")
     updates = events.groupBy(*KEY).applyInPandasWithState(
         _target_updates(k), TARGET_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
@@ -142,5 +144,5 @@ def read_stream_targets(spark: SparkSession, path: str) -> DataFrame:
     updates = spark.read.parquet(path)
     latest = updates.groupBy(*KEY).agg(F.max("version").alias("version"))
     return updates.join(latest, KEY + ["version"], "left_semi").where(F.col("rank").isNotNull()).select(
-        "user_id", "category_id", "rank", "event_time", "product_id", "username"
+        "user_id", "category_id", "rank", F.timestamp_micros("event_us").alias("event_time"), "product_id", "username"
     )
