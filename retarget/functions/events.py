@@ -53,6 +53,17 @@ def utc_literal(text: str) -> Column:
     return F.timestamp_seconds(F.lit(utc_seconds(text)))
 
 
+def normalize_event_time(text: Column) -> Column:
+    """A log time in either format, ``yyyy-MM-dd HH:mm:ss`` or the older
+    ``dd/MMM/yyyy:HH:mm:ss``, as a UTC timestamp; null when neither matches.
+    The explicit zero offset makes the result independent of the session zone."""
+    utc = F.concat(text, F.lit(" +0000"))
+    return F.coalesce(
+        F.try_to_timestamp(utc, F.lit("yyyy-MM-dd HH:mm:ss Z")),
+        F.try_to_timestamp(utc, F.lit("dd/MMM/yyyy:HH:mm:ss Z")),
+    )
+
+
 def whole_days_since(ts: Column, start: str) -> Column:
     """Whole days from ``start`` (a UTC time) to ``ts``, rounded down."""
     return F.floor((F.unix_seconds(ts) - F.lit(utc_seconds(start))) / F.lit(86400))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -58,3 +58,15 @@ def json_record(fields: dict[str, Column]) -> Column:
     return F.to_json(
         F.struct(*[c.alias(k) for k, c in fields.items()]), {"ignoreNullFields": "false"}
     )
+
+
+def to_json_records(df: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
+    """Each row as one JSON object (column ``record``); ``names`` renames columns to
+    the record's keys, timestamps are written as ``yyyy-MM-dd HH:mm:ss`` UTC and
+    nulls as JSON null."""
+    names = names or {c: c for c in df.columns}
+    fields = {}
+    for col, key in names.items():
+        is_time = dict(df.dtypes)[col] == "timestamp"
+        fields[key] = format_time(F.col(col)) if is_time else F.col(col)
+    return df.select(json_record(fields).alias("record"))

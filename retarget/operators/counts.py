@@ -55,6 +55,17 @@ def persistent_searchers(activity: DataFrame, min_searches: int = 3) -> DataFram
     return frequent.join(converted_key_set(activity), KEY, "left_anti")
 
 
+def count_stages(stages: dict[str, DataFrame]) -> DataFrame:
+    """One row per named stage with its row count; each stage is one aggregation
+    (no rows reach the driver) and the results are combined with a union."""
+    out = None
+    for name, df in stages.items():
+        row = df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+            F.lit(name).alias("stage"), "row_count")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def stage_counts(activity: DataFrame) -> DataFrame:
     """Row counts after each stage of the batch job, one row per stage.
 
@@ -85,12 +96,5 @@ def stage_counts(activity: DataFrame) -> DataFrame:
     targets = collapse_searches(searches).join(converted, KEY, "left_anti")
     counts = activity.where(is_valid_buy() & F.col("product_id").isNotNull()) \
         .select("category_id", "product_id").distinct()
-    tail = [
-        unconverted.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("unconverted").alias("stage"), "row_count"),
-        targets.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("targets").alias("stage"), "row_count"),
-        counts.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("purchase_counts").alias("stage"), "row_count"),
-    ]
-    out = head
-    for t in tail:
-        out = out.unionByName(t)
-    return out.select("stage", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
+    tail = count_stages({"unconverted": unconverted, "targets": targets, "purchase_counts": counts})
+    return head.unionByName(tail).select("stage", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))

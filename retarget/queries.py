@@ -18,8 +18,8 @@ from retarget.plans.batch_job import publish_views
 from retarget.plans.dimension_jobs import legacy_log_job, user_dictionary_job
 from retarget.plans.incremental import refresh_by_batch, refresh_lists
 from retarget.plans.maintenance import cluster_job, deletion_job, retract_job
-from retarget.schema import KEY, STORED_COLUMNS
-from retarget.sources.activity import export_lines, write_activity_csv
+from retarget.schema import STORED_COLUMNS
+from retarget.sources.activity import write_activity_csv
 from retarget.sources.legacy import parse_legacy_lines
 from retarget.sources.messages import encode_messages
 
@@ -202,6 +202,7 @@ def lookup_records_json(spark: SparkSession, root: str) -> DataFrame:
     """Per-key lookup answers as the JSON records the web pages receive."""
     from retarget.functions.text import format_time, json_record
     top = stored.recent_stored_by_key(_t(spark, root, "stored_searches"), 3)
+    # The record keys are the names the web pages use.
     record = json_record({
         "userid": F.col("user_id"), "user": F.col("username"), "categoryid": F.col("category_id"),
         "time": format_time(F.col("event_time")), "productid": F.col("product_id"),

@@ -41,6 +41,21 @@ def _empty_to_null(df: DataFrame) -> DataFrame:
     )
 
 
+def conform_activity(raw: DataFrame) -> DataFrame:
+    """Name the six positional columns of an untyped log (such as a CSV read without
+    a schema) and convert them to the stored types; a value that does not convert
+    becomes null instead of failing the job.  Times may be in either log format."""
+    from retarget.functions.events import normalize_event_time
+
+    named = raw.toDF(*LINE_FIELDS, *[f"_extra{i}" for i in range(len(raw.columns) - len(LINE_FIELDS))])
+    return named.select(
+        normalize_event_time(F.col("event_time").cast("string")).alias("event_time"),
+        F.col("username").cast("string").alias("username"),
+        *[F.col(c).cast("string").try_cast("bigint").alias(c) for c in ("user_id", "product_id", "category_id")],
+        F.col("action").cast("string").alias("action"),
+    )
+
+
 def read_activity_csv(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Scan headerless activity CSV files into typed rows, one per non-empty line.
 

@@ -73,6 +73,11 @@ def read_legacy_files(spark: SparkSession, root: str) -> DataFrame:
     return lines.select("file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "value")
 
 
+def read_legacy_log(spark: SparkSession, root: str) -> DataFrame:
+    """Typed activity rows of the legacy log files under ``root``."""
+    return parse_legacy_lines(read_legacy_files(spark, root))
+
+
 def combine_split_logs(search_log: DataFrame, purchase_log: DataFrame) -> DataFrame:
     """One log from separate search and purchase logs of typed rows without an
     action column."""

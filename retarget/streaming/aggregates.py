@@ -2,8 +2,11 @@
 
 Redeliveries (a message value seen before) are dropped with a streaming
 de-duplication on the value, restricted to the events each job counts, so the
-state holds only those values.  Aggregates run in update mode and each
-micro-batch writes the keys it changed to a change table.
+state holds only those values.  Without a bound on how late a redelivery can come
+the de-duplication state keeps every value; with ``redelivery_window`` (such as
+``"2 days"``) it keeps values only that long after their broker time.  Aggregates
+run in update mode and each micro-batch writes the keys it changed to a change
+table.
 """
 
 from __future__ import annotations
@@ -19,23 +22,30 @@ from retarget.streaming.ingest import _start
 from retarget.streaming.sinks import BATCH_COLUMN, path_exists, read_changes, write_batch
 
 
-def _accepted(messages: DataFrame, actions) -> DataFrame:
-    events = parsed_messages(messages).where(F.col("accepted") & F.col("action").isin(*actions))
+def first_deliveries(events: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+    """Drop messages whose value was seen before."""
+    if redelivery_window:
+        return events.withWatermark("msg_time", redelivery_window).dropDuplicatesWithinWatermark(["value"])
     return events.dropDuplicates(["value"])
 
 
-def _stream_counts(messages: DataFrame) -> DataFrame:
-    buys = _accepted(messages, [BUY])
+def _accepted(messages: DataFrame, actions, redelivery_window: str | None = None) -> DataFrame:
+    events = parsed_messages(messages).where(F.col("accepted") & F.col("action").isin(*actions))
+    return first_deliveries(events, redelivery_window)
+
+
+def _stream_counts(messages: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+    buys = _accepted(messages, [BUY], redelivery_window)
     return buys.groupBy("category_id", "product_id").agg(F.count(F.lit(1)).alias("purchase_count"))
 
 
 def stream_purchase_counts(messages: DataFrame, changes_path: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, redelivery_window: str | None = None) -> StreamingQuery:
     """Keep purchase counts per category and product current; every micro-batch
     writes the counts it changed."""
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changes_path, batch_id)
-    return _start(_stream_counts(messages), checkpoint, trigger, mode="update", fn=write)
+    return _start(_stream_counts(messages, redelivery_window), checkpoint, trigger, mode="update", fn=write)
 
 
 def read_purchase_counts(spark: SparkSession, changes_path: str) -> DataFrame:
@@ -45,8 +55,13 @@ def read_purchase_counts(spark: SparkSession, changes_path: str) -> DataFrame:
 
 
 def _previous_top(spark: SparkSession, top_path: str, batch_id: int) -> DataFrame | None:
+    """The best-seller version written before ``batch_id``: normally the previous
+    micro-batch's, read directly; otherwise the latest earlier one."""
     if not path_exists(spark, top_path):
         return None
+    previous = f"{top_path}/{BATCH_COLUMN}={batch_id - 1}"
+    if batch_id > 0 and path_exists(spark, previous):
+        return spark.read.parquet(previous)
     versions = spark.read.parquet(top_path).where(F.col(BATCH_COLUMN) < batch_id)
     last = versions.agg(F.max(BATCH_COLUMN)).first()[0]
     if last is None:
@@ -55,7 +70,7 @@ def _previous_top(spark: SparkSession, top_path: str, batch_id: int) -> DataFram
 
 
 def stream_popular_products(messages: DataFrame, top_path: str, checkpoint: str, k: int = 4,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, redelivery_window: str | None = None) -> StreamingQuery:
     """Keep each category's ``k`` best sellers current.
 
     Counts only grow, so a product outside the previous top ``k`` can enter only
@@ -74,7 +89,7 @@ def stream_popular_products(messages: DataFrame, top_path: str, checkpoint: str,
             changed = kept.unionByName(changed)
         top = top_k(changed, ["category_id"], [F.col("purchase_count").desc(), F.col("product_id").asc()], k)
         write_batch(top.select("category_id", "rank", "product_id", "purchase_count"), top_path, batch_id)
-    return _start(_stream_counts(messages), checkpoint, trigger, mode="update", fn=write)
+    return _start(_stream_counts(messages, redelivery_window), checkpoint, trigger, mode="update", fn=write)
 
 
 def read_popular_products(spark: SparkSession, top_path: str) -> DataFrame:
@@ -86,10 +101,10 @@ def read_popular_products(spark: SparkSession, top_path: str) -> DataFrame:
 
 
 def stream_persistent_searchers(messages: DataFrame, changes_path: str, checkpoint: str,
-                                trigger: dict | None = None) -> StreamingQuery:
+                                trigger: dict | None = None, redelivery_window: str | None = None) -> StreamingQuery:
     """Keep per key its search count and whether it bought; every micro-batch
     writes the keys it changed."""
-    events = _accepted(messages, [SEARCH, BUY])
+    events = _accepted(messages, [SEARCH, BUY], redelivery_window)
     per_key = events.groupBy(*KEY).agg(
         F.count_if(F.col("action") == SEARCH).alias("search_count"),
         F.max(F.col("action") == BUY).alias("bought"),

@@ -100,3 +100,25 @@ def test_legacy_lines(spark, scratch_dir):
     read = {(r.file_name, r.line_no): r.value for r in read_legacy_files(spark, root).collect()}
     assert read[("logs/activity_1.log", 2)] == rows[1][2] and read[("split/searches_1.txt", 1)] == rows[4][2]
     assert len(read) == 5
+
+
+def test_conform_untyped_columns(spark):
+    # Made-up untyped rows in both time formats, with a bad id and an extra column.
+    raw = spark.createDataFrame([
+        ("2017-02-10 10:00:00", "ann", "1", "1111", "1", "search", "x"),
+        ("03/Mar/2017:08:00:00", None, "2", "abc", "1", "buy", None),
+        ("noon", "bob", "3", "2222", "2", "search", None),
+    ], "_c0 string, _c1 string, _c2 string, _c3 string, _c4 string, _c5 string, _c6 string")
+    from retarget.sources.activity import conform_activity
+    rows = conform_activity(raw).select(F.unix_seconds("event_time").alias("t"), "user_id", "product_id",
+                                        "action").collect()
+    assert [tuple(r) for r in rows] == [(1486720800, 1, 1111, "search"), (1488528000, 2, None, "buy"),
+                                        (None, 3, 2222, "search")]
+
+
+def test_json_records_keep_nulls(spark):
+    import json
+    from retarget.functions.text import to_json_records
+    df = _odd_events(spark).where("seq = 3")
+    record = json.loads(to_json_records(df, {"seq": "id", "event_time": "time", "username": "user"}).first().record)
+    assert record == {"id": 3, "time": "2026-03-01 00:00:03", "user": None}
