@@ -9,9 +9,10 @@ from retarget.functions.events import one_per_event
 from retarget.functions.names import ascii_lower, is_well_formed_name, second_token
 from retarget.functions.products import category_of_product, product_id_for
 
-# Blocklists up to this many distinct words are broadcast to a containment join;
-# a longer list is matched with an equi-join on the names' substrings instead.
-BROADCAST_BLOCKLIST_WORDS = 10_000
+# Blocklists up to this many distinct words are broadcast to a containment join,
+# which tests each name against every word; a longer list is matched with an
+# equi-join on the names' substrings, whose cost does not grow with the list.
+BROADCAST_BLOCKLIST_WORDS = 64
 
 
 def attach_users(activity: DataFrame, users: DataFrame) -> DataFrame:
@@ -103,24 +104,22 @@ def drop_blocklisted(names: DataFrame, blocklist: DataFrame) -> DataFrame:
     if words.count() <= BROADCAST_BLOCKLIST_WORDS:
         cond = F.instr(names["username"], words["word"]) > 0
         return names.join(F.broadcast(words), cond, "left_anti")
-    lengths = words.select(F.length("word").alias("n")).distinct()
-    bounds = lengths.agg(F.min("n").alias("lo"), F.max("n").alias("hi")).first()
+    bounds = words.agg(F.min(F.length("word")).alias("lo"), F.max(F.length("word")).alias("hi")).first()
     lo, hi = max(int(bounds["lo"]), 1), int(bounds["hi"])
-    keyed = names.withColumn("_id", F.monotonically_increasing_id())
-    pieces = keyed.select(
-        "_id",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(lo), F.least(F.lit(hi), F.greatest(F.length("username"), F.lit(lo)))),
-                lambda n: F.transform(
-                    F.sequence(F.lit(1), F.greatest(F.length("username") - n + 1, F.lit(1))),
-                    lambda i: F.substring("username", i, n),
-                ),
-            )
-        ).alias("_subs"),
-    ).select("_id", F.explode("_subs").alias("word"))
-    hits = pieces.join(words, "word", "left_semi").select("_id").distinct()
-    return keyed.join(hits, "_id", "left_anti").drop("_id")
+    # Whether a name is blocked depends on the name alone, so each distinct name
+    # is cut into its substrings of the words' lengths once.
+    distinct = names.select("username").distinct()
+    size = F.length("username")
+    pieces = distinct.select(
+        "username",
+        F.explode(F.flatten(F.transform(
+            F.sequence(F.lit(lo), F.greatest(F.least(F.lit(hi), size), F.lit(lo))),
+            lambda n: F.transform(F.sequence(F.lit(1), F.greatest(size - n + 1, F.lit(1))),
+                                  lambda i: F.substring("username", i, n)),
+        ))).alias("word"),
+    )
+    blocked = pieces.join(words, "word", "left_semi").select("username").distinct()
+    return names.join(blocked, "username", "left_anti").select(*names.columns)
 
 
 def distinct_usernames(names: DataFrame) -> DataFrame:
