@@ -40,6 +40,13 @@ def country_activity(activity: DataFrame, users: DataFrame, country: str) -> Dat
     )
 
 
+def shoppers_of_country(rows: DataFrame, users: DataFrame, country: str) -> DataFrame:
+    """Rows whose shopper belongs to ``country`` in the user table (a semi join on
+    the filtered user table, which is usually small enough to broadcast)."""
+    members = users.where(F.col("country") == F.lit(country)).select("user_id")
+    return rows.join(members, "user_id", "left_semi")
+
+
 def attach_categories(df: DataFrame, categories: DataFrame) -> DataFrame:
     """Add the category label; ids the category table lacks get null.  The label
     table is a small dimension, which the planner broadcasts by its size."""

@@ -186,3 +186,20 @@ def recent_unconverted_by_user(activity: DataFrame, k: int = 4) -> DataFrame:
     ranked = top_k_collapsed(searches, ["user_id"], [F.col("event_time").desc(), F.col("category_id").asc()], k,
                              SEARCH_KEY, _newest_arrival(searches))
     return ranked.select("user_id", "rank", "category_id", "event_time", "product_id", "username", "seq")
+
+
+def category_conversion(activity: DataFrame) -> DataFrame:
+    """Per category: distinct shoppers who searched, who bought, and who searched
+    without ever buying there (the retargeting audience).
+
+    One aggregation per key, then one per category: each key becomes a single row
+    with two flags before it is counted, so a busy shopper costs one row.
+    """
+    events = activity.where(is_valid_search() | is_valid_buy()).select(
+        *KEY, is_valid_search().alias("_s"), is_valid_buy().alias("_b"))
+    per_key = events.groupBy(*KEY).agg(F.max("_s").alias("searched"), F.max("_b").alias("bought"))
+    return per_key.groupBy("category_id").agg(
+        F.count_if("searched").cast("bigint").alias("searchers"),
+        F.count_if("bought").cast("bigint").alias("buyers"),
+        F.count_if(F.col("searched") & ~F.col("bought")).cast("bigint").alias("unconverted_searchers"),
+    )

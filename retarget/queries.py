@@ -110,6 +110,19 @@ def recent_unconverted_by_user(spark: SparkSession, root: str) -> DataFrame:
     return targeting.recent_unconverted_by_user(_t(spark, root, "activity"), 4)
 
 
+def targets_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """The three newest unconverted searches of every key whose shopper is in one
+    country, for a per-country feed."""
+    targets = targeting.recent_unconverted_searches(_t(spark, root, "activity"), 3)
+    return dimensions.shoppers_of_country(targets, _t(spark, root, "users"), FEED_COUNTRY).select(
+        "user_id", "category_id", "rank", "event_time", "product_id", "username", "seq")
+
+
+def category_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: shoppers who searched, who bought, and who searched without buying."""
+    return targeting.category_conversion(_t(spark, root, "activity"))
+
+
 def persistent_searchers(spark: SparkSession, root: str) -> DataFrame:
     """Keys with at least three searches and no purchase."""
     return counts.persistent_searchers(_t(spark, root, "activity"), 3)
