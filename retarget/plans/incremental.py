@@ -16,12 +16,12 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retarget.config import build_session
 from retarget.operators.lists import merge_search_lists
-from retarget.operators.stored import current_rows, refresh_with_batch
-from retarget.schema import STORED_COLUMNS
+from retarget.operators.stored import current_rows, upsert
+from retarget.operators.targeting import latest_per_key, valid_buys, valid_searches
+from retarget.schema import KEY, SEARCH_KEY, STORED_COLUMNS
 from retarget.sources.tables import replace_table
 from retarget.streaming.sinks import path_exists
 
@@ -38,6 +38,19 @@ def version_path(out: str, batch_id: int) -> str:
     return f"{out}/version={int(batch_id)}"
 
 
+def stage_batches(activity: DataFrame, staged: str) -> tuple[str, str]:
+    """One pass over the log: every batch's buyers and its batch-local targets,
+    written partitioned by ``batch_id`` so that each refresh step reads only its
+    own batch."""
+    buyers = valid_buys(activity, extra=("batch_id",)).select(*KEY, "batch_id").distinct()
+    searches = valid_searches(activity).join(buyers, KEY + ["batch_id"], "left_anti")
+    targets = latest_per_key(searches, SEARCH_KEY + ["batch_id"], ("seq",)).select(*STORED_COLUMNS, "batch_id")
+    paths = (f"{staged}/buyers", f"{staged}/targets")
+    for df, path in zip((buyers, targets), paths):
+        df.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    return paths
+
+
 def refresh_by_batch(spark: SparkSession, stored: DataFrame, activity: DataFrame, out: str) -> str:
     """Apply every archive batch of ``activity`` in ascending order to the stored
     search table; return the location of the final version.
@@ -49,13 +62,23 @@ def refresh_by_batch(spark: SparkSession, stored: DataFrame, activity: DataFrame
     distinct ``batch_id`` values, one small row per batch.
     """
     batches = [r[0] for r in activity.select("batch_id").distinct().orderBy("batch_id").collect()]
+    staged = f"{out}/staged"
+    buyers_path, targets_path = f"{staged}/buyers", f"{staged}/targets"
+    if not (path_exists(spark, f"{buyers_path}/{DONE_MARKER}") and path_exists(spark, f"{targets_path}/{DONE_MARKER}")):
+        stage_batches(activity, staged)
     current = current_rows(stored).select(*STORED_COLUMNS)
     last = None
     for b in batches:
         path = version_path(out, b)
         if not path_exists(spark, f"{path}/{DONE_MARKER}"):
             table = current if last is None else spark.read.parquet(last)
-            step = refresh_with_batch(table, activity.where(F.col("batch_id") == F.lit(b)))
+            step = table
+            buyers = f"{buyers_path}/batch_id={b}"
+            if path_exists(spark, buyers):
+                step = step.join(spark.read.parquet(buyers).select(*KEY), KEY, "left_anti")
+            targets = f"{targets_path}/batch_id={b}"
+            if path_exists(spark, targets):
+                step = upsert(step, spark.read.parquet(targets).select(*STORED_COLUMNS))
             step.write.mode("overwrite").parquet(path)
         last = path
     if last is None:
