@@ -8,7 +8,7 @@ together, newest first.
 
 Usage::
 
-    spark-submit -m retarget.plans.batch_job --activity PATH [--format parquet|csv]
+    spark-submit --py-files retarget.zip retarget/plans/batch_job.py --activity PATH [--format parquet|csv]
                  [--stored PATH] --out PATH
 """
 

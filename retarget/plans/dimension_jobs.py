@@ -2,8 +2,8 @@
 
 Usage::
 
-    spark-submit -m retarget.plans.dimension_jobs users --lines PATH --blocklist PATH --out PATH
-    spark-submit -m retarget.plans.dimension_jobs legacy --lines PATH --out PATH
+    spark-submit --py-files retarget.zip retarget/plans/dimension_jobs.py users --lines PATH --blocklist PATH --out PATH
+    spark-submit --py-files retarget.zip retarget/plans/dimension_jobs.py legacy --lines PATH --out PATH
 """
 
 from __future__ import annotations

@@ -7,8 +7,8 @@ first batch without a finished version.
 
 Usage::
 
-    spark-submit -m retarget.plans.incremental lists --lists PATH --activity PATH --out PATH
-    spark-submit -m retarget.plans.incremental batches --stored PATH --activity PATH --out PATH
+    spark-submit --py-files retarget.zip retarget/plans/incremental.py lists --lists PATH --activity PATH --out PATH
+    spark-submit --py-files retarget.zip retarget/plans/incremental.py batches --stored PATH --activity PATH --out PATH
 """
 
 from __future__ import annotations

@@ -10,9 +10,9 @@ Every job writes a new directory and leaves its inputs untouched.
 
 Usage::
 
-    spark-submit -m retarget.plans.maintenance retract --stored PATH --activity PATH --out PATH
-    spark-submit -m retarget.plans.maintenance delete --stored PATH --deletions PATH --out PATH
-    spark-submit -m retarget.plans.maintenance cluster --stored PATH --out PATH
+    spark-submit --py-files retarget.zip retarget/plans/maintenance.py retract --stored PATH --activity PATH --out PATH
+    spark-submit --py-files retarget.zip retarget/plans/maintenance.py delete --stored PATH --deletions PATH --out PATH
+    spark-submit --py-files retarget.zip retarget/plans/maintenance.py cluster --stored PATH --out PATH
 """
 
 from __future__ import annotations
