@@ -105,3 +105,17 @@ def test_distinct_feed_keeps_first_delivery(spark, scratch_dir):
     firsts = accepted.join(msgs.select("msg_offset", "value"), "msg_offset").groupBy("value") \
         .agg(F.min("msg_offset").alias("msg_offset"))
     assert sorted(r.msg_offset for r in got.collect()) == sorted(r.msg_offset for r in firsts.collect())
+
+
+def test_job_entry_point_runs_each_job(spark, scratch_dir):
+    from retarget.plans.stream_jobs import start
+    msgs = _message_table(spark)
+    src = os.path.join(scratch_dir, "jobs-src")
+    _write_files(msgs, src, 3)
+    for job in ("ingest", "distinct", "archive", "increment", "live", "targets", "counts", "popular", "persistent"):
+        stream = read_activity_stream(spark, "parquet", src, maxFilesPerTrigger=1)
+        out = os.path.join(scratch_dir, f"job-{job}")
+        query = start(job, stream, out, out + "-ck", ALL_NOW)
+        query.awaitTermination()
+        assert query.exception() is None
+        assert os.listdir(out)
