@@ -33,12 +33,15 @@ def is_valid_buy() -> Column:
 def one_per_event(df: DataFrame) -> DataFrame:
     """Drop repeated deliveries of the same event.
 
-    Rows that share an arrival ``seq`` are copies of one event, so keeping one row
-    per ``seq`` is exact.  Inputs without ``seq`` are returned unchanged.  Filter
-    and project before calling this: the shuffle then carries only needed rows.
+    Rows that share an arrival ``seq`` are copies of one event, equal in every
+    column, so a ``distinct`` over the projected columns (``seq`` among them) keeps
+    exactly one row per event.  It plans as a hash aggregation that removes copies
+    in each task before the shuffle, where keeping one row per ``seq`` alone would
+    need a sort-based aggregation.  Inputs without ``seq`` are returned unchanged.
+    Filter and project before calling this: the shuffle carries only those columns.
     """
     if "seq" in df.columns:
-        return df.dropDuplicates(["seq"])
+        return df.distinct()
     return df
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retarget.config import storage_root
 from retarget.functions.events import one_per_event
 from retarget.functions.names import ascii_lower, is_well_formed_name, second_token
 from retarget.functions.products import category_of_product, product_id_for
@@ -136,19 +137,17 @@ def distinct_usernames(names: DataFrame) -> DataFrame:
 
 def assign_user_ids(names: DataFrame, limit: int | None = 50_000) -> DataFrame:
     """Number distinct names from 1 in code-point order, without gaps, keeping ids
-    up to ``limit``.
+    up to ``limit`` (all, if ``None``).
 
-    With a limit, the first ``limit`` names are taken with a top-k (each task keeps
-    at most ``limit`` rows) and only those are numbered.  Without one, names are
-    range-partitioned and sorted, each task numbers its own rows, and a running sum
-    of the per-task counts (one row per task) offsets them; no step sees all names.
+    Names are range-partitioned and sorted, each task numbers its own rows, and a
+    running sum of the per-task counts (one small row per task) offsets them, so
+    no step sees all names.  The sorted names are checkpointed first, which fixes
+    each task's rows and cuts the lineage before they are numbered.
     """
-    distinct = names.select("username").distinct()
-    if limit is not None:
-        first = distinct.orderBy("username").limit(limit)
-        w = Window.orderBy("username")
-        return first.select(F.row_number().over(w).cast("bigint").alias("user_id"), "username")
-    ranged = distinct.repartitionByRange("username").sortWithinPartitions("username").select(
+    storage_root(names.sparkSession)
+    ranged = names.select("username").distinct().repartitionByRange("username").sortWithinPartitions(
+        "username"
+    ).select(
         "username",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"),
@@ -158,12 +157,12 @@ def assign_user_ids(names: DataFrame, limit: int | None = 50_000) -> DataFrame:
         "_part", "_first",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
     )
-    numbered = ranged.join(F.broadcast(offsets), "_part")
-    return numbered.select(
+    numbered = ranged.join(F.broadcast(offsets), "_part").select(
         (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_mid") - F.col("_first") + F.lit(1))
         .cast("bigint").alias("user_id"),
         "username",
     )
+    return numbered if limit is None else numbered.where(F.col("user_id") <= F.lit(limit))
 
 
 def prepare_user_dictionary(lines: DataFrame, blocklist: DataFrame, limit: int | None = 50_000) -> DataFrame:

@@ -41,11 +41,13 @@ def test_user_dictionary(spark):
     assert sorted(tuple(r) for r in users.collect()) == [(1, "alice"), (2, "bob7"), (3, "zed")]
 
 
-def test_numbering_without_limit_matches_top_k(spark):
+def test_numbering_is_dense_and_ordered(spark):
     names = spark.range(5000).select(F.concat(F.lit("n"), F.sha1(F.col("id").cast("string"))).alias("username"))
-    limited = {tuple(r) for r in assign_user_ids(names, 10_000).collect()}
-    spread = {tuple(r) for r in assign_user_ids(names.repartition(7), None).collect()}
-    assert limited == spread and len(spread) == 5000
+    expected = list(enumerate(sorted(r.username for r in names.collect()), 1))
+    spread = sorted(tuple(r) for r in assign_user_ids(names.repartition(7), None).collect())
+    assert spread == expected
+    limited = sorted(tuple(r) for r in assign_user_ids(names.repartition(5), 1234).collect())
+    assert limited == expected[:1234]
 
 
 def test_catalogue_prefixes_recover_categories(spark):
