@@ -100,7 +100,7 @@ def searches_on_date(stored: DataFrame, user_id: int, day: str) -> DataFrame:
     return rows.select(*STORED_COLUMNS)
 
 
-def preview(stored: DataFrame, n: int = 50) -> DataFrame:
+def preview_searches(stored: DataFrame, n: int = 50) -> DataFrame:
     """The first ``n`` stored rows in key order, newest first within a key."""
     return current_rows(stored).select(*STORED_COLUMNS).orderBy(
         "user_id", "category_id", F.col("event_time").desc()

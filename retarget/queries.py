@@ -188,7 +188,7 @@ def current_stored_searches(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_searches(spark: SparkSession, root: str) -> DataFrame:
     """The first 50 stored rows in key order."""
-    return stored.preview(_t(spark, root, "stored_searches"), 50)
+    return stored.preview_searches(_t(spark, root, "stored_searches"), 50)
 
 
 def recent_by_user_category(spark: SparkSession, root: str) -> DataFrame:
