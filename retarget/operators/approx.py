@@ -23,31 +23,31 @@ from retarget.operators.targeting import top_k, valid_buys
 SUMMARY_SCHEMA = "category_id long, product_id long, counter long"
 
 
-def _misra_gries(counts: pd.DataFrame, counters: int) -> pd.DataFrame:
-    """Reduce exact per-category counts to at most ``counters`` counters each by
-    subtracting the (counters + 1)-th largest count of the category."""
-    if counts.empty:
-        return counts
-    counts = counts.sort_values(["category_id", "counter"], ascending=[True, False])
-    position = counts.groupby("category_id").cumcount()
-    cut = counts[position == counters].set_index("category_id")["counter"]
-    counts = counts[position < counters].copy()
-    counts["counter"] = counts["counter"] - counts["category_id"].map(cut).fillna(0).astype("int64")
-    return counts[counts["counter"] > 0]
-
-
 def _local_summaries(counters: int):
+    """The per-task summary function.  Its helpers are defined inside it, so the
+    function ships to executors by value and needs only pandas there."""
+    def misra_gries(counts: pd.DataFrame) -> pd.DataFrame:
+        # Reduce exact per-category counts to at most ``counters`` counters each by
+        # subtracting the (counters + 1)-th largest count of the category.
+        if counts.empty:
+            return counts
+        counts = counts.sort_values(["category_id", "counter"], ascending=[True, False])
+        position = counts.groupby("category_id").cumcount()
+        cut = counts[position == counters].set_index("category_id")["counter"]
+        counts = counts[position < counters].copy()
+        counts["counter"] = counts["counter"] - counts["category_id"].map(cut).fillna(0).astype("int64")
+        return counts[counts["counter"] > 0]
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = []
         for b in batches:
             parts.append(b.groupby(["category_id", "product_id"]).size().rename("counter").reset_index())
             if len(parts) > 8:
-                merged = pd.concat(parts).groupby(["category_id", "product_id"], as_index=False)["counter"].sum()
-                parts = [merged]
+                parts = [pd.concat(parts).groupby(["category_id", "product_id"], as_index=False)["counter"].sum()]
         if not parts:
             return
         exact = pd.concat(parts).groupby(["category_id", "product_id"], as_index=False)["counter"].sum()
-        yield _misra_gries(exact, counters)[["category_id", "product_id", "counter"]]
+        yield misra_gries(exact)[["category_id", "product_id", "counter"]]
     return summarise
 
 

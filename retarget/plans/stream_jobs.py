@@ -63,6 +63,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--interval", default="1 second", help="micro-batch interval")
     parser.add_argument("--k", type=int)
     parser.add_argument("--redelivery-window")
+    parser.add_argument("--state-partitions", type=int, help="shuffle and state partitions of the query")
     args = parser.parse_args(argv)
     spark = build_session(f"retarget-stream-{args.job}")
     if args.source == "kafka":
@@ -70,6 +71,8 @@ def main(argv: list[str] | None = None) -> None:
         messages = read_activity_stream(spark, "kafka", **options)
     else:
         messages = read_activity_stream(spark, args.source, args.path)
+    if args.state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(args.state_partitions))
     query = start(args.job, messages, args.out, args.checkpoint, {"processingTime": args.interval},
                   args.extra_out, args.k, args.redelivery_window)
     query.awaitTermination()

@@ -59,13 +59,14 @@ def read_search_table(spark: SparkSession, table_path: str) -> DataFrame:
     return read_table(spark, table_path, SEARCH_KEY, ("batch_id",)).drop("batch_id")
 
 
-def _newest(entries: pd.DataFrame, k: int) -> pd.DataFrame:
-    """One entry per second (highest offset), then the ``k`` newest seconds."""
-    entries = entries.sort_values(["t", "o"]).drop_duplicates("t", keep="last")
-    return entries.nlargest(k, "t").sort_values("t", ascending=False).reset_index(drop=True)
-
-
 def _target_updates(k: int):
+    """The per-key state function.  Its helpers are defined inside it, so it ships
+    to executors by value and needs only pandas and json there."""
+    def newest(entries: pd.DataFrame) -> pd.DataFrame:
+        # One entry per second (highest offset), then the k newest seconds.
+        entries = entries.sort_values(["t", "o"]).drop_duplicates("t", keep="last")
+        return entries.nlargest(k, "t").sort_values("t", ascending=False).reset_index(drop=True)
+
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.exists:
             bought, version, top = state.get
@@ -99,7 +100,7 @@ def _target_updates(k: int):
             })
             return
         frames = [p for p in parts if len(p)]
-        new = _newest(pd.concat(frames, ignore_index=True), k) if frames else old
+        new = newest(pd.concat(frames, ignore_index=True)) if frames else old
         if len(new) == len(old) and new[["t", "o"]].values.tolist() == old[["t", "o"]].values.tolist():
             return
         records = [[int(r.t), int(r.o), int(r.p), None if pd.isna(r.u) else str(r.u)] for r in new.itertuples()]
