@@ -24,13 +24,51 @@ JOB_SETTINGS = {
 }
 
 
+MB = 1024 * 1024
+
+
+def sizing_settings(input_bytes: int, target_partition_bytes: int = 256 * MB,
+                    max_partitions: int = 200_000) -> dict[str, str]:
+    """Partition sizes for a job reading about ``input_bytes``.
+
+    Scans split files into ``target_partition_bytes`` pieces.  Shuffles start with
+    enough partitions for the whole input at that size (a projected, filtered
+    shuffle is smaller, and adaptive execution coalesces partitions towards the
+    same advisory size), so no shuffle partition has to exceed executor memory.
+    At 100 TB this gives the cap of 200,000 partitions, each about 0.5 GB before
+    projection and filtering.
+    """
+    partitions = max(200, min(max_partitions, -(-int(input_bytes) // target_partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+
+
+def size_for_inputs(spark: SparkSession, *paths: str) -> dict[str, str]:
+    """Measure the inputs through the Hadoop file system API and apply
+    ``sizing_settings`` for their total size to the session."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        total += p.getFileSystem(conf).getContentSummary(p).getLength()
+    settings = sizing_settings(total)
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    return settings
+
+
 def build_session(app_name: str = "retarget", master: str | None = None,
-                  extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the job settings applied."""
+                  extra: dict | None = None, input_bytes: int | None = None) -> SparkSession:
+    """Create or reuse a session with the job settings applied, sized for
+    ``input_bytes`` of input when given."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**JOB_SETTINGS, **(extra or {})}.items():
+    sizing = sizing_settings(input_bytes) if input_bytes else {}
+    for k, v in {**JOB_SETTINGS, **sizing, **(extra or {})}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     apply_job_settings(spark)

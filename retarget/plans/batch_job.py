@@ -19,7 +19,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retarget.config import build_session
+from retarget.config import build_session, size_for_inputs
 from retarget.operators.counts import purchase_counts
 from retarget.operators.stored import current_rows, upsert
 from retarget.operators.targeting import drop_converted, latest_per_key, unconverted_searches_deduped
@@ -69,6 +69,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True)
     args = parser.parse_args(argv)
     spark = build_session("retarget-batch")
+    size_for_inputs(spark, *[args.activity] + ([args.stored] if args.stored else []))
     if args.format == "archive":
         run_archive_job(spark, args.activity, args.out)
         return

@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retarget.config import build_session
+from retarget.config import build_session, size_for_inputs
 from retarget.operators.dimensions import prepare_user_dictionary
 from retarget.sources.legacy import parse_legacy_lines, read_legacy_files
 from retarget.sources.tables import replace_table
@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--limit", type=int, default=50_000)
     args = parser.parse_args(argv)
     spark = build_session("retarget-dimensions")
+    size_for_inputs(spark, *[args.lines] + ([args.blocklist] if args.blocklist else []))
     if args.mode == "users":
         user_dictionary_job(spark.read.parquet(args.lines), spark.read.parquet(args.blocklist),
                             args.out, args.limit or None)

@@ -17,7 +17,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retarget.config import build_session
+from retarget.config import build_session, size_for_inputs
 from retarget.operators.lists import merge_search_lists
 from retarget.operators.stored import current_rows, upsert
 from retarget.operators.targeting import latest_per_key, valid_buys, valid_searches
@@ -97,6 +97,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True)
     args = parser.parse_args(argv)
     spark = build_session("retarget-incremental")
+    size_for_inputs(spark, *[args.activity] + [x for x in (args.lists, args.stored) if x])
     activity = spark.read.parquet(args.activity)
     if args.mode == "lists":
         refresh_lists(spark.read.parquet(args.lists), activity, args.out)

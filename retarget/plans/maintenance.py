@@ -22,7 +22,7 @@ import argparse
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retarget.config import build_session
+from retarget.config import build_session, size_for_inputs
 from retarget.operators.stored import apply_deletions, current_rows, retract_purchased
 from retarget.schema import KEY
 from retarget.sources.tables import replace_table, write_clustered
@@ -50,6 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True)
     args = parser.parse_args(argv)
     spark = build_session("retarget-maintenance")
+    size_for_inputs(spark, *[args.stored] + [x for x in (args.activity, args.deletions) if x])
     stored = spark.read.parquet(args.stored)
     if args.mode == "retract":
         retract_job(stored, spark.read.parquet(args.activity), args.out)
