@@ -5,6 +5,8 @@
 * ``deletion_job``: remove the keys listed in a deletions table, writing a new
   table version.
 * ``cluster_job``: lay the table out for lookups.
+* ``compact_job``: resolve a table written batch by batch (one ``batch_id``
+  partition per write) into one snapshot, so readers stop resolving every batch.
 
 Every job writes a new directory and leaves its inputs untouched.
 
@@ -13,6 +15,7 @@ Usage::
     spark-submit --py-files retarget.zip retarget/plans/maintenance.py retract --stored PATH --activity PATH --out PATH
     spark-submit --py-files retarget.zip retarget/plans/maintenance.py delete --stored PATH --deletions PATH --out PATH
     spark-submit --py-files retarget.zip retarget/plans/maintenance.py cluster --stored PATH --out PATH
+    spark-submit --py-files retarget.zip retarget/plans/maintenance.py compact --stored PATH --out PATH
 """
 
 from __future__ import annotations
@@ -41,9 +44,15 @@ def cluster_job(stored: DataFrame, out: str) -> str:
     return write_clustered(current_rows(stored), out, KEY, [F.col("event_time").desc()])
 
 
+def compact_job(stored: DataFrame, out: str) -> str:
+    """Write the current rows of a table written batch by batch (newest write of
+    each key wins) as one snapshot, laid out for lookups."""
+    return cluster_job(stored, out)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("mode", choices=["retract", "delete", "cluster"])
+    parser.add_argument("mode", choices=["retract", "delete", "cluster", "compact"])
     parser.add_argument("--stored", required=True)
     parser.add_argument("--activity")
     parser.add_argument("--deletions")
@@ -56,6 +65,8 @@ def main(argv: list[str] | None = None) -> None:
         retract_job(stored, spark.read.parquet(args.activity), args.out)
     elif args.mode == "delete":
         deletion_job(stored, spark.read.parquet(args.deletions), args.out)
+    elif args.mode == "compact":
+        compact_job(stored, args.out)
     else:
         cluster_job(stored, args.out)
 

@@ -62,3 +62,14 @@ def test_random_names_survive_encoding(spark):
                                           .alias("p")).select("seq", "p.username")
     got = {r.seq: r.username for r in back.collect()}
     assert got == {i: (n if n != "" else None) for i, n in enumerate(names)}
+
+
+def test_compaction_keeps_the_resolved_table(spark, scratch_dir):
+    from retarget.plans.maintenance import compact_job
+    path = os.path.join(scratch_dir, "per-batch")
+    log = activity(spark)
+    for b in (1, 2):
+        upsert_table(stored.batch_local_targets(log.where(f"batch_id = {b}")), path, b)
+    resolved = _rows(read_table(spark, path, SEARCH_KEY).drop("batch_id"))
+    snapshot = compact_job(spark.read.parquet(path), os.path.join(scratch_dir, "compacted"))
+    assert _rows(spark.read.parquet(snapshot).drop("batch_id")) == resolved
