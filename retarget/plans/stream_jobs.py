@@ -39,6 +39,8 @@ def start(job: str, messages, out: str, checkpoint: str, trigger: dict, extra_ou
     if job == "live":
         return targets.stream_unconverted_messages(messages, out, checkpoint, trigger)
     if job == "targets":
+        if extra_out:
+            ingest.quarantine_messages(messages, extra_out, f"{checkpoint}-rejects", trigger)
         return targets.stream_targets(messages, out, checkpoint, k or 3, trigger)
     if job == "counts":
         return aggregates.stream_purchase_counts(messages, out, checkpoint, trigger, redelivery_window)
@@ -58,7 +60,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--topic", help="Kafka topic")
     parser.add_argument("--path", help="folder of message files, for file sources")
     parser.add_argument("--out", required=True)
-    parser.add_argument("--extra-out", help="quarantine or pending folder")
+    parser.add_argument("--extra-out", help="quarantine folder (ingest, targets) or pending folder (increment)")
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--interval", default="1 second", help="micro-batch interval")
     parser.add_argument("--k", type=int)
@@ -73,9 +75,10 @@ def main(argv: list[str] | None = None) -> None:
         messages = read_activity_stream(spark, args.source, args.path)
     if args.state_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(args.state_partitions))
-    query = start(args.job, messages, args.out, args.checkpoint, {"processingTime": args.interval},
-                  args.extra_out, args.k, args.redelivery_window)
-    query.awaitTermination()
+    start(args.job, messages, args.out, args.checkpoint, {"processingTime": args.interval},
+          args.extra_out, args.k, args.redelivery_window)
+    # Runs until a query of the job stops or fails (a failure raises here).
+    spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":

@@ -21,7 +21,7 @@ from retarget.plans.maintenance import cluster_job, deletion_job, retract_job
 from retarget.schema import STORED_COLUMNS
 from retarget.sources.activity import write_activity_csv
 from retarget.sources.legacy import parse_legacy_lines
-from retarget.sources.messages import encode_messages
+from retarget.sources.messages import encode_messages, write_messages
 
 # Parameters of the single-shopper lookups.
 LOOKUP_USER = 7
@@ -368,5 +368,7 @@ def export_activity_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_activity_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Events as topic messages in key and value form."""
-    return encode_messages(_t(spark, root, "activity"))
+    """Events as topic messages in key and value form, written to a message folder;
+    returns the messages written."""
+    out = write_messages(encode_messages(_t(spark, root, "activity")), fresh_path(spark, "messages"))
+    return spark.read.parquet(out).select("seq", "msg_key", "value")

@@ -59,6 +59,13 @@ def encode_messages(activity: DataFrame, key_col: str | None = None) -> DataFram
     return events.select(*cols, key.alias("msg_key"), activity_line().alias("value"))
 
 
+def write_messages(messages: DataFrame, path: str) -> str:
+    """Write messages in the topic's key and value form to a new Parquet folder,
+    the file stand-in for a topic that stream jobs can read back."""
+    messages.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def publish_messages(messages: DataFrame, topic: str, servers: str) -> None:
     """Send messages to a Kafka topic (needs the Kafka connector on the classpath)."""
     (messages.select(F.col("msg_key").alias("key"), "value")

@@ -39,6 +39,16 @@ def ingest_messages(messages: DataFrame, events_path: str, quarantine_path: str,
     return _start(messages, checkpoint, trigger, fn=write)
 
 
+def quarantine_messages(messages: DataFrame, path: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Set rejected messages aside (offset, partition, key, time and value) with the
+    exactly-once file sink; a companion to jobs that keep only accepted events."""
+    rejects = parsed_messages(messages).where(~F.col("accepted")).select(*messages.columns)
+    return (rejects.writeStream.format("parquet").outputMode("append")
+            .option("path", path).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "1 second"})).start())
+
+
 def read_ingested(spark: SparkSession, events_path: str) -> DataFrame:
     return spark.read.parquet(events_path).select(*EVENT_COLUMNS)
 

@@ -119,3 +119,16 @@ def test_job_entry_point_runs_each_job(spark, scratch_dir):
         query.awaitTermination()
         assert query.exception() is None
         assert os.listdir(out)
+
+
+def test_quarantine_holds_exactly_the_rejects(spark, scratch_dir):
+    msgs = _message_table(spark)
+    src = os.path.join(scratch_dir, "rejects-src")
+    _write_files(msgs, src, 3)
+    out = os.path.join(scratch_dir, "rejects")
+    q = ingest.quarantine_messages(read_activity_stream(spark, "parquet", src, maxFilesPerTrigger=1), out,
+                                   out + "-ck", ALL_NOW)
+    q.awaitTermination()
+    _, rejected = parse_messages(msgs)
+    assert sorted(r.msg_offset for r in spark.read.parquet(out).collect()) == \
+        sorted(r.msg_offset for r in rejected.collect())
