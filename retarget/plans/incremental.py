@@ -23,9 +23,7 @@ from retarget.operators.stored import current_rows, upsert
 from retarget.operators.targeting import latest_per_key, valid_buys, valid_searches
 from retarget.schema import KEY, SEARCH_KEY, STORED_COLUMNS
 from retarget.sources.tables import replace_table
-from retarget.streaming.sinks import path_exists
-
-DONE_MARKER = "_SUCCESS"
+from retarget.sources.paths import path_exists, write_once
 
 
 def refresh_lists(stored_lists: DataFrame, activity: DataFrame, out: str) -> str:
@@ -47,7 +45,7 @@ def stage_batches(activity: DataFrame, staged: str) -> tuple[str, str]:
     targets = latest_per_key(searches, SEARCH_KEY + ["batch_id"], ("seq",)).select(*STORED_COLUMNS, "batch_id")
     paths = (f"{staged}/buyers", f"{staged}/targets")
     for df, path in zip((buyers, targets), paths):
-        df.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(path)
+        write_once(df.repartition("batch_id"), path, partition_by="batch_id")
     return paths
 
 
@@ -58,19 +56,19 @@ def refresh_by_batch(spark: SparkSession, stored: DataFrame, activity: DataFrame
     Each batch deletes the rows of keys that bought in it, then adds its
     unconverted searches.  Version ``b`` is read back from storage before batch
     ``b + 1`` is applied, so lineage stays one batch long and a restart resumes at
-    the first batch whose version has no completion marker.  The batch list is the
-    distinct ``batch_id`` values, one small row per batch.
+    the first batch without a committed version (each version is written once and
+    renamed into place).  The batch list is the distinct ``batch_id`` values, one
+    small row per batch.
     """
     batches = [r[0] for r in activity.select("batch_id").distinct().orderBy("batch_id").collect()]
     staged = f"{out}/staged"
     buyers_path, targets_path = f"{staged}/buyers", f"{staged}/targets"
-    if not (path_exists(spark, f"{buyers_path}/{DONE_MARKER}") and path_exists(spark, f"{targets_path}/{DONE_MARKER}")):
-        stage_batches(activity, staged)
+    stage_batches(activity, staged)
     current = current_rows(stored).select(*STORED_COLUMNS)
     last = None
     for b in batches:
         path = version_path(out, b)
-        if not path_exists(spark, f"{path}/{DONE_MARKER}"):
+        if not path_exists(spark, path):
             table = current if last is None else spark.read.parquet(last)
             step = table
             buyers = f"{buyers_path}/batch_id={b}"
@@ -79,11 +77,11 @@ def refresh_by_batch(spark: SparkSession, stored: DataFrame, activity: DataFrame
             targets = f"{targets_path}/batch_id={b}"
             if path_exists(spark, targets):
                 step = upsert(step, spark.read.parquet(targets).select(*STORED_COLUMNS))
-            step.write.mode("overwrite").parquet(path)
+            write_once(step, path)
         last = path
     if last is None:
         path = f"{out}/version=initial"
-        current.write.mode("overwrite").parquet(path)
+        write_once(current, path)
         last = path
     return last
 

@@ -3,8 +3,8 @@
 Tables are never overwritten while a plan may still read them: every run writes a
 new directory (a snapshot or a new batch partition) and readers resolve keys.
 
-* ``upsert_table`` appends one write batch as its own ``batch_id`` partition with
-  dynamic partition overwrite, so replaying a batch replaces only itself.
+* ``upsert_table`` appends one write batch as its own ``batch_id`` partition,
+  exactly once: replaying a batch that was already written changes nothing.
 * ``read_table`` resolves each key to its newest write.
 * ``replace_table`` writes a whole new snapshot.
 * ``cluster_table`` lays rows out for lookups: one key's rows together, sorted.
@@ -15,18 +15,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retarget.operators.targeting import latest_per_key
+from retarget.sources.paths import write_once
 
 
 def upsert_table(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append ``df`` as write batch ``batch_id`` of the table at ``path``."""
-    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("int"))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id")
-     .parquet(path))
+    """Append ``df`` as write batch ``batch_id`` of the table at ``path``; a later
+    batch's row replaces an earlier row of the same key when the table is read."""
+    write_once(df.drop("batch_id"), f"{path.rstrip('/')}/batch_id={int(batch_id)}")
 
 
 def read_table(spark: SparkSession, path: str, key: Sequence[str],

@@ -19,7 +19,8 @@ from retarget.operators.targeting import top_k
 from retarget.schema import BUY, KEY, SEARCH
 from retarget.sources.messages import parsed_messages
 from retarget.streaming.ingest import _start
-from retarget.streaming.sinks import BATCH_COLUMN, path_exists, read_changes, write_batch
+from retarget.sources.paths import path_exists
+from retarget.streaming.sinks import BATCH_COLUMN, read_changes, write_batch
 
 
 def first_deliveries(events: DataFrame, redelivery_window: str | None = None) -> DataFrame:

@@ -6,22 +6,23 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retarget.operators.targeting import latest_per_key
+from retarget.sources.paths import path_exists, write_once
+
+__all__ = ["BATCH_COLUMN", "path_exists", "read_changes", "state_partitions", "write_batch"]
 
 BATCH_COLUMN = "batch_id"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch as partition ``batch_id=N`` of ``path``.
+    """Write one micro-batch as partition ``batch_id=N`` of ``path``, exactly once.
 
-    Dynamic partition overwrite replaces only that partition, so a batch replayed
-    after a failure replaces its own earlier, possibly partial, output.
+    A micro-batch replayed after a failure carries the same data, so when its
+    partition was already committed the replay writes nothing; a failed attempt
+    leaves only an ignored ``_attempts`` folder.
     """
-    out = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).format(fmt).save(path))
+    write_once(df, f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}", fmt)
 
 
 def read_changes(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
@@ -31,13 +32,6 @@ def read_changes(spark: SparkSession, path: str, key: Sequence[str]) -> DataFram
     return latest_per_key(changes, key, (BATCH_COLUMN,)).drop(BATCH_COLUMN)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through the Hadoop file system API."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 @contextmanager
 def state_partitions(spark: SparkSession, n: int) -> Iterator[None]:
     """Start streaming queries inside this block with ``n`` shuffle (and state)
