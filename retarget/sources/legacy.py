@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retarget.schema import BUY, LEGACY_TIME_FORMAT, SEARCH
@@ -60,17 +60,27 @@ def read_legacy_files(spark: SparkSession, root: str) -> DataFrame:
     """Legacy log files under ``root`` as (``file_name``, ``line_no``, ``value``),
     ``file_name`` being the path below ``root``.
 
-    Each file is read whole and split into numbered lines, so line numbers are
-    exact; legacy files are bounded (hourly and per-action logs).
+    Files are read as splittable text.  A task reads each split's lines in order,
+    so a line's number is its position within its split plus the lines of the
+    file's earlier splits: a running sum over one small row per split.
     """
     below_root = r"^.*?" + re.escape(root.rstrip("/").split(":", 1)[-1].lstrip("/")) + "/"
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-    files = files.select(
+    lines = spark.read.text(root, recursiveFileLookup=True).select(
         F.regexp_replace(F.col("_metadata.file_path"), below_root, "").alias("file_name"),
-        F.regexp_replace("value", r"\n\z", "").alias("value"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_pos"),
+        "value",
+    )
+    splits = lines.groupBy("file_name", "_split").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "_split", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return lines.join(offsets, ["file_name", "_split"]).select(
+        "file_name",
+        (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("bigint").alias("line_no"),
+        "value",
     )
-    lines = files.select("file_name", F.posexplode(F.split(F.col("value"), "\n")).alias("_i", "value"))
-    return lines.select("file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "value")
 
 
 def read_legacy_log(spark: SparkSession, root: str) -> DataFrame:

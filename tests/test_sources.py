@@ -122,3 +122,19 @@ def test_json_records_keep_nulls(spark):
     df = _odd_events(spark).where("seq = 3")
     record = json.loads(to_json_records(df, {"seq": "id", "event_time": "time", "username": "user"}).first().record)
     assert record == {"id": 3, "time": "2026-03-01 00:00:03", "user": None}
+
+
+def test_line_numbers_across_splits(spark, scratch_dir):
+    # Made-up log lines, in a file larger than one read split.
+    root = os.path.join(scratch_dir, "split-lines")
+    os.makedirs(os.path.join(root, "logs"))
+    lines = [f"01/Mar/2026:00:00:{i % 60:02d}, {i}, 1110, 1, search" for i in range(40_000)]
+    with open(os.path.join(root, "logs", "big.log"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(256 * 1024))
+    try:
+        got = {(r.line_no, r.value) for r in read_legacy_files(spark, root).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == {(i + 1, v) for i, v in enumerate(lines)}
