@@ -18,11 +18,19 @@ from retarget.schema import KEY
 
 def ordered_product_lists(searches: DataFrame, time_col: str = "event_time") -> DataFrame:
     """Per key, the product ids of its rows ordered by time, then product id;
-    repeats kept."""
+    repeats kept.
+
+    Lists are sorted per key and UTC day first, in parallel, and the day lists are
+    then concatenated in day order, so a very active key's sorting is spread over
+    many tasks; only the final concatenation sees the whole list.
+    """
+    day = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(86400)).alias("_day")
     pairs = F.collect_list(F.struct(F.col(time_col).alias("t"), F.col("product_id").alias("p")))
-    return searches.groupBy(*KEY).agg(
-        F.transform(F.array_sort(pairs), lambda x: x["p"]).alias("searches")
-    )
+    per_day = searches.groupBy(*KEY, day).agg(
+        F.transform(F.array_sort(pairs), lambda x: x["p"]).alias("_products"))
+    days = F.array_sort(F.collect_list(F.struct("_day", "_products")))
+    return per_day.groupBy(*KEY).agg(
+        F.flatten(F.transform(days, lambda d: d["_products"])).alias("searches"))
 
 
 def search_lists(activity: DataFrame) -> DataFrame:
