@@ -90,13 +90,15 @@ def storage_root(spark: SparkSession) -> str:
     session without the setting gets a private folder of its own.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
-        root = tempfile.mkdtemp(prefix="retarget-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
+            configured = tempfile.mkdtemp(prefix="retarget-")
+        sc.setCheckpointDir(configured)
+        root = sc.getCheckpointDir() or configured
     return root.rstrip("/")
 
 
