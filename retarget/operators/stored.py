@@ -8,7 +8,7 @@ id, then a row with a user name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retarget.functions.events import utc_literal, utc_seconds
@@ -140,6 +140,39 @@ def refresh_with_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
     return upsert(kept, batch_local_targets(batch))
 
 
+def table_versions(base: DataFrame, activity: DataFrame, batches: list[int]) -> DataFrame:
+    """Every version of the stored table while ``batches`` are applied in order,
+    as rows tagged with the ``version`` (batch id) they belong to.
+
+    Applying a batch deletes the rows of keys that bought in it, then adds its
+    unconverted searches (``batch_local_targets``), replacing rows of the same key
+    and second.  So a candidate row - a row of ``base``, or a search that survived
+    its own batch - lives from its batch until the key's next purchase batch or the
+    next write of the same key and second, whichever comes first, and appears in
+    every version in that interval.  One job computes all versions; only the
+    purchase batches of each key (at most one per batch) are gathered.
+    """
+    start = int(batches[0]) - 1
+    searches = valid_searches(activity)
+    buyers = valid_buys(activity, extra=("batch_id",)).select(*KEY, F.col("batch_id").cast("long"))
+    buyers = buyers.distinct()
+    surviving = searches.join(buyers, KEY + ["batch_id"], "left_anti")
+    written = latest_per_key(surviving, SEARCH_KEY + ["batch_id"], ("seq",)).select(
+        *STORED_COLUMNS, F.col("batch_id").cast("long").alias("_from"))
+    candidates = base.select(*STORED_COLUMNS, F.lit(start).cast("long").alias("_from")).unionByName(written)
+    slot = Window.partitionBy(*SEARCH_KEY).orderBy("_from")
+    candidates = candidates.withColumn("_replaced", F.lead("_from").over(slot))
+    purchases = buyers.groupBy(*KEY).agg(F.collect_set("batch_id").alias("_buys"))
+    candidates = candidates.join(purchases, KEY, "left")
+    never = F.lit(2 ** 62).cast("long")
+    next_buy = F.array_min(F.filter(F.coalesce(F.col("_buys"), F.array().cast("array<bigint>")),
+                                    lambda b: b > F.col("_from")))
+    until = F.least(F.coalesce(next_buy, never), F.coalesce(F.col("_replaced"), never))
+    pending = F.array(*[F.lit(int(b)).cast("long") for b in batches])
+    versions = F.filter(pending, lambda v: (v >= F.col("_from")) & (v < until))
+    return candidates.select(*STORED_COLUMNS, F.explode(versions).alias("version"))
+
+
 def replayed_batch_local_targets(activity: DataFrame) -> DataFrame:
     """The table the live streaming rule leaves after every archive batch has been
     applied in order, computed in one pass.

@@ -14,16 +14,17 @@ Usage::
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retarget.config import build_session, size_for_inputs
 from retarget.operators.lists import merge_search_lists
-from retarget.operators.stored import current_rows, upsert
-from retarget.operators.targeting import latest_per_key, valid_buys, valid_searches
-from retarget.schema import KEY, SEARCH_KEY, STORED_COLUMNS
+from retarget.operators.stored import current_rows, table_versions
+from retarget.schema import STORED_COLUMNS
+from retarget.sources.paths import commit_folder, path_exists, write_once
 from retarget.sources.tables import replace_table
-from retarget.sources.paths import path_exists, write_once
 
 
 def refresh_lists(stored_lists: DataFrame, activity: DataFrame, out: str) -> str:
@@ -36,54 +37,43 @@ def version_path(out: str, batch_id: int) -> str:
     return f"{out}/version={int(batch_id)}"
 
 
-def stage_batches(activity: DataFrame, staged: str) -> tuple[str, str]:
-    """One pass over the log: every batch's buyers and its batch-local targets,
-    written partitioned by ``batch_id`` so that each refresh step reads only its
-    own batch."""
-    buyers = valid_buys(activity, extra=("batch_id",)).select(*KEY, "batch_id").distinct()
-    searches = valid_searches(activity).join(buyers, KEY + ["batch_id"], "left_anti")
-    targets = latest_per_key(searches, SEARCH_KEY + ["batch_id"], ("seq",)).select(*STORED_COLUMNS, "batch_id")
-    paths = (f"{staged}/buyers", f"{staged}/targets")
-    for df, path in zip((buyers, targets), paths):
-        write_once(df.repartition("batch_id"), path, partition_by="batch_id")
-    return paths
-
-
 def refresh_by_batch(spark: SparkSession, stored: DataFrame, activity: DataFrame, out: str) -> str:
     """Apply every archive batch of ``activity`` in ascending order to the stored
-    search table; return the location of the final version.
+    search table, writing the table after each batch as version ``b`` under
+    ``out``; return the location of the final version.
 
     Each batch deletes the rows of keys that bought in it, then adds its
-    unconverted searches.  Version ``b`` is read back from storage before batch
-    ``b + 1`` is applied, so lineage stays one batch long and a restart resumes at
-    the first batch without a committed version (each version is written once and
-    renamed into place).  The batch list is the distinct ``batch_id`` values, one
-    small row per batch.
+    unconverted searches.  Versions already committed are kept, and the run
+    resumes from the last of them at the first batch without one.  The pending
+    versions are computed in one distributed job (``table_versions``), written
+    once partitioned by version, and committed in batch order by renaming each
+    version's folder into place.  The batch list is the distinct ``batch_id``
+    values, one small row per batch.
     """
-    batches = [r[0] for r in activity.select("batch_id").distinct().orderBy("batch_id").collect()]
-    staged = f"{out}/staged"
-    buyers_path, targets_path = f"{staged}/buyers", f"{staged}/targets"
-    stage_batches(activity, staged)
-    current = current_rows(stored).select(*STORED_COLUMNS)
-    last = None
-    for b in batches:
-        path = version_path(out, b)
-        if not path_exists(spark, path):
-            table = current if last is None else spark.read.parquet(last)
-            step = table
-            buyers = f"{buyers_path}/batch_id={b}"
-            if path_exists(spark, buyers):
-                step = step.join(spark.read.parquet(buyers).select(*KEY), KEY, "left_anti")
-            targets = f"{targets_path}/batch_id={b}"
-            if path_exists(spark, targets):
-                step = upsert(step, spark.read.parquet(targets).select(*STORED_COLUMNS))
-            write_once(step, path)
-        last = path
-    if last is None:
+    batches = [int(r[0]) for r in activity.select("batch_id").distinct().orderBy("batch_id").collect()]
+    done = 0
+    while done < len(batches) and path_exists(spark, version_path(out, batches[done])):
+        done += 1
+    if not batches:
         path = f"{out}/version=initial"
-        write_once(current, path)
-        last = path
-    return last
+        write_once(current_rows(stored).select(*STORED_COLUMNS), path)
+        return path
+    if done == len(batches):
+        return version_path(out, batches[-1])
+    base = (current_rows(stored).select(*STORED_COLUMNS) if done == 0
+            else spark.read.parquet(version_path(out, batches[done - 1])).select(*STORED_COLUMNS))
+    pending = batches[done:]
+    rows = table_versions(base, activity.where(F.col("batch_id").isin(pending)), pending)
+    attempt = f"{out}/_attempts/versions-{uuid.uuid4().hex[:12]}"
+    rows.repartition("version").write.partitionBy("version").parquet(attempt)
+    empty = spark.createDataFrame([], rows.drop("version").schema)
+    for b in pending:
+        folder = f"{attempt}/version={b}"
+        if path_exists(spark, folder):
+            commit_folder(spark, folder, version_path(out, b))
+        else:
+            write_once(empty, version_path(out, b))
+    return version_path(out, batches[-1])
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -45,3 +45,15 @@ def write_once(df: DataFrame, target: str, fmt: str = "parquet", partition_by: s
     if not fs.rename(src, dst) and not fs.exists(dst):
         raise OSError(f"could not commit {staging} to {target}")
     return True
+
+
+def commit_folder(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a finished folder into place unless ``target`` is already committed;
+    return whether this call moved it."""
+    if path_exists(spark, target):
+        return False
+    src, fs = _fs(spark, source)
+    dst, _ = _fs(spark, target)
+    if not fs.rename(src, dst) and not fs.exists(dst):
+        raise OSError(f"could not commit {source} to {target}")
+    return True

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import string
@@ -73,3 +74,27 @@ def test_compaction_keeps_the_resolved_table(spark, scratch_dir):
     resolved = _rows(read_table(spark, path, SEARCH_KEY).drop("batch_id"))
     snapshot = compact_job(spark.read.parquet(path), os.path.join(scratch_dir, "compacted"))
     assert _rows(spark.read.parquet(snapshot).drop("batch_id")) == resolved
+
+
+def test_every_refresh_version_matches_step_by_step(spark, scratch_dir):
+    from retarget.plans.incremental import refresh_by_batch, version_path
+    # Made-up events over four batches: purchases before, within and after searches.
+    extra = [
+        (30, 3, "2017-02-10 10:02:00", "ann", 1, 1115, 1, "search"),
+        (31, 3, "2017-02-10 10:02:00", "ann", 1, 1116, 1, "search"),
+        (32, 3, "2017-02-10 10:00:05", "bob", 2, 2229, 2, "search"),
+        (33, 4, "2017-02-10 10:03:00", "bob", 2, 2223, 2, "buy"),
+        (34, 4, "2017-02-10 10:03:01", "cyd", 3, 1114, 1, "search"),
+    ]
+    log = activity(spark, GOLDEN_LOG + ODD_ROWS + extra)
+    base = spark.createDataFrame(
+        [(1, 1, dt.datetime(2017, 2, 9, 9, 0), 1119, "ann", 1),
+         (2, 2, dt.datetime(2017, 2, 9, 9, 0), 2220, None, 1),
+         (3, 1, dt.datetime(2017, 2, 10, 10, 1, 1), 1113, "cyd", 1)],
+        "user_id long, category_id long, event_time timestamp, product_id long, username string, batch_id int")
+    out = os.path.join(scratch_dir, "versions")
+    refresh_by_batch(spark, base, log, out)
+    table = stored.current_rows(base).drop("batch_id")
+    for b in (1, 2, 3, 4):
+        table = stored.refresh_with_batch(table, log.where(f"batch_id = {b}"))
+        assert _rows(spark.read.parquet(version_path(out, b))) == _rows(table), b
