@@ -203,3 +203,23 @@ def category_conversion(activity: DataFrame) -> DataFrame:
         F.count_if("bought").cast("bigint").alias("buyers"),
         F.count_if(F.col("searched") & ~F.col("bought")).cast("bigint").alias("unconverted_searchers"),
     )
+
+
+def conversion_latency(activity: DataFrame) -> DataFrame:
+    """For every key that searched before its first purchase: the first search, the
+    first purchase and the seconds between them, to time retargeting campaigns.
+
+    One partially aggregated pass per key: the earliest search and the earliest
+    purchase are plain minimums, so a busy key is one row per task before the
+    shuffle.
+    """
+    events = activity.where(is_valid_search() | is_valid_buy()).select(
+        *KEY,
+        F.when(is_valid_search(), F.col("event_time")).alias("_search"),
+        F.when(is_valid_buy(), F.col("event_time")).alias("_buy"),
+    )
+    firsts = events.groupBy(*KEY).agg(F.min("_search").alias("first_search"), F.min("_buy").alias("first_buy"))
+    return firsts.where(F.col("first_search") < F.col("first_buy")).select(
+        *KEY, "first_search", "first_buy",
+        (F.unix_seconds("first_buy") - F.unix_seconds("first_search")).alias("seconds_to_buy"),
+    )

@@ -123,6 +123,12 @@ def category_conversion(spark: SparkSession, root: str) -> DataFrame:
     return targeting.category_conversion(_t(spark, root, "activity"))
 
 
+def conversion_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per key that searched before buying: first search, first purchase and the
+    seconds between them."""
+    return targeting.conversion_latency(_t(spark, root, "activity"))
+
+
 def persistent_searchers(spark: SparkSession, root: str) -> DataFrame:
     """Keys with at least three searches and no purchase."""
     return counts.persistent_searchers(_t(spark, root, "activity"), 3)
