@@ -60,36 +60,33 @@ def read_search_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def _target_updates(k: int):
-    """The per-key state function.  Its helpers are defined inside it, so it ships
-    to executors by value and needs only pandas and json there."""
-    def newest(entries: pd.DataFrame) -> pd.DataFrame:
-        # One entry per second (highest offset), then the k newest seconds.
-        entries = entries.sort_values(["t", "o"]).drop_duplicates("t", keep="last")
-        return entries.nlargest(k, "t").sort_values("t", ascending=False).reset_index(drop=True)
-
+    """The per-key state function.  The state is a bought flag and at most ``k``
+    entries (time, offset, product, user name), so plain Python structures do the
+    merge; the function ships to executors by value and needs only pandas and
+    json there."""
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.exists:
             bought, version, top = state.get
-            old = pd.DataFrame(json.loads(top), columns=["t", "o", "p", "u"])
+            old = [tuple(e) for e in json.loads(top)]
         else:
-            bought, version = False, 0
-            old = pd.DataFrame(columns=["t", "o", "p", "u"])
+            bought, version, old = False, 0, []
         if bought:
             for _ in batches:
                 pass
             return
+        # Per second, the entry with the highest offset.
+        latest = {t: (o, p, u) for t, o, p, u in old}
         buy_seen = False
-        parts = [old]
         for b in batches:
-            buy_seen = buy_seen or bool((b["action"] == BUY).any())
-            s = b[b["action"] == SEARCH]
-            if len(s):
-                parts.append(pd.DataFrame({
-                    "t": s["event_us"].to_numpy().astype("int64"),
-                    "o": s["msg_offset"].to_numpy(),
-                    "p": s["product_id"].to_numpy(),
-                    "u": s["username"].to_numpy(),
-                }))
+            actions = b["action"].to_numpy()
+            buy_seen = buy_seen or bool((actions == BUY).any())
+            searches = actions == SEARCH
+            if searches.any():
+                rows = zip(b["event_us"].to_numpy()[searches].tolist(), b["msg_offset"].to_numpy()[searches].tolist(),
+                           b["product_id"].to_numpy()[searches].tolist(), b["username"].to_numpy()[searches].tolist())
+                for t, o, p, u in rows:
+                    if t not in latest or latest[t][0] < o:
+                        latest[t] = (o, p, None if u is None or u != u else u)
         user_id, category_id = key
         if buy_seen:
             state.update((True, version + 1, "[]"))
@@ -99,20 +96,18 @@ def _target_updates(k: int):
                 "product_id": pd.array([None], dtype="Int64"), "username": [None],
             })
             return
-        frames = [p for p in parts if len(p)]
-        new = newest(pd.concat(frames, ignore_index=True)) if frames else old
-        if len(new) == len(old) and new[["t", "o"]].values.tolist() == old[["t", "o"]].values.tolist():
+        new = [(t,) + latest[t] for t in sorted(latest, reverse=True)[:k]]
+        if [(t, o) for t, o, _, _ in new] == [(t, o) for t, o, _, _ in old]:
             return
-        records = [[int(r.t), int(r.o), int(r.p), None if pd.isna(r.u) else str(r.u)] for r in new.itertuples()]
-        state.update((False, version + 1, json.dumps(records)))
+        state.update((False, version + 1, json.dumps([[int(t), int(o), int(p), u] for t, o, p, u in new])))
         yield pd.DataFrame({
             "user_id": [user_id] * len(new),
             "category_id": [category_id] * len(new),
             "version": [version + 1] * len(new),
             "rank": pd.array(range(1, len(new) + 1), dtype="Int32"),
-            "event_us": pd.array(new["t"].astype("int64"), dtype="Int64"),
-            "product_id": pd.array(new["p"].astype("int64"), dtype="Int64"),
-            "username": [None if pd.isna(u) else str(u) for u in new["u"]],
+            "event_us": pd.array([int(e[0]) for e in new], dtype="Int64"),
+            "product_id": pd.array([int(e[2]) for e in new], dtype="Int64"),
+            "username": [e[3] for e in new],
         })
     return update
 
