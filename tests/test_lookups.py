@@ -44,3 +44,12 @@ def test_clustered_table_keeps_keys_together_newest_first(spark):
         for i in range(1, len(seq)):
             if seq[i][:2] == seq[i - 1][:2]:
                 assert seq[i][2] < seq[i - 1][2]
+
+
+def test_sql_view_sees_the_log(spark):
+    from retarget.operators.lookups import sql_over_activity
+    from tests.golden import GOLDEN_LOG, ODD_ROWS, activity
+    log = activity(spark, GOLDEN_LOG + ODD_ROWS)
+    got = sql_over_activity(log, "SELECT action, count(*) AS n FROM activity GROUP BY action")
+    expected = Counter(r[7] for r in GOLDEN_LOG + ODD_ROWS)
+    assert {r.action: r.n for r in got.collect()} == dict(expected)
