@@ -23,8 +23,9 @@ from retarget.config import build_session, size_for_inputs
 from retarget.operators.counts import purchase_counts
 from retarget.operators.stored import current_rows, upsert
 from retarget.operators.targeting import drop_converted, latest_per_key, unconverted_searches_deduped
-from retarget.schema import KEY, SEARCH, SEARCH_KEY, STORED_COLUMNS
+from retarget.schema import KEY, LINE_FIELDS, SEARCH, SEARCH_KEY, STORED_COLUMNS
 from retarget.sources.activity import read_activity_csv, read_checked_activity_csv
+from retarget.sources.paths import write_once
 from retarget.sources.tables import replace_table, write_clustered
 
 def search_table_after_run(activity: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -52,8 +53,19 @@ def archive_targets(events: DataFrame) -> DataFrame:
 
 def run_archive_job(spark: SparkSession, archive: str, out: str, glob: str | None = None) -> dict[str, str]:
     """The batch job on the raw archive: parse archived lines with the declared
-    schema, set unparseable lines aside, and write the search and count tables."""
+    schema, set unparseable lines aside, and write the search and count tables.
+
+    The text is parsed once into a typed Parquet staging table (``_parsed``, which
+    readers of ``out`` skip); the rejects, the searches, the purchases and the
+    counts all read that columnar copy instead of parsing the lines again.
+    """
     events, rejects = read_checked_activity_csv(spark, archive, glob)
+    staged = f"{out}/_parsed"
+    write_once(events.withColumn("_accepted", F.lit(True)).unionByName(
+        rejects.withColumn("_accepted", F.lit(False)), allowMissingColumns=True), staged)
+    parsed = spark.read.parquet(staged)
+    events = parsed.where("_accepted").select(*LINE_FIELDS)
+    rejects = parsed.where(~F.col("_accepted")).select("value")
     paths = {"searches": f"{out}/searches", "purchase_counts": f"{out}/purchase_counts",
              "rejects": f"{out}/rejects"}
     rejects.write.mode("errorifexists").text(paths["rejects"])
