@@ -6,7 +6,7 @@ stopped, and resumes from its checkpoint after a restart.
 Usage::
 
     spark-submit --py-files retarget.zip --packages <kafka connector> retarget/plans/stream_jobs.py \\
-        targets --servers HOST:9092 --topic web_activity --out PATH --checkpoint PATH
+        targets --servers HOST:9092 --topic shop-activity --out PATH --checkpoint PATH
     spark-submit --py-files retarget.zip retarget/plans/stream_jobs.py archive \\
         --source parquet --path MESSAGES --out PATH --checkpoint PATH
 
