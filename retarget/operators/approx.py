@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retarget.functions.events import is_valid_buy, is_valid_search, one_per_event
@@ -61,8 +61,10 @@ def approx_popular_products(activity: DataFrame, k: int = 4, counters: int = 400
     # subtract the first one dropped.
     ranked = top_k(summed, ["category_id"], [F.col("counter").desc(), F.col("product_id").asc()], counters + 1,
                    rank_col="_pos")
-    cut = ranked.where(F.col("_pos") == counters + 1).select("category_id", F.col("counter").alias("_cut"))
-    kept = ranked.where(F.col("_pos") <= counters).join(cut, "category_id", "left").select(
+    # The dropped counter is read with a window in the same partitioning, so the
+    # summaries are computed once.
+    cut = F.max(F.when(F.col("_pos") == counters + 1, F.col("counter"))).over(Window.partitionBy("category_id"))
+    kept = ranked.withColumn("_cut", cut).where(F.col("_pos") <= counters).select(
         "category_id", "product_id",
         (F.col("counter") - F.coalesce(F.col("_cut"), F.lit(0))).cast("double").alias("estimated_count"),
     ).where(F.col("estimated_count") > 0)
