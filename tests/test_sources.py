@@ -138,3 +138,15 @@ def test_line_numbers_across_splits(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == {(i + 1, v) for i, v in enumerate(lines)}
+
+
+def test_csv_glob_reads_only_matching_files(spark, scratch_dir):
+    # Made-up archive files: one matching the glob, one not.
+    root = os.path.join(scratch_dir, "globbed")
+    os.makedirs(root)
+    with open(os.path.join(root, "a.csv"), "w") as f:
+        f.write("2026-03-01 00:00:01,ann,1,1110,1,search\n")
+    with open(os.path.join(root, "b.txt"), "w") as f:
+        f.write("2026-03-01 00:00:02,bob,2,2220,2,buy\n")
+    rows = read_activity_csv(spark, root, glob="*.csv").collect()
+    assert [(r.username, r.user_id, r.action) for r in rows] == [("ann", 1, "search")]
