@@ -16,10 +16,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retarget.llm.components import connected_components
@@ -33,7 +34,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     with at least ``similarity`` joins have one class, named by its smallest id.
 
     With 32 bands of 8 registers a pair at 0.8 meets in a bucket with probability
-    0.997, at 0.85 with 0.99996.  ``registers`` must be a power of two.
+    0.997, at 0.85 with 0.99996.  ``registers`` must be a power of two from 64.
 
     A null text counts as empty; texts without a word are only like equal texts.  Rows
     that share an id count as one document.  Rows with a null id have their own texts
@@ -43,10 +44,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     signed = stored(
         texts.select("id", F.unhex(F.md5("text")).alias("digest"), "text")
-        .mapInArrow(_signer(width, registers, rows), "id long, digest binary, bands array<long>"), "signatures")
-    nodes = stored(signed.groupBy("digest").agg(F.min("id").alias("node"), F.first("bands").alias("bands")), "nodes")
-    links = _links(texts, nodes.where("node is not null").select("node", F.explode("bands").alias("bucket")),
-                   similarity, width)
+        .mapInArrow(_signer(width, registers, rows), "id long, digest binary, bands array<long>, sketch array<long>"),
+        "signatures")
+    nodes = stored(signed.groupBy("digest").agg(F.min("id").alias("node"), F.first("bands").alias("bands"),
+                                                F.first("sketch").alias("sketch")), "nodes")
+    links = _links(texts, nodes.where("node is not null"), similarity, width, registers)
     classes = connected_components(links.unionByName(
         # Rows of one id with different texts belong together.
         signed.join(nodes.select("digest", "node"), "digest").where("id <> node")
@@ -56,35 +58,64 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .select(F.col("id").alias(id_column), F.coalesce("label", "node").alias("class_id")))
 
 
-def _links(texts: DataFrame, members: DataFrame, similarity: float, width: int) -> DataFrame:
-    """Verified links ``(a, b)`` that join all similar members of each bucket."""
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(members.join(shared, "bucket"), "buckets")
+def _links(texts: DataFrame, nodes: DataFrame, similarity: float, width: int, registers: int) -> DataFrame:
+    """Verified links ``(a, b)`` that join all similar members of each bucket.  Texts whose
+    sketches differ too much aren't compared; at the threshold that is one pair in 700."""
+    differ = 0.75 * (1 - similarity)
+    most = registers * differ + 3 * (registers * differ * (1 - differ)) ** 0.5
+    members = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(members.join(shared, "bucket"), "shared-buckets")
+    # The text that most others are edited copies of meets the most of them, so it comes first.
+    central = shared.groupBy("node").agg((-F.sum("n")).alias("order"))
+    members = stored(shared.join(central, "node").select("bucket", "band", "node", "order"), "buckets")
     content = stored(texts.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
                      .withColumnRenamed("id", "node"), "candidates")
     # First each node meets one pivot, which merges most large groups at low cost.
-    first = members.groupBy("bucket").agg(F.min("node").alias("pivot"))
-    pairs = (members.join(first, "bucket").groupBy("node").agg(F.min("pivot").alias("pivot"))
+    first = members.groupBy("bucket").agg(F.min(F.struct("order", "node")).alias("pivot"))
+    pairs = (members.join(first, "bucket").groupBy("node").agg(F.min("pivot")["node"].alias("pivot"))
              .where("node <> pivot"))
     links = _similar(pairs, content, similarity, width)
-    pivots = 1
+    labels, pivots = connected_components(links), 1
+    members = stored(_open(members, labels).select("bucket", "band", "node", "order")
+                     .join(nodes.select("node", "bands", "sketch"), "node"), "open-buckets")
     while True:
-        labels = connected_components(links)
-        labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        spread = (labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-                  .where("low <> high").select("bucket"))
-        members = stored(labelled.join(spread, "bucket"), "open")
+        members = stored(_open(members, labels), "open-buckets")
         if members.isEmpty():
             return links
-        order = Window.partitionBy("bucket").orderBy("node")
+        order = Window.partitionBy("bucket").orderBy("order", "node")
         chosen = (members.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= pivots)
-                  .select("bucket", F.col("node").alias("pivot"), F.col("label").alias("pivot_label")))
-        pairs = (members.join(chosen, "bucket").where("label <> pivot_label")
-                 .select(F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("pivot")).distinct())
-        links = links.unionByName(_similar(pairs, content, similarity, width))
-        members = (members.join(chosen.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
-                   .select("bucket", "node"))
-        pivots *= 4
+                  .select("bucket", *(F.col(c).alias(f"pivot_{c}") for c in ("node", "label", "bands", "sketch"))))
+        # A pair that shares several buckets is compared in the first of them only.
+        earlier = (F.slice(c, F.lit(1), F.col("band")) for c in ("bands", "pivot_bands"))
+        pairs = (members.join(chosen, "bucket").where(F.col("label") != F.col("pivot_label"))
+                 .where((_differing("sketch", "pivot_sketch", registers) <= most) & ~F.arrays_overlap(*earlier))
+                 .select(F.greatest("node", "pivot_node").alias("node"), F.least("node", "pivot_node").alias("pivot"))
+                 .distinct())
+        found = _similar(pairs, content, similarity, width)
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            labels = connected_components(links)
+        members = members.drop("label").join(chosen.select("bucket", F.col("pivot_node").alias("node")),
+                                             ["bucket", "node"], "left_anti")
+        pivots *= 16
+
+
+def _open(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members with their class labels, of the buckets that span several classes."""
+    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    spread = (labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+              .where("low <> high").select("bucket"))
+    return labelled.join(spread, "bucket")
+
+
+def _differing(one: str, other: str, registers: int) -> Column:
+    """In how many registers two sketches differ.  The first half of a sketch has the last
+    bits of all registers, 64 to an integer, the second half the bits before them."""
+    half = registers // 64
+    return reduce(Column.__add__, (F.bit_count(
+        F.col(one)[i].bitwiseXOR(F.col(other)[i])
+        .bitwiseOR(F.col(one)[i + half].bitwiseXOR(F.col(other)[i + half]))) for i in range(half)))
 
 
 def _similar(pairs: DataFrame, content: DataFrame, similarity: float, width: int) -> DataFrame:
@@ -173,7 +204,10 @@ def _signer(width: int, registers: int, rows: int):
         for batch in batches:
             for part in chunks(batch, "text"):
                 hashes, bounds = shingles(split_words(part.column("text")), width)
-                groups = signatures(hashes, bounds, registers).reshape(-1, bands, rows)
+                chosen = signatures(hashes, bounds, registers)
+                bits = [np.packbits((chosen >> np.uint64(k)) & np.uint64(1) > 0, axis=1) for k in range(2)]
+                sketches = np.ascontiguousarray(np.hstack(bits)).view(np.int64)
+                groups = chosen.reshape(-1, bands, rows)
                 keys = np.broadcast_to(salt, groups.shape[:2])
                 for k in range(rows):
                     keys = mix(keys * np.uint64(BASE) + groups[:, :, k])
@@ -181,7 +215,9 @@ def _signer(width: int, registers: int, rows: int):
                 ends = np.append(0, np.cumsum(np.where(full, bands, 0))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), part.column("digest"),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[full].reshape(-1).view(np.int64)))],
-                    ["id", "digest", "bands"])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[full].reshape(-1).view(np.int64))),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(sketches) + 1, dtype=np.int32) * sketches.shape[1]),
+                                              pa.array(sketches.reshape(-1)))],
+                    ["id", "digest", "bands", "sketch"])
 
     return sign
