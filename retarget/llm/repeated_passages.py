@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from retarget.llm.tables import stored
 from retarget.llm.words import BASE, chunks, mix, shingles, split_words, text_bytes
 
+# A shingle's place, and how many shingles its window has before and after it.
+SPAN = ("at", "before", "after")
+
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 50,
                       similarity: float = 0.8, width: int = 5, functions: int = 4) -> DataFrame:
@@ -43,14 +46,20 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     windows = texts.mapInArrow(_window_maker(words - width + 1, width, functions),
                                "bucket long, id long, at int, before int, after int")
-    order = Window.partitionBy("bucket").orderBy("id", "at")
-    first = {f"first_{c}": F.first(c).over(order) for c in ("id", "at", "before", "after")}
+    bucket = Window.partitionBy("bucket")
+    shared = stored(windows.withColumns({"source_id": F.min("id").over(bucket), "last_id": F.max("id").over(bucket)})
+                    .where("source_id <> last_id").drop("last_id").distinct(), "shared-windows")
+    # Where a shingle recurs in both documents, as in repeated lines, its places pair up in turn.
+    turns = shared.withColumn("turn", F.row_number().over(Window.partitionBy("bucket", "id").orderBy("at")) - 1)
+    sources = turns.where("id = source_id").select("bucket", "turn", *(F.col(c).alias(f"source_{c}") for c in SPAN))
+    places = sources.groupBy("bucket").agg(F.count("*").cast("int").alias("places"))
     matches = stored(
-        windows.withColumns(first).where("id <> first_id")
-        .withColumns({"shift": F.expr("at - first_at"), "before": F.least("before", "first_before"),
-                      "after": F.least("after", "first_after")})
+        turns.where("id <> source_id").join(places, "bucket").withColumn("turn", F.col("turn") % F.col("places"))
+        .join(sources, ["bucket", "turn"])
+        .withColumns({"shift": F.expr("at - source_at"), "before": F.least("before", "source_before"),
+                      "after": F.least("after", "source_after")})
         .where(F.col("before") + F.col("after") + width >= words)
-        .groupBy("id", F.col("first_id").alias("source_id"), "shift")
+        .groupBy("id", "source_id", "shift")
         .agg(F.min(F.expr("at - before")).alias("start"), F.max(F.col("at") + F.col("after") + width).alias("end")),
         "matches")
 
