@@ -64,11 +64,12 @@ def write_archives(pages: DataFrame, path: str, captured: Column, id_column: str
             F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
                   "\r\nWARC-Refers-To: <urn:page:"), F.col("holder").cast("string"), F.lit(">"))).otherwise(F.lit("")),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
-        F.octet_length(block).cast("string"), F.lit("\r\n\r\n"))
+        (F.octet_length(http) + F.when(F.col("revisit"), F.lit(0)).otherwise(F.col("bytes"))).cast("string"),
+        F.lit("\r\n\r\n"))
     (record.sortWithinPartitions(url_key(F.col("url")), "captured", "page")
      # The writer ends each row with a line feed, the last byte of a record.
      .select(F.concat(header, block, F.lit("\r\n\r")).alias("value"))
-     .write.option("compression", "gzip").option("maxRecordsPerFile", file_records).text(path))
+     .write.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").option("maxRecordsPerFile", file_records).text(path))
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
