@@ -27,18 +27,16 @@ JOB_SETTINGS = {
 MB = 1024 * 1024
 
 
-def sizing_settings(input_bytes: int, target_partition_bytes: int = 256 * MB,
-                    max_partitions: int = 200_000) -> dict[str, str]:
+def sizing_settings(input_bytes: int, target_partition_bytes: int = 256 * MB) -> dict[str, str]:
     """Partition sizes for a job reading about ``input_bytes``.
 
     Scans split files into ``target_partition_bytes`` pieces.  Shuffles start with
     enough partitions for the whole input at that size (a projected, filtered
     shuffle is smaller, and adaptive execution coalesces partitions towards the
     same advisory size), so no shuffle partition has to exceed executor memory.
-    At 100 TB this gives the cap of 200,000 partitions, each about 0.5 GB before
-    projection and filtering.
+    At 100 TB this gives about 380,000 partitions before projection and filtering.
     """
-    partitions = max(200, min(max_partitions, -(-int(input_bytes) // target_partition_bytes)))
+    partitions = max(200, -(-int(input_bytes) // target_partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),

@@ -12,8 +12,8 @@ _LOWER = "abcdefghijklmnopqrstuvwxyz"
 _WS = r"[ \t\n\x0B\f\r]"
 _NON_WS = r"[^ \t\n\x0B\f\r]"
 _SECOND_TOKEN = rf"^{_WS}*{_NON_WS}+{_WS}+({_NON_WS}+)"
-_WELL_FORMED = r"^[a-z][a-z0-9]*$"
-_ONE_REPEATED_CHAR = r"^(.)\1*$"
+_WELL_FORMED = r"^[a-z][a-z0-9]*\z"
+_ONE_REPEATED_CHAR = r"^(.)\1*\z"
 
 
 def ascii_lower(c: Column) -> Column:

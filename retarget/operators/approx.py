@@ -1,95 +1,41 @@
-"""Approximate answers that stay cheap at any scale.
+"""Approximate answers from mergeable sketches, which stay small at any scale.
 
-``approx_popular_products`` summarises purchases with Misra-Gries heavy-hitter
-counters: every task keeps at most ``counters`` products per category, so the
-shuffle carries a bounded summary instead of every product's count.  Each
-estimate undercounts by at most 2/(counters + 1) of the category's purchases.
-
-``approx_distinct_searchers`` merges HyperLogLog sketches per category, so no
-shopper id is shuffled.
-"""
+Each task summarises its own rows, so a category's shuffle carries one sketch per task
+instead of every product's count or shopper's id."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retarget.functions.events import is_valid_buy, is_valid_search, one_per_event
 from retarget.operators.targeting import top_k, valid_buys
 
-SUMMARY_SCHEMA = "category_id long, product_id long, counter long"
-
-
-def _local_summaries(counters: int):
-    """The per-task summary function.  Its helpers are defined inside it, so the
-    function ships to executors by value and needs only pandas there."""
-    def misra_gries(counts: pd.DataFrame) -> pd.DataFrame:
-        # Reduce exact per-category counts to at most ``counters`` counters each by
-        # subtracting the (counters + 1)-th largest count of the category.
-        if counts.empty:
-            return counts
-        counts = counts.sort_values(["category_id", "counter"], ascending=[True, False])
-        position = counts.groupby("category_id").cumcount()
-        cut = counts[position == counters].set_index("category_id")["counter"]
-        counts = counts[position < counters].copy()
-        counts["counter"] = counts["counter"] - counts["category_id"].map(cut).fillna(0).astype("int64")
-        return counts[counts["counter"] > 0]
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = []
-        for b in batches:
-            parts.append(b.groupby(["category_id", "product_id"]).size().rename("counter").reset_index())
-            if len(parts) > 8:
-                parts = [pd.concat(parts).groupby(["category_id", "product_id"], as_index=False)["counter"].sum()]
-        if not parts:
-            return
-        exact = pd.concat(parts).groupby(["category_id", "product_id"], as_index=False)["counter"].sum()
-        yield misra_gries(exact)[["category_id", "product_id", "counter"]]
-    return summarise
-
 
-def approx_popular_products(activity: DataFrame, k: int = 4, counters: int = 400) -> DataFrame:
-    """Each category's ``k`` best sellers with estimated purchase counts."""
+def approx_popular_products(activity: DataFrame, k: int = 4, tracked: int = 10_000) -> DataFrame:
+    """Each category's ``k`` best sellers with estimated purchase counts, from a summary of
+    at most ``tracked`` products per category.  Where no product stands out, the products
+    named are some of many with about the same count."""
     buys = valid_buys(activity).where(F.col("product_id").isNotNull())
     buys = one_per_event(buys.select(*[c for c in ("seq", "category_id", "product_id") if c in buys.columns]))
-    local = buys.select("category_id", "product_id").mapInPandas(_local_summaries(counters), SUMMARY_SCHEMA)
-    summed = local.groupBy("category_id", "product_id").agg(F.sum("counter").alias("counter"))
-    # Merge step of the summaries: keep the largest counters per category and
-    # subtract the first one dropped.
-    ranked = top_k(summed, ["category_id"], [F.col("counter").desc(), F.col("product_id").asc()], counters + 1,
-                   rank_col="_pos")
-    # The dropped counter is read with a window in the same partitioning, so the
-    # summaries are computed once.
-    cut = F.max(F.when(F.col("_pos") == counters + 1, F.col("counter"))).over(Window.partitionBy("category_id"))
-    kept = ranked.withColumn("_cut", cut).where(F.col("_pos") <= counters).select(
-        "category_id", "product_id",
-        (F.col("counter") - F.coalesce(F.col("_cut"), F.lit(0))).cast("double").alias("estimated_count"),
-    ).where(F.col("estimated_count") > 0)
-    return top_k(kept, ["category_id"], [F.col("estimated_count").desc(), F.col("product_id").asc()], k) \
+    tops = buys.groupBy("category_id").agg(F.expr(f"approx_top_k(product_id, {4 * k}, {tracked})").alias("top"))
+    found = tops.select("category_id", F.explode("top").alias("top")).select(
+        "category_id", F.col("top.item").alias("product_id"), F.col("top.count").cast("double").alias("estimated_count"))
+    return top_k(found, ["category_id"], [F.col("estimated_count").desc(), F.col("product_id").asc()], k) \
         .select("category_id", "rank", "product_id", "estimated_count")
 
 
-def approx_distinct_searchers(activity: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Per category with searches: estimated distinct searchers, and estimated
-    searchers without a purchase there, as |searchers ∪ buyers| − |buyers|."""
+def approx_distinct_searchers(activity: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Per category with searches: estimated distinct searchers, and estimated searchers
+    without a purchase there, from theta sketches of 2^``lg_k`` entries and their
+    difference."""
     rows = activity.where(is_valid_search() | is_valid_buy()).select(
-        "category_id",
-        F.when(is_valid_search(), F.col("user_id")).alias("_searcher"),
-        F.when(is_valid_buy(), F.col("user_id")).alias("_buyer"),
-    )
+        "category_id", F.when(is_valid_search(), F.col("user_id")).alias("searcher"),
+        F.when(is_valid_buy(), F.col("user_id")).alias("buyer"))
     sketches = rows.groupBy("category_id").agg(
-        F.hll_sketch_agg("_searcher", lg_k).alias("_s"),
-        F.hll_sketch_agg("_buyer", lg_k).alias("_b"),
-        F.count("_searcher").alias("_n"),
-    ).where(F.col("_n") > 0)
-    searchers = F.hll_sketch_estimate("_s")
-    union = F.hll_sketch_estimate(F.hll_union("_s", "_b"))
-    buyers = F.hll_sketch_estimate("_b")
+        F.expr(f"theta_sketch_agg(searcher, {lg_k})").alias("searchers"),
+        F.expr(f"theta_sketch_agg(buyer, {lg_k})").alias("buyers"),
+        F.count("searcher").alias("searches")).where("searches > 0")
     return sketches.select(
-        "category_id",
-        searchers.cast("double").alias("searchers"),
-        F.greatest(union - buyers, F.lit(0)).cast("double").alias("unconverted"),
-    )
+        "category_id", F.expr("theta_sketch_estimate(searchers)").cast("double").alias("searchers"),
+        F.expr("theta_sketch_estimate(theta_difference(searchers, buyers))").cast("double").alias("unconverted"))

@@ -10,10 +10,6 @@ from retarget.functions.events import one_per_event
 from retarget.functions.names import ascii_lower, is_well_formed_name, second_token
 from retarget.functions.products import category_of_product, product_id_for
 
-# Blocklists up to this many distinct words are broadcast to a containment join,
-# which tests each name against every word; a longer list is matched with an
-# equi-join on the names' substrings, whose cost does not grow with the list.
-BROADCAST_BLOCKLIST_WORDS = 64
 
 
 def attach_users(activity: DataFrame, users: DataFrame) -> DataFrame:
@@ -104,30 +100,18 @@ def _blocked_words(blocklist: DataFrame) -> DataFrame:
 def drop_blocklisted(names: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Remove names that equal or contain a blocked word, both in lower case.
 
-    A short blocklist (checked by counting it) is broadcast to a containment anti
-    join.  A long one is matched through an equi-join: each name is cut into its
-    substrings of the blocked words' lengths, which are then joined to the words.
+    Each distinct name is cut into its substrings of the blocked words' lengths, which
+    are joined to the words, so a long list costs no more per name than a short one.
+    Empty words block nothing.
     """
-    words = _blocked_words(blocklist)
-    if words.count() <= BROADCAST_BLOCKLIST_WORDS:
-        cond = F.instr(names["username"], words["word"]) > 0
-        return names.join(F.broadcast(words), cond, "left_anti")
-    bounds = words.agg(F.min(F.length("word")).alias("lo"), F.max(F.length("word")).alias("hi")).first()
-    lo, hi = max(int(bounds["lo"]), 1), int(bounds["hi"])
-    # Whether a name is blocked depends on the name alone, so each distinct name
-    # is cut into its substrings of the words' lengths once.
-    distinct = names.select("username").distinct()
+    words = _blocked_words(blocklist).where(F.length("word") > 0)
+    lengths = words.agg(F.collect_set(F.length("word")).alias("_lengths"))
     size = F.length("username")
-    pieces = distinct.select(
-        "username",
-        F.explode(F.flatten(F.transform(
-            F.sequence(F.lit(lo), F.greatest(F.least(F.lit(hi), size), F.lit(lo))),
-            lambda n: F.transform(F.sequence(F.lit(1), F.greatest(size - n + 1, F.lit(1))),
-                                  lambda i: F.substring("username", i, n)),
-        ))).alias("word"),
-    )
+    pieces = names.select("username").distinct().join(F.broadcast(lengths)).select("username", F.explode(F.flatten(
+        F.transform(F.filter("_lengths", lambda n: n <= size), lambda n: F.transform(
+            F.sequence(F.lit(1), size - n + 1), lambda at: F.substring("username", at, n))))).alias("word"))
     blocked = pieces.join(words, "word", "left_semi").select("username").distinct()
-    return names.join(blocked, "username", "left_anti").select(*names.columns)
+    return names.join(blocked, "username", "left_anti").select(names.columns)
 
 
 def distinct_usernames(names: DataFrame) -> DataFrame:

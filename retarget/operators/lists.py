@@ -66,7 +66,7 @@ def merge_search_lists(stored_lists: DataFrame, activity: DataFrame) -> DataFram
     own searches are appended after it, unchecked against the batch's purchases.
     Keys with neither have no row; a kept empty list stays empty.
     """
-    stored = stored_lists.select(*KEY, F.col("searches").alias("_old")).dropDuplicates(KEY)
+    stored = stored_lists.select(*KEY, F.col("searches").alias("_old"))
     kept = stored.join(converted_key_set(activity), KEY, "left_anti")
     new = search_lists(activity).withColumnRenamed("searches", "_new")
     merged = kept.join(new, KEY, "full_outer")

@@ -8,13 +8,14 @@ together, newest first.
 
 Usage::
 
-    spark-submit --py-files retarget.zip retarget/plans/batch_job.py --activity PATH [--format parquet|csv]
+    spark-submit --py-files retarget.zip retarget/plans/batch_job.py --activity PATH [--format parquet|csv|archive]
                  [--stored PATH] --out PATH
 """
 
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from retarget.operators.counts import purchase_counts
 from retarget.operators.stored import current_rows, upsert
 from retarget.operators.targeting import drop_converted, latest_per_key, unconverted_searches_deduped
 from retarget.schema import KEY, LINE_FIELDS, SEARCH, SEARCH_KEY, STORED_COLUMNS
-from retarget.sources.activity import read_activity_csv, read_checked_activity_csv
-from retarget.sources.paths import write_once
+from retarget.sources.activity import parsed_activity_csv
+from retarget.sources.paths import commit_folder, path_exists
 from retarget.sources.tables import replace_table, write_clustered
 
 def search_table_after_run(activity: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -51,27 +52,33 @@ def archive_targets(events: DataFrame) -> DataFrame:
     collapsed = latest_per_key(searches, SEARCH_KEY, ("product_id", "username"))
     return drop_converted(collapsed, events).select(*STORED_COLUMNS)
 
-def run_archive_job(spark: SparkSession, archive: str, out: str, glob: str | None = None) -> dict[str, str]:
+def run_archive_job(spark: SparkSession, archive: str, out: str, glob: str | None = None,
+                    stored: DataFrame | None = None) -> dict[str, str]:
     """The batch job on the raw archive: parse archived lines with the declared
-    schema, set unparseable lines aside, and write the search and count tables.
+    schema, set unparseable lines aside, and write the search and count tables; rows of
+    ``stored`` without a new search of their key and second stay.
 
-    The text is parsed once into a typed Parquet staging table (``_parsed``, which
-    readers of ``out`` skip); the rejects, the searches, the purchases and the
-    counts all read that columnar copy instead of parsing the lines again.
+    The text is parsed once into a typed staging table, which all results read.  Results
+    move into ``out`` when all are written: a stopped run leaves only an ignored
+    ``_attempts`` folder and can be repeated.
     """
-    events, rejects = read_checked_activity_csv(spark, archive, glob)
-    staged = f"{out}/_parsed"
-    write_once(events.withColumn("_accepted", F.lit(True)).unionByName(
-        rejects.withColumn("_accepted", F.lit(False)), allowMissingColumns=True), staged)
-    parsed = spark.read.parquet(staged)
-    events = parsed.where("_accepted").select(*LINE_FIELDS)
-    rejects = parsed.where(~F.col("_accepted")).select("value")
-    paths = {"searches": f"{out}/searches", "purchase_counts": f"{out}/purchase_counts",
-             "rejects": f"{out}/rejects"}
-    rejects.write.mode("errorifexists").text(paths["rejects"])
-    write_clustered(archive_targets(events), paths["searches"], KEY, [F.col("event_time").desc()])
-    replace_table(purchase_counts(events), paths["purchase_counts"])
-    return paths
+    names = ("rejects", "searches", "purchase_counts")
+    if any(path_exists(spark, f"{out}/{name}") for name in names):
+        raise FileExistsError(f"{out} already holds results")
+    attempt = f"{out}/_attempts/{uuid.uuid4().hex[:12]}"
+    replace_table(parsed_activity_csv(spark, archive, glob), f"{attempt}/parsed")
+    parsed = spark.read.parquet(f"{attempt}/parsed")
+    events = parsed.where("accepted").select(*LINE_FIELDS)
+    parsed.where("not accepted").select("value").write.text(f"{attempt}/rejects")
+    searches = archive_targets(events)
+    if stored is not None:
+        searches = upsert(current_rows(stored).select(*STORED_COLUMNS), searches)
+    write_clustered(searches, f"{attempt}/searches", KEY, [F.col("event_time").desc()])
+    replace_table(purchase_counts(events), f"{attempt}/purchase_counts")
+    for name in names:
+        commit_folder(spark, f"{attempt}/{name}", f"{out}/{name}")
+    return {name: f"{out}/{name}" for name in names}
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
@@ -82,13 +89,11 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session("retarget-batch")
     size_for_inputs(spark, *[args.activity] + ([args.stored] if args.stored else []))
-    if args.format == "archive":
-        run_archive_job(spark, args.activity, args.out)
-        return
-    activity = (spark.read.parquet(args.activity) if args.format == "parquet"
-                else read_activity_csv(spark, args.activity))
     stored = spark.read.parquet(args.stored) if args.stored else None
-    publish_views(activity, stored, args.out)
+    if args.format == "parquet":
+        publish_views(spark.read.parquet(args.activity), stored, args.out)
+    else:
+        run_archive_job(spark, args.activity, args.out, stored=stored)
 
 if __name__ == "__main__":
     main()

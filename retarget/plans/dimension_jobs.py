@@ -28,18 +28,16 @@ def legacy_log_job(lines: DataFrame, out: str) -> str:
     return replace_table(parse_legacy_lines(lines), out)
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, path: str, form: str) -> DataFrame:
     """Name or log lines from a table of lines, or raw text files."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return read_legacy_files(spark, path)
+    return spark.read.parquet(path) if form == "parquet" else read_legacy_files(spark, path)
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("mode", choices=["users", "legacy"])
     parser.add_argument("--lines", required=True)
+    parser.add_argument("--lines-format", choices=["parquet", "text"], default="parquet")
     parser.add_argument("--blocklist")
     parser.add_argument("--out", required=True)
     parser.add_argument("--limit", type=int, default=50_000)
@@ -50,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
         user_dictionary_job(spark.read.parquet(args.lines), spark.read.parquet(args.blocklist),
                             args.out, args.limit or None)
     else:
-        legacy_log_job(_lines(spark, args.lines), args.out)
+        legacy_log_job(_lines(spark, args.lines, args.lines_format), args.out)
 
 
 if __name__ == "__main__":

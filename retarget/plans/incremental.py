@@ -65,7 +65,7 @@ def refresh_by_batch(spark: SparkSession, stored: DataFrame, activity: DataFrame
     pending = batches[done:]
     rows = table_versions(base, activity.where(F.col("batch_id").isin(pending)), pending)
     attempt = f"{out}/_attempts/versions-{uuid.uuid4().hex[:12]}"
-    rows.repartition("version").write.partitionBy("version").parquet(attempt)
+    rows.hint("rebalance", "version").write.partitionBy("version").parquet(attempt)
     empty = spark.createDataFrame([], rows.drop("version").schema)
     for b in pending:
         folder = f"{attempt}/version={b}"

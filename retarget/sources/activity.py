@@ -80,12 +80,12 @@ def accepted(parsed: DataFrame) -> Column:
     )
 
 
-def read_checked_activity_csv(spark: SparkSession, path: str, glob: str | None = None):
-    """Scan archive files, separating accepted events from lines set aside.
+def parsed_activity_csv(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """Every line of archive files as ``value``, with its typed fields and whether it is
+    ``accepted``.
 
-    Returns ``(events, rejects)``; rejects carry the raw line.  Lines are read as
-    text and parsed with ``from_csv`` against the declared schema: unlike the CSV
-    scan, whose column pruning skips the field-count check when only some
+    Lines are read as text and parsed with ``from_csv`` against the declared schema: unlike
+    the CSV scan, whose column pruning skips the field-count check when only some
     columns are needed, the expression always checks the whole line.
     """
     from retarget.sources.messages import parsed_messages
@@ -93,10 +93,7 @@ def read_checked_activity_csv(spark: SparkSession, path: str, glob: str | None =
     reader = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    parsed = parsed_messages(reader.text(path))
-    events = parsed.where("accepted").select(*LINE_FIELDS)
-    rejects = parsed.where(~F.col("accepted")).select("value")
-    return events, rejects
+    return parsed_messages(reader.text(path))
 
 
 def export_lines(activity: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from retarget.schema import BUY, LEGACY_TIME_FORMAT, SEARCH
 COMBINED_PREFIX = "logs/"
 SEARCH_PREFIX = "split/searches_"
 PURCHASE_PREFIX = "split/purchases_"
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 LEGACY_COLUMNS = ["file_name", "line_no", "event_time", "user_id", "product_id", "category_id", "action"]
 
@@ -29,7 +30,7 @@ def parse_legacy_lines(lines: DataFrame) -> DataFrame:
     field, a time in the legacy format and integer ids; the action is kept as
     written after trimming, or taken from a split file's name.
     """
-    fields = F.transform(F.split(F.col("value"), ","), lambda f: F.trim(f))
+    fields = F.transform(F.split(F.col("value"), ","), lambda f: F.btrim(f, F.lit(WHITE_SPACE)))
     combined = F.col("file_name").startswith(COMBINED_PREFIX)
     searches = F.col("file_name").startswith(SEARCH_PREFIX)
     purchases = F.col("file_name").startswith(PURCHASE_PREFIX)

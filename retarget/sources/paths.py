@@ -27,12 +27,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def streaming_query(spark: SparkSession) -> str | None:
+    """The id of the streaming query whose micro-batch runs, which its checkpoint keeps
+    over restarts; null outside of one."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def write_once(df: DataFrame, target: str, fmt: str = "parquet", partition_by: str | None = None,
-               **options) -> bool:
+               owner: str | None = None, **options) -> bool:
     """Write ``df`` to the folder ``target`` unless an earlier attempt already
-    committed it; return whether this call wrote it."""
+    committed it; return whether this call wrote it.
+
+    ``owner`` names the writer, such as a streaming query.  A target that another writer
+    committed is not a replay, so it raises an error instead of losing ``df``."""
     spark = df.sparkSession
+    mark = f"_owner-{owner}"
     if path_exists(spark, target):
+        if owner and not path_exists(spark, f"{target}/{mark}"):
+            raise FileExistsError(f"{target} holds the output of another query; use a new output folder "
+                                  "or the checkpoint that belongs to it")
         return False
     parent, name = target.rstrip("/").rsplit("/", 1)
     staging = f"{parent}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
@@ -40,6 +53,9 @@ def write_once(df: DataFrame, target: str, fmt: str = "parquet", partition_by: s
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.save(staging)
+    if owner:
+        path, files = _fs(spark, f"{staging}/{mark}")
+        files.create(path).close()
     src, fs = _fs(spark, staging)
     dst, _ = _fs(spark, target)
     if not fs.rename(src, dst) and not fs.exists(dst):

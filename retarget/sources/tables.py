@@ -17,13 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from retarget.operators.targeting import latest_per_key
-from retarget.sources.paths import write_once
+from retarget.sources.paths import streaming_query, write_once
 
 
 def upsert_table(df: DataFrame, path: str, batch_id: int) -> None:
     """Append ``df`` as write batch ``batch_id`` of the table at ``path``; a later
     batch's row replaces an earlier row of the same key when the table is read."""
-    write_once(df.drop("batch_id"), f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+    write_once(df.drop("batch_id"), f"{path.rstrip('/')}/batch_id={int(batch_id)}",
+               owner=streaming_query(df.sparkSession))
 
 
 def read_table(spark: SparkSession, path: str, key: Sequence[str],

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from retarget.operators.targeting import latest_per_key
-from retarget.sources.paths import path_exists, write_once
+from retarget.sources.paths import path_exists, streaming_query, write_once
 
 __all__ = ["BATCH_COLUMN", "path_exists", "read_changes", "state_partitions", "write_batch"]
 
@@ -20,9 +20,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
 
     A micro-batch replayed after a failure carries the same data, so when its
     partition was already committed the replay writes nothing; a failed attempt
-    leaves only an ignored ``_attempts`` folder.
+    leaves only an ignored ``_attempts`` folder.  A partition that another query wrote,
+    as with a new checkpoint over old output, raises an error.
     """
-    write_once(df, f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}", fmt)
+    write_once(df, f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}", fmt, owner=streaming_query(df.sparkSession))
 
 
 def read_changes(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:

@@ -39,3 +39,23 @@ def test_distinct_searchers_within_five_percent(spark):
         assert abs(r.searchers - exact_s[r.category_id]) <= 0.05 * exact_s[r.category_id]
         want = exact_u.get(r.category_id, 0)
         assert abs(r.unconverted - want) <= max(0.05 * want, 0.5)
+
+
+def _log(spark, rows):
+    return spark.createDataFrame(rows, "user_id long, category_id long, product_id long, action string").withColumns(
+        {"username": F.lit("u"), "event_time": F.current_timestamp(), "seq": F.monotonically_increasing_id()})
+
+
+def test_a_category_without_best_sellers_still_has_rows(spark):
+    log = _log(spark, [(i, 1, i, "buy") for i in range(5000)])
+    assert [r.rank for r in approx.approx_popular_products(log).orderBy("rank").collect()] == [1, 2, 3, 4]
+
+
+def test_few_searchers_left_among_many_buyers(spark):
+    people = spark.range(200_000).select(F.col("id").alias("user_id"))
+    facts = {"category_id": F.lit(3).cast("long"), "product_id": F.lit(3330).cast("long"), "username": F.lit("u"),
+             "event_time": F.current_timestamp()}
+    searches = people.withColumns({**facts, "action": F.lit("search"), "seq": F.col("user_id")})
+    buys = people.where("user_id % 10 > 0").withColumns({**facts, "action": F.lit("buy"), "seq": F.col("user_id") + 1_000_000})
+    row = approx.approx_distinct_searchers(searches.unionByName(buys)).first()
+    assert abs(row.unconverted - 20_000) < 1000 and abs(row.searchers - 200_000) < 4000

@@ -28,12 +28,12 @@ def test_extract_and_validate(spark):
     assert valid == ["alice", "alice", "bob7", "darn", "darned", "heckler", "xdarnx", "zed"]
 
 
-def test_blocklist_paths_agree(spark, monkeypatch):
+def test_blocklist_paths_agree(spark):
     names = extract_usernames(_lines(spark))
     kept = sorted(r.username for r in drop_blocklisted(names, _blocklist(spark)).collect())
     assert "darn" not in kept and "xdarnx" not in kept and "heckler" not in kept and "darned" not in kept
-    monkeypatch.setattr(dimensions, "BROADCAST_BLOCKLIST_WORDS", 0)
-    assert sorted(r.username for r in drop_blocklisted(names, _blocklist(spark)).collect()) == kept
+    longer = _blocklist(spark).union(spark.createDataFrame([("",), (None,), *((f"unused{i}",) for i in range(200))], "word string"))
+    assert sorted(r.username for r in drop_blocklisted(names, longer).collect()) == kept
 
 
 def test_user_dictionary(spark):

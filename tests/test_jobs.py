@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from tests.conftest import data_dir
 
 
@@ -37,6 +39,17 @@ def _run_jobs(spark, scratch_dir):
     dimension_jobs.main(["users", "--lines", _t("name_lines"), "--blocklist", _t("blocklist"),
                          "--out", f"{out}/users"])
     dimension_jobs.main(["legacy", "--lines", _t("legacy_lines"), "--out", f"{out}/legacy"])
+    lines = spark.createDataFrame([("2026-03-01 10:00:00,ann,1,1110,1,search",), ("2026-03-01 11:00:00,ann,1,2220,2,search",),
+                                   ("2026-03-01 12:00:00,ann,1,2220,2,buy",), ("broken",)], "value string")
+    lines.write.text(f"{out}/lines")
+    stored = spark.read.parquet(_t("stored_searches")).select("user_id", "category_id", "event_time").distinct().count()
+    for form in ("csv", "archive"):
+        args = ["--format", form, "--activity", f"{out}/lines", "--stored", _t("stored_searches"), "--out", f"{out}/{form}"]
+        batch_job.main(args)
+        assert spark.read.parquet(f"{out}/{form}/searches").count() == stored + 1
+        assert [r.value for r in spark.read.text(f"{out}/{form}/rejects").collect()] == ["broken"]
+        with pytest.raises(FileExistsError):
+            batch_job.main(args)
     for table in ("batch/searches", "batch/purchase_counts", "lists", "retracted", "deleted", "compacted",
                   "users", "legacy"):
         assert spark.read.parquet(f"{out}/{table}").count() > 0, table

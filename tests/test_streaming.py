@@ -8,8 +8,11 @@ import shutil
 import time
 from collections import Counter
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from retarget.streaming.sinks import write_batch
 from retarget.operators import targeting
 from retarget.sources.messages import encode_messages, parse_messages
 from retarget.streaming import archive, ingest, targets
@@ -132,3 +135,21 @@ def test_quarantine_holds_exactly_the_rejects(spark, scratch_dir):
     _, rejected = parse_messages(msgs)
     assert sorted(r.msg_offset for r in spark.read.parquet(out).collect()) == \
         sorted(r.msg_offset for r in rejected.collect())
+
+
+def test_a_new_checkpoint_over_old_output_is_an_error(spark, scratch_dir):
+    source, out = os.path.join(scratch_dir, "owned-src"), os.path.join(scratch_dir, "owned-out")
+
+    def run(checkpoint: str) -> None:
+        stream = spark.readStream.schema("id long").parquet(source)
+        stream.writeStream.foreachBatch(lambda df, n: write_batch(df, out, n)).trigger(availableNow=True).option(
+            "checkpointLocation", os.path.join(scratch_dir, checkpoint)).start().awaitTermination()
+
+    spark.range(3).write.parquet(source)
+    run("owned-1")
+    spark.range(3, 5).write.mode("append").parquet(source)
+    run("owned-1")
+    assert spark.read.parquet(out).count() == 5
+    with pytest.raises(StreamingQueryException, match="another query"):
+        run("owned-2")
+    assert spark.read.parquet(out).count() == 5
