@@ -16,8 +16,9 @@ from retarget.llm.quality import fit_quality, quality_scores
 from retarget.llm.repeated_passages import repeated_passages
 from retarget.llm.toxicity import toxicity_scores
 
-# A fifth of the documents, by checksum of the id, is held out from learning.
-HELD_OUT = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+def held_out() -> Column:
+    """Whether a document is held out from learning: a fifth of them, by checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,18 +44,18 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score of every document; 0.3 and more is predicted as good."""
     docs = load_table(spark, folder, "documents").select("doc_id", "text")
-    model = fit_quality(docs, load_table(spark, folder, "labels").where(~HELD_OUT))
+    model = fit_quality(docs, load_table(spark, folder, "labels").where(~held_out()))
     return _predicted(quality_scores(docs, model), 0.3)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score of every document; 0.5 and more is predicted as toxic."""
     return _predicted(toxicity_scores(load_table(spark, folder, "documents"),
-                                      load_table(spark, folder, "labels").where(~HELD_OUT)), 0.5)
+                                      load_table(spark, folder, "labels").where(~held_out())), 0.5)
 
 
 def _predicted(scores: DataFrame, threshold: float) -> DataFrame:
-    return scores.select("doc_id", HELD_OUT.alias("held_out"), "score", _at_least("score", threshold).alias("predicted"))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", _at_least("score", threshold).alias("predicted"))
 
 
 def _at_least(column: str, threshold: float) -> Column:
