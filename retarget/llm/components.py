@@ -17,8 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     takes about log n steps.  No step gathers a node's neighbours in one place."""
     tree = stored(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("up"))
                   .distinct(), "links")
-    mark = _mark(tree)
-    while True:
+    while not _settled(tree):
         both = tree.unionByName(tree.select(F.col("up").alias("node"), F.col("node").alias("up")))
         lowest = both.groupBy("node").agg(F.least(F.min("up"), "node").alias("low"))
         raised = (both.join(lowest, "node").where("up > node")
@@ -28,13 +27,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.explode(F.array(F.struct("node", F.col("low").alias("up")),
                               F.struct(F.col("up").alias("node"), F.col("low").alias("up")))).alias("link"))
         tree = stored(moved.select("link.*").where("node <> up").distinct(), "links")
-        before, mark = mark, _mark(tree)
-        if mark == before:
-            break
     labelled = tree.select("node", F.col("up").alias("label"))
     return labelled.unionByName(labelled.select(F.col("label").alias("node"), "label").distinct())
 
 
-def _mark(tree: DataFrame) -> tuple:
-    """A fingerprint of a set of links."""
-    return tuple(tree.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "up"))).first())
+def _settled(tree: DataFrame) -> bool:
+    """Whether every node links to one other, which itself links to none.  As links only lead
+    to smaller nodes, that one is then the smallest of its component."""
+    ends = tree.select("node", F.lit(1).alias("ups"), F.lit(0).alias("downs")).unionByName(
+        tree.select(F.col("up").alias("node"), F.lit(0).alias("ups"), F.lit(1).alias("downs")))
+    unsettled = ends.groupBy("node").agg(F.sum("ups").alias("ups"), F.max("downs").alias("downs")).where("ups + downs > 1")
+    return unsettled.agg(F.count("*")).first()[0] == 0

@@ -59,8 +59,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def _links(texts: DataFrame, nodes: DataFrame, similarity: float, width: int, registers: int) -> DataFrame:
-    """Verified links ``(a, b)`` that join all similar members of each bucket.  Texts whose
-    sketches differ too much aren't compared; at the threshold that is one pair in 700."""
+    """Links ``(a, b)`` from the nodes that similar texts join to the smallest of their class.
+    Texts whose sketches differ too much aren't compared; at the threshold that is one pair
+    in 700."""
     differ = 0.75 * (1 - similarity)
     most = registers * differ + 3 * (registers * differ * (1 - differ)) ** 0.5
     members = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
@@ -75,14 +76,13 @@ def _links(texts: DataFrame, nodes: DataFrame, similarity: float, width: int, re
     first = members.groupBy("bucket").agg(F.min(F.struct("order", "node")).alias("pivot"))
     pairs = (members.join(first, "bucket").groupBy("node").agg(F.min("pivot")["node"].alias("pivot"))
              .where("node <> pivot"))
-    links = _similar(pairs, content, similarity, width)
-    labels, pivots = connected_components(links), 1
+    labels, pivots = connected_components(_similar(pairs, content, similarity, width)), 1
     members = stored(_open(members, labels).select("bucket", "band", "node", "order")
                      .join(nodes.select("node", "bands", "sketch"), "node"), "open-buckets")
     while True:
         members = stored(_open(members, labels), "open-buckets")
         if members.isEmpty():
-            return links
+            return labels.toDF("a", "b")
         order = Window.partitionBy("bucket").orderBy("order", "node")
         chosen = (members.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= pivots)
                   .select("bucket", *(F.col(c).alias(f"pivot_{c}") for c in ("node", "label", "bands", "sketch"))))
@@ -94,8 +94,7 @@ def _links(texts: DataFrame, nodes: DataFrame, similarity: float, width: int, re
                  .distinct())
         found = _similar(pairs, content, similarity, width)
         if not found.isEmpty():
-            links = links.unionByName(found)
-            labels = connected_components(links)
+            labels = connected_components(found.unionByName(labels.toDF("a", "b")))
         members = members.drop("label").join(chosen.select("bucket", F.col("pivot_node").alias("node")),
                                              ["bucket", "node"], "left_anti")
         pivots *= 16
