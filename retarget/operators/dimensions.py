@@ -24,14 +24,13 @@ def attach_users(activity: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def country_activity(activity: DataFrame, users: DataFrame, country: str) -> DataFrame:
-    """Events of the shoppers of one country, as a per-country traffic feed.  The
-    country filter is pushed into the user table scan before the join."""
+    """Events of the shoppers of one country, as a per-country traffic feed.  Other
+    countries' events go before copies are removed."""
     members = users.where(F.col("country") == F.lit(country)).select(
         "user_id", F.col("username").alias("dict_username")
     )
-    events = one_per_event(
-        activity.select("seq", "event_time", "user_id", "product_id", "category_id", "action")
-    )
+    events = one_per_event(shoppers_of_country(
+        activity.select("seq", "event_time", "user_id", "product_id", "category_id", "action"), users, country))
     return events.join(members, "user_id", "inner").select(
         "seq", "event_time", "user_id", "dict_username", "product_id", "category_id", "action"
     )

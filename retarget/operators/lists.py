@@ -16,9 +16,10 @@ from retarget.operators.targeting import converted_key_set, valid_searches
 from retarget.schema import KEY
 
 
-def ordered_product_lists(searches: DataFrame, time_col: str = "event_time") -> DataFrame:
+def ordered_product_lists(searches: DataFrame, time_col: str = "event_time",
+                          without: DataFrame | None = None) -> DataFrame:
     """Per key, the product ids of its rows ordered by time, then product id;
-    repeats kept.
+    repeats kept.  The keys of ``without`` get no list.
 
     Lists are sorted per key and UTC day first, in parallel, and the day lists are
     then concatenated in day order, so a very active key's sorting is spread over
@@ -28,17 +29,20 @@ def ordered_product_lists(searches: DataFrame, time_col: str = "event_time") ->
     pairs = F.collect_list(F.struct(F.col(time_col).alias("t"), F.col("product_id").alias("p")))
     per_day = searches.groupBy(*KEY, day).agg(
         F.transform(F.array_sort(pairs), lambda x: x["p"]).alias("_products"))
+    if without is not None:
+        per_day = per_day.join(without, KEY, "left_anti")
     days = F.array_sort(F.collect_list(F.struct("_day", "_products")))
     return per_day.groupBy(*KEY).agg(
         F.flatten(F.transform(days, lambda d: d["_products"])).alias("searches"))
 
 
-def search_lists(activity: DataFrame) -> DataFrame:
-    """For every key, the ordered list of searched products, converted or not."""
+def search_lists(activity: DataFrame, without: DataFrame | None = None) -> DataFrame:
+    """For every key, the ordered list of searched products, converted or not; the keys of
+    ``without`` are left out."""
     searches = valid_searches(activity, extra=())
     searches = one_per_event(searches.select(*[c for c in ("seq", *KEY, "event_time", "product_id")
                                                 if c in searches.columns]))
-    return ordered_product_lists(searches)
+    return ordered_product_lists(searches, without=without)
 
 
 def search_sets(activity: DataFrame) -> DataFrame:
@@ -49,9 +53,9 @@ def search_sets(activity: DataFrame) -> DataFrame:
 
 
 def unconverted_search_lists(activity: DataFrame) -> DataFrame:
-    """Lists of keys that never bought.  The anti join runs after aggregation, on
-    one row per key."""
-    return search_lists(activity).join(converted_key_set(activity), KEY, "left_anti")
+    """Lists of keys that never bought.  Buyers go while there is one row per key and day,
+    before their whole lists are put together."""
+    return search_lists(activity, without=converted_key_set(activity))
 
 
 def lists_from_rows(rows: DataFrame) -> DataFrame:

@@ -58,10 +58,11 @@ def recent_stored_by_user(stored: DataFrame, k: int = 4) -> DataFrame:
 
 def upsert(existing: DataFrame, new_rows: DataFrame, key=SEARCH_KEY) -> DataFrame:
     """The table after writing ``new_rows``: every new row, plus each existing row
-    whose key has no new row."""
+    whose key has no new row.  Both sides hold one row per key, so one aggregation in
+    which new rows win does it, and ``new_rows`` is computed once."""
     cols = [c for c in existing.columns if c in new_rows.columns]
-    kept = existing.select(*cols).join(new_rows.select(*key).distinct(), list(key), "left_anti")
-    return new_rows.select(*cols).unionByName(kept)
+    both = existing.select(*cols, F.lit(0).alias("_new")).unionByName(new_rows.select(*cols, F.lit(1).alias("_new")))
+    return latest_per_key(both, key, ("_new",)).select(*cols)
 
 
 def retract_purchased(stored: DataFrame, activity: DataFrame) -> DataFrame:

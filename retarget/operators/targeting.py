@@ -181,10 +181,12 @@ def recent_unconverted_searches(activity: DataFrame, k: int = 3) -> DataFrame:
 
 def recent_unconverted_by_user(activity: DataFrame, k: int = 4) -> DataFrame:
     """For each shopper, the ``k`` newest unconverted searches across categories,
-    ties going to the smaller category id."""
-    searches = drop_converted(valid_searches(activity), activity)
-    ranked = top_k_collapsed(searches, ["user_id"], [F.col("event_time").desc(), F.col("category_id").asc()], k,
-                             SEARCH_KEY, _newest_arrival(searches))
+    ties going to the smaller category id.
+
+    They are among the ``k`` newest of each category, so only those meet the buyers.
+    """
+    newest = recent_unconverted_searches(activity, k).drop("rank")
+    ranked = top_k(newest, ["user_id"], [F.col("event_time").desc(), F.col("category_id").asc()], k)
     return ranked.select("user_id", "rank", "category_id", "event_time", "product_id", "username", "seq")
 
 

@@ -113,8 +113,8 @@ def recent_unconverted_by_user(spark: SparkSession, root: str) -> DataFrame:
 def targets_by_country(spark: SparkSession, root: str) -> DataFrame:
     """The three newest unconverted searches of every key whose shopper is in one
     country, for a per-country feed."""
-    targets = targeting.recent_unconverted_searches(_t(spark, root, "activity"), 3)
-    return dimensions.shoppers_of_country(targets, _t(spark, root, "users"), FEED_COUNTRY).select(
+    activity = dimensions.shoppers_of_country(_t(spark, root, "activity"), _t(spark, root, "users"), FEED_COUNTRY)
+    return targeting.recent_unconverted_searches(activity, 3).select(
         "user_id", "category_id", "rank", "event_time", "product_id", "username", "seq")
 
 

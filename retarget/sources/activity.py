@@ -61,10 +61,13 @@ def read_activity_csv(spark: SparkSession, path: str, glob: str | None = None) -
     A field that is missing, empty or does not convert is null; fields past the
     sixth are ignored.  ``glob`` restricts the files read, such as ``*.csv``.
     """
-    reader = spark.read.schema(ACTIVITY_LINE_SCHEMA).options(**CSV_OPTIONS)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return _empty_to_null(reader.csv(path)).select(*LINE_FIELDS)
+    lines = _read_lines(spark, path, glob).where("value <> ''")  # the CSV scan would skip blanks too
+    fields = lines.select(F.from_csv("value", ACTIVITY_LINE_SCHEMA.simpleString(), CSV_OPTIONS).alias("_line"))
+    return _empty_to_null(fields.select(*[F.col(f"_line.{c}").alias(c) for c in LINE_FIELDS]))
+
+
+def _read_lines(spark: SparkSession, path: str, glob: str | None) -> DataFrame:
+    return (spark.read.option("pathGlobFilter", glob) if glob else spark.read).text(path)
 
 
 def accepted(parsed: DataFrame) -> Column:
@@ -90,10 +93,7 @@ def parsed_activity_csv(spark: SparkSession, path: str, glob: str | None = None)
     """
     from retarget.sources.messages import parsed_messages
 
-    reader = spark.read
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return parsed_messages(reader.text(path))
+    return parsed_messages(_read_lines(spark, path, glob))
 
 
 def export_lines(activity: DataFrame) -> DataFrame:

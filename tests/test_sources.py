@@ -150,3 +150,15 @@ def test_csv_glob_reads_only_matching_files(spark, scratch_dir):
         f.write("2026-03-01 00:00:02,bob,2,2220,2,buy\n")
     rows = read_activity_csv(spark, root, glob="*.csv").collect()
     assert [(r.username, r.user_id, r.action) for r in rows] == [("ann", 1, "search")]
+
+
+def test_csv_has_a_row_for_every_line_that_is_not_empty(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "blank-lines")
+    os.makedirs(root)
+    with open(os.path.join(root, "a.csv"), "w") as f:
+        f.write("2026-03-01 00:00:01,ann,1,1110,1,buy\n\n   \n2026-03-01 00:00:02,bob,x,1111\n"
+                "2026-03-01 00:00:03,cy,3,1112,1,search,more\n")
+    rows = read_activity_csv(spark, root).collect()
+    assert sorted([r.username, r.user_id, r.product_id, r.action] for r in rows if r.username) == [
+        ["ann", 1, 1110, "buy"], ["bob", None, 1111, None], ["cy", 3, 1112, "search"]]
+    assert [tuple(r) for r in rows if not r.username] == [(None,) * 6]
