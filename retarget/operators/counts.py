@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from retarget.functions.events import is_valid_buy, is_valid_search, one_per_event
 from retarget.operators.targeting import (
-    collapse_searches,
     converted_key_set,
     top_k,
     valid_buys,
     valid_searches,
 )
-from retarget.schema import KEY
+from retarget.schema import KEY, SEARCH_KEY
 
 
 def purchase_counts(activity: DataFrame) -> DataFrame:
@@ -72,29 +71,20 @@ def stage_counts(activity: DataFrame) -> DataFrame:
     ``input`` all rows; ``events`` distinct arrivals; ``buys`` and ``searches``
     valid events; ``unconverted`` searches of keys without a purchase; ``targets``
     those collapsed to one per shopper, category and second; ``purchase_counts``
-    the number of (category, product) rows of the count table.
+    the number of (category, product) rows of the count table.  All but the last come from
+    one pass: events are summed per key and second, then per key, then in all.
     """
-    per_event = activity.groupBy("seq").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.max(is_valid_buy().cast("int")).alias("is_buy"),
-        F.max(is_valid_search().cast("int")).alias("is_search"),
-    )
-    head = per_event.agg(
-        F.sum("copies").alias("input"),
-        F.count(F.lit(1)).alias("events"),
-        F.sum("is_buy").alias("buys"),
-        F.sum("is_search").alias("searches"),
-    )
-    head = head.select(F.stack(F.lit(4),
-                               F.lit("input"), F.col("input"),
-                               F.lit("events"), F.col("events"),
-                               F.lit("buys"), F.col("buys"),
-                               F.lit("searches"), F.col("searches")).alias("stage", "row_count"))
-    converted = converted_key_set(activity)
-    searches = valid_searches(activity)
-    unconverted = one_per_event(searches).join(converted, KEY, "left_anti")
-    targets = collapse_searches(searches).join(converted, KEY, "left_anti")
-    counts = activity.where(is_valid_buy() & F.col("product_id").isNotNull()) \
+    flag = {name: F.coalesce(valid, F.lit(False)).cast("int").alias(name)
+            for name, valid in (("buys", is_valid_buy()), ("searches", is_valid_search()))}
+    events = activity.groupBy("seq", *SEARCH_KEY, *flag.values()).agg(F.count(F.lit(1)).alias("input"))
+    per_second = events.groupBy(*SEARCH_KEY).agg(F.count(F.lit(1)).alias("events"),
+                                                 *(F.sum(c).alias(c) for c in ("input", "buys", "searches")))
+    sums = [F.sum(c).alias(c) for c in ("input", "events", "buys", "searches")]
+    per_key = per_second.groupBy(*KEY).agg(*sums, F.count_if(F.col("searches") > 0).alias("seconds"))
+    totals = per_key.agg(*sums, *(F.sum(F.when(F.col("buys") == 0, F.col(c))).alias(name)
+                                  for name, c in (("unconverted", "searches"), ("targets", "seconds"))))
+    counted = totals.unpivot([], totals.columns, "stage", "row_count")
+    products = activity.where(is_valid_buy() & F.col("product_id").isNotNull()) \
         .select("category_id", "product_id").distinct()
-    tail = count_stages({"unconverted": unconverted, "targets": targets, "purchase_counts": counts})
-    return head.unionByName(tail).select("stage", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
+    return counted.unionByName(count_stages({"purchase_counts": products})) \
+        .select("stage", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
