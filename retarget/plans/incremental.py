@@ -37,32 +37,35 @@ def version_path(out: str, batch_id: int) -> str:
     return f"{out}/version={int(batch_id)}"
 
 
-def refresh_by_batch(spark: SparkSession, stored: DataFrame, activity: DataFrame, out: str) -> str:
+def refresh_by_batch(spark: SparkSession, stored: DataFrame, activity: DataFrame, out: str, group: int = 7) -> str:
     """Apply every archive batch of ``activity`` in ascending order to the stored
     search table, writing the table after each batch as version ``b`` under
     ``out``; return the location of the final version.
 
     Each batch deletes the rows of keys that bought in it, then adds its
     unconverted searches.  Versions already committed are kept, and the run
-    resumes from the last of them at the first batch without one.  The pending
-    versions are computed in one distributed job (``table_versions``), written
-    once partitioned by version, and committed in batch order by renaming each
-    version's folder into place.  The batch list is the distinct ``batch_id``
+    resumes from the last of them at the first batch without one.  Pending
+    versions are computed ``group`` at a time (``table_versions``), written
+    partitioned by version, and committed in batch order by renaming each
+    version's folder into place, so a stop loses at most one group.  The batch list is the distinct ``batch_id``
     values, one small row per batch.
     """
     batches = [int(r[0]) for r in activity.select("batch_id").distinct().orderBy("batch_id").collect()]
-    done = 0
-    while done < len(batches) and path_exists(spark, version_path(out, batches[done])):
-        done += 1
     if not batches:
         path = f"{out}/version=initial"
         write_once(current_rows(stored).select(*STORED_COLUMNS), path)
         return path
-    if done == len(batches):
-        return version_path(out, batches[-1])
-    base = (current_rows(stored).select(*STORED_COLUMNS) if done == 0
-            else spark.read.parquet(version_path(out, batches[done - 1])).select(*STORED_COLUMNS))
-    pending = batches[done:]
+    done = 0
+    while done < len(batches) and path_exists(spark, version_path(out, batches[done])):
+        done += 1
+    for at in range(done, len(batches), group):
+        base = spark.read.parquet(version_path(out, batches[at - 1])) if at else current_rows(stored)
+        _write_versions(base.select(*STORED_COLUMNS), activity, batches[at:at + group], out)
+    return version_path(out, batches[-1])
+
+
+def _write_versions(base: DataFrame, activity: DataFrame, pending: list[int], out: str) -> None:
+    spark = activity.sparkSession
     rows = table_versions(base, activity.where(F.col("batch_id").isin(pending)), pending)
     attempt = f"{out}/_attempts/versions-{uuid.uuid4().hex[:12]}"
     rows.hint("rebalance", "version").write.partitionBy("version").parquet(attempt)
@@ -73,7 +76,6 @@ def refresh_by_batch(spark: SparkSession, stored: DataFrame, activity: DataFrame
             commit_folder(spark, folder, version_path(out, b))
         else:
             write_once(empty, version_path(out, b))
-    return version_path(out, batches[-1])
 
 
 def main(argv: list[str] | None = None) -> None:

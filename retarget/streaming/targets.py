@@ -5,42 +5,34 @@ searches against its own purchases only and upserts the survivors.
 
 ``stream_targets`` keeps the stated behaviour across batches: a purchase in any
 batch withdraws the key for good, and each remaining key keeps its newest ``k``
-searches.  Its per-key state is bounded (a flag and ``k`` entries), so late events
-need no watermark; the answer does not depend on how messages are batched.
+searches.  Late events need no watermark, and the answer does not depend on how messages
+are batched.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from retarget.operators.stored import batch_local_targets
-from retarget.schema import BUY, KEY, SEARCH, SEARCH_KEY
+from retarget.operators.targeting import converted_key_set, top_k_collapsed, valid_searches
+from retarget.schema import KEY, SEARCH_KEY, STORED_COLUMNS
 from retarget.sources.messages import parsed_messages
 from retarget.sources.tables import read_table, upsert_table
 from retarget.streaming.ingest import _start
-
-# Times travel through the state function as epoch microseconds, so no time
-# zone applies on the way to pandas and back.
-TARGET_SCHEMA = (
-    "user_id long, category_id long, version long, rank int, "
-    "event_us long, product_id long, username string"
-)
-STATE_SCHEMA = "bought boolean, version long, top string"
-
+from retarget.streaming.sinks import write_batch
 
 def stream_unconverted(rows: DataFrame, table_path: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Apply the batch-local rule to every micro-batch of typed activity rows and
     upsert the result into the search table, one write batch per micro-batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_table(batch_local_targets(batch), table_path, batch_id)
+        rows = batch.persist()
+        try:
+            upsert_table(batch_local_targets(rows), table_path, batch_id)
+        finally:
+            rows.unpersist()
     return _start(rows, checkpoint, trigger, fn=write)
 
 
@@ -48,10 +40,14 @@ def stream_unconverted_messages(messages: DataFrame, table_path: str, checkpoint
                                 trigger: dict | None = None) -> StreamingQuery:
     """The live streaming job as built: parse each micro-batch of messages (the
     message offset orders arrivals) and apply ``stream_unconverted``."""
-    rows = parsed_messages(messages).where("accepted").select(
+    return stream_unconverted(_activity_rows(messages), table_path, checkpoint, trigger)
+
+
+def _activity_rows(messages: DataFrame) -> DataFrame:
+    """Accepted messages as typed activity rows, in the order of their offsets."""
+    return parsed_messages(messages).where("accepted").select(
         F.col("msg_offset").alias("seq"), "event_time", "username", "user_id", "product_id", "category_id", "action"
     )
-    return stream_unconverted(rows, table_path, checkpoint, trigger)
 
 
 def read_search_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -59,57 +55,9 @@ def read_search_table(spark: SparkSession, table_path: str) -> DataFrame:
     return read_table(spark, table_path, SEARCH_KEY, ("batch_id",)).drop("batch_id")
 
 
-def _target_updates(k: int):
-    """The per-key state function.  The state is a bought flag and at most ``k``
-    entries (time, offset, product, user name), so plain Python structures do the
-    merge; the function ships to executors by value and needs only pandas and
-    json there."""
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            bought, version, top = state.get
-            old = [tuple(e) for e in json.loads(top)]
-        else:
-            bought, version, old = False, 0, []
-        if bought:
-            for _ in batches:
-                pass
-            return
-        # Per second, the entry with the highest offset.
-        latest = {t: (o, p, u) for t, o, p, u in old}
-        buy_seen = False
-        for b in batches:
-            actions = b["action"].to_numpy()
-            buy_seen = buy_seen or bool((actions == BUY).any())
-            searches = actions == SEARCH
-            if searches.any():
-                rows = zip(b["event_us"].to_numpy()[searches].tolist(), b["msg_offset"].to_numpy()[searches].tolist(),
-                           b["product_id"].to_numpy()[searches].tolist(), b["username"].to_numpy()[searches].tolist())
-                for t, o, p, u in rows:
-                    if t not in latest or latest[t][0] < o:
-                        latest[t] = (o, p, None if u is None or u != u else u)
-        user_id, category_id = key
-        if buy_seen:
-            state.update((True, version + 1, "[]"))
-            yield pd.DataFrame({
-                "user_id": [user_id], "category_id": [category_id], "version": [version + 1],
-                "rank": pd.array([None], dtype="Int32"), "event_us": pd.array([None], dtype="Int64"),
-                "product_id": pd.array([None], dtype="Int64"), "username": [None],
-            })
-            return
-        new = [(t,) + latest[t] for t in sorted(latest, reverse=True)[:k]]
-        if [(t, o) for t, o, _, _ in new] == [(t, o) for t, o, _, _ in old]:
-            return
-        state.update((False, version + 1, json.dumps([[int(t), int(o), int(p), u] for t, o, p, u in new])))
-        yield pd.DataFrame({
-            "user_id": [user_id] * len(new),
-            "category_id": [category_id] * len(new),
-            "version": [version + 1] * len(new),
-            "rank": pd.array(range(1, len(new) + 1), dtype="Int32"),
-            "event_us": pd.array([int(e[0]) for e in new], dtype="Int64"),
-            "product_id": pd.array([int(e[2]) for e in new], dtype="Int64"),
-            "username": [e[3] for e in new],
-        })
-    return update
+def _newest(searches: DataFrame, k: int) -> DataFrame:
+    """Each key's ``k`` newest seconds, with the latest arrival of each."""
+    return top_k_collapsed(searches, KEY, [F.col("event_time").desc()], k, SEARCH_KEY, [F.col("seq").desc()])
 
 
 def stream_targets(messages: DataFrame, path: str, checkpoint: str, k: int = 3,
@@ -117,28 +65,25 @@ def stream_targets(messages: DataFrame, path: str, checkpoint: str, k: int = 3,
     """Keep, across all micro-batches, the ``k`` newest searches of each key without
     a purchase.
 
-    Messages are parsed (rejects are dropped here; ``ingest_messages`` keeps them)
-    and grouped by key into ``applyInPandasWithState``.  Every changed key emits
-    its whole current list under a new version, and a purchase emits an empty
-    version that withdraws the key; the file sink appends these updates exactly
-    once and ``read_stream_targets`` keeps each key's latest version.
+    Messages are parsed (rejects are dropped here; ``ingest_messages`` keeps them).  Every
+    micro-batch adds its own ``k`` newest searches of each key, and a row without a time
+    for each key that bought.  No state is kept: ``read_stream_targets`` puts them together.
     """
-    events = parsed_messages(messages).where(
-        F.col("accepted") & F.col("action").isin(SEARCH, BUY)
-    ).select(*KEY, "msg_offset", F.unix_micros("event_time").alias("event_us"), "product_id", "username", "action")
-    updates = events.groupBy(*KEY).applyInPandasWithState(
-        _target_updates(k), TARGET_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (updates.writeStream.format("parquet").outputMode("append")
-              .option("path", path).option("checkpointLocation", checkpoint)
-              .trigger(**(trigger or {"processingTime": "1 second"})))
-    return writer.start()
-
-
-def read_stream_targets(spark: SparkSession, path: str) -> DataFrame:
-    """The current targets: each key's latest version, withdrawn keys left out."""
-    updates = spark.read.parquet(path)
-    latest = updates.groupBy(*KEY).agg(F.max("version").alias("version"))
-    return updates.join(latest, KEY + ["version"], "left_semi").where(F.col("rank").isNotNull()).select(
-        "user_id", "category_id", "rank", F.timestamp_micros("event_us").alias("event_time"), "product_id", "username"
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            newest = _newest(valid_searches(rows), k).select(*STORED_COLUMNS, "seq")
+            write_batch(newest.unionByName(converted_key_set(rows), allowMissingColumns=True), path, batch_id)
+        finally:
+            rows.unpersist()
+    return _start(_activity_rows(messages), checkpoint, trigger, fn=write)
+
+
+def read_stream_targets(spark: SparkSession, path: str, k: int = 3) -> DataFrame:
+    """The current targets: each key's ``k`` newest searches (no more than the stream
+    keeps), without the keys that bought in any micro-batch."""
+    changes = spark.read.parquet(path)
+    bought = changes.where(F.col("event_time").isNull()).select(*KEY).distinct()
+    newest = _newest(changes.where(F.col("event_time").isNotNull()), k)
+    return newest.join(bought, KEY, "left_anti").select(
+        "user_id", "category_id", "rank", "event_time", "product_id", "username")

@@ -6,6 +6,8 @@ import os
 
 import pytest
 
+from retarget.config import load_table
+from retarget.plans import incremental
 from tests.conftest import data_dir
 
 
@@ -53,3 +55,25 @@ def _run_jobs(spark, scratch_dir):
     for table in ("batch/searches", "batch/purchase_counts", "lists", "retracted", "deleted", "compacted",
                   "users", "legacy"):
         assert spark.read.parquet(f"{out}/{table}").count() > 0, table
+
+
+def test_refresh_resumes_after_the_last_committed_group(spark, scratch_dir, monkeypatch):
+    root, out = data_dir("sf0.001"), os.path.join(scratch_dir, "resumed")
+    stored, activity = (load_table(spark, root, name) for name in ("stored_searches", "activity"))
+    written = []
+
+    def stop_in_second_group(base, rows, pending, folder, write=incremental._write_versions):
+        if written:
+            raise RuntimeError("stopped")
+        written.extend(pending)
+        write(base, rows, pending, folder)
+
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "_write_versions", stop_in_second_group)
+        with pytest.raises(RuntimeError):
+            incremental.refresh_by_batch(spark, stored, activity, out, group=14)
+    assert len([d for d in os.listdir(out) if d.startswith("version=")]) == len(written) == 14
+    resumed = spark.read.parquet(incremental.refresh_by_batch(spark, stored, activity, out, group=14))
+    whole = spark.read.parquet(incremental.refresh_by_batch(spark, stored, activity, out + "-whole", group=28))
+    assert resumed.count() > 0
+    assert resumed.exceptAll(whole).isEmpty() and whole.exceptAll(resumed).isEmpty()
