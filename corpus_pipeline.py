@@ -37,9 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages of 50 words and more that an earlier one holds; those
     of which nothing is left go."""
-    cut = cut_passages(docs, repeated_passages(docs))
-    was_cut = ~F.coalesce(F.length("text"), F.lit(0)).eqNullSafe(F.col("n_chars"))
-    return (cut.where(~was_cut | F.col("text").rlike(r"\w"))
+    cut = cut_passages(docs, repeated_passages(docs), flag="_cut")
+    return (cut.where(~F.col("_cut") | F.col("text").rlike(r"[\p{L}\p{N}]")).drop("_cut")
             .withColumn("n_chars", F.length("text").cast("long")))
 
 

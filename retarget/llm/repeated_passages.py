@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from retarget.llm.tables import stored
 from retarget.llm.words import BASE, chunks, mix, shingles, split_words, text_bytes
@@ -166,10 +167,12 @@ def _comparer(words: int, similarity: float):
     return compare
 
 
-def cut_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def cut_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                 flag: str | None = None) -> DataFrame:
     """``docs`` without the given word spans ``(id, start, end)``; every other
     column and every row stays.  A span is cut from the start of its first word to the start of
-    the word after it, or to the end of the text."""
+    the word after it, or to the end of the text.  ``flag`` names a new column that tells
+    whether a document had any span."""
     spans = passages.groupBy(F.col(id_column).alias("_cut_id")).agg(
         F.collect_set(F.struct("start", "end")).alias("_spans"))
     joined = docs.join(spans, docs[id_column] == spans["_cut_id"], "left").drop("_cut_id")
@@ -193,7 +196,9 @@ def cut_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id"
                     for s in spans_of:
                         keep[starts[min(s["start"], len(starts) - 1)]:starts[min(s["end"], len(starts) - 1)]] = False
                     texts.append(data[keep].tobytes().decode("utf-8", "replace"))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(texts, pa.string()) if c == text_column else part.column(c) for c in names], names)
+                columns = [pa.array(texts, pa.string()) if c == text_column else part.column(c) for c in names]
+                if flag:
+                    columns.append(pa.array([bool(x) for x in wanted], pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, [*names, flag] if flag else names)
 
-    return joined.mapInArrow(cut, docs.schema)
+    return joined.mapInArrow(cut, StructType([*docs.schema, StructField(flag, BooleanType())]) if flag else docs.schema)

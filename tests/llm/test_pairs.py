@@ -7,7 +7,9 @@ import re
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from corpus_pipeline import cut_repeats
 from retarget.llm.components import connected_components
 from retarget.llm.contamination import contaminated, nearest
 from retarget.llm.near_duplicates import near_duplicates, probability_jaccard, signatures
@@ -112,6 +114,13 @@ def test_shared_passages_are_found_and_cut(spark):
     assert cut[6] == f"{prose(6, 86)}\n{prose(106, 50)}" and cut[1] == texts[1]
 
 
+def test_documents_in_any_script_outlive_a_cut(spark):
+    cyrillic = str.maketrans("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщ")
+    shared, rest = (prose(k, 60).lower().translate(cyrillic) for k in (910, 911))
+    docs = frame(spark, {1: shared, 2: f"{shared}\n{rest}", 3: shared, 4: "…"}).withColumn("n_chars", F.lit(None).cast("long"))
+    assert {r["doc_id"]: r["text"] for r in cut_repeats(spark, docs, "").collect()} == {1: shared, 2: rest, 4: "…"}
+
+
 def test_repeated_passages_of_odd_rows(odd, none):
     assert repeated_passages(odd).collect() == [] and repeated_passages(none).collect() == []
     assert sorted(map(str, cut_passages(odd, repeated_passages(odd)).collect())) == sorted(map(str, odd.collect()))
