@@ -135,11 +135,44 @@ def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def alike_stretches(same: np.ndarray, words: int, similarity: float) -> list[tuple[int, int, float]]:
     """``(start, end, share)`` of the stretches of at least ``words`` places in which at
-    least ``similarity`` are true.  Runs of true places grow over a gap for as long as
-    the share holds."""
+    least ``similarity`` are true, in order.  A stretch ends where agreement ends: it spans a
+    gap only if the ``words`` places on either side outweigh it, unless it would be too short
+    otherwise."""
+    if np.count_nonzero(same) < similarity * words:
+        return []
     edges = np.flatnonzero(np.diff(np.concatenate([[False], same, [False]]).astype(np.int8)))
+    runs = edges.reshape(-1, 2).tolist()
+    back = [(-b, -a) for a, b in reversed(runs)]
+    last = len(runs) - 1
+    parts = [0, *(i + 1 for i in range(last) if not (_outweighed(runs, i, words, similarity)
+                                                     and _outweighed(back, last - i - 1, words, similarity))), len(runs)]
+    found = [x for a, b in zip(parts, parts[1:]) for x in _grown(runs[a:b], words, similarity)]
+    # What lies between these may still hold a stretch with wider gaps.
+    borders = [0, *(x for start, end, _ in found for x in (start, end)), len(same)]
+    for a, b in zip(borders[::2], borders[1::2], strict=True):
+        if b - a >= words:
+            found += _grown([r for r in runs if a <= r[0] and r[1] <= b], words, similarity)
+    return sorted(found)
+
+
+def _outweighed(runs: list, i: int, words: int, similarity: float) -> bool:
+    """Whether the gap after run ``i`` and some of what follows, ``words`` places at most,
+    agree well enough together."""
+    start, hits = runs[i][1], 0
+    for a, b in runs[i + 1:i + 1 + words]:
+        b = min(b, start + words)
+        if b <= a:
+            return False
+        hits += b - a
+        if hits >= similarity * (b - start):
+            return True
+    return False
+
+
+def _grown(runs: list, words: int, similarity: float) -> list[tuple[int, int, float]]:
+    """Stretches of runs that grow over a gap for as long as the share holds."""
     found, start, end, hits = [], 0, 0, 0
-    for a, b in [*edges.reshape(-1, 2).tolist(), (1 << 62, 1 << 62)]:
+    for a, b in [*runs, (1 << 62, 1 << 62)]:
         if hits and (hits + b - a) < similarity * (b - start):
             if end - start >= words:
                 found.append((start, end, hits / (end - start)))

@@ -13,7 +13,7 @@ from corpus_pipeline import cut_repeats
 from retarget.llm.components import connected_components
 from retarget.llm.contamination import contaminated, nearest
 from retarget.llm.near_duplicates import near_duplicates, probability_jaccard, signatures
-from retarget.llm.repeated_passages import compact_windows, cut_passages, repeated_passages
+from retarget.llm.repeated_passages import alike_stretches, compact_windows, cut_passages, repeated_passages
 from retarget.llm.words import split_words
 from tests.llm.conftest import frame, prose
 
@@ -99,6 +99,19 @@ def test_compact_windows_cover_every_long_stretch():
                 assert sum(left <= a and b <= right and at == smallest for left, at, right in windows) == 1
 
 
+def test_stretches_end_where_agreement_ends():
+    def spans(*runs: int) -> list[tuple[int, int]]:
+        """Of runs that agree and differ in turn."""
+        same = np.repeat(np.arange(len(runs)) % 2 == 0, runs)
+        return [(a, b) for a, b, _ in alike_stretches(same, 50, 0.8)]
+
+    assert spans(200, 45, 1) == [(0, 200)] and spans(1, 45, 200) == [(46, 246)]
+    assert spans(200, 45, 180) == [(0, 200), (245, 425)]
+    assert spans(200, 45, 1, 3, 60) == [(0, 200), (249, 309)]
+    assert spans(20, 5, 25) == [(0, 50)] and spans(10, 3, 5, 3, 40) == [(0, 61)]
+    assert spans(*[9, 1] * 20, 9) == [(0, 209)] and spans(30, 20, 30) == []
+
+
 def test_shared_passages_are_found_and_cut(spark):
     shared, short = prose(900, 60), prose(901, 45)
     texts = {i: f"{prose(i, 80 + i)}\n{shared if i % 3 == 0 else short}\n{prose(100 + i, 50)}" for i in range(1, 31)}
