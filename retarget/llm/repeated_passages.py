@@ -8,7 +8,8 @@
 2. Two documents that share a passage share its smallest shingle, so their windows
    around it meet.  Each window joins the one of the smallest document id, and the
    intervals that fit both are merged over all functions along one alignment.
-3. The words of the merged intervals are compared one by one.
+3. The words of the merged intervals are compared, also a few places before and after,
+   so that inserted and dropped words do not end a passage.
 """
 
 from __future__ import annotations
@@ -35,7 +36,9 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     ``(id, start, end, source_id, source_start, similarity)``.
 
     Positions count words from 0, ``end`` excluded.  A passage has at least ``words``
-    words, of which at least ``similarity`` equal the source's, word for word.  An exact
+    words, of which at least ``similarity`` equal the source's: at the same place, or in a run
+    of ``width`` words that insertions and omissions have moved by ``words * (1 - similarity)``
+    places at most.  An exact
     passage is found by any one of the ``functions``; one whose shingles agree at 0.8
     is missed by all four with probability 0.002.  The first document that holds a
     passage has no row for it, so cutting every reported passage leaves one copy.
@@ -43,6 +46,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Null and short texts have no passages; rows with a null id are left out, and
     repeated rows count once.  Repeats within one document are not reported.
     """
+    drift = round(words * (1 - similarity))
     texts = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     windows = texts.mapInArrow(_window_maker(words - width + 1, width, functions),
@@ -57,26 +61,36 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     matches = stored(
         turns.where("id <> source_id").join(places, "bucket").withColumn("turn", F.col("turn") % F.col("places"))
         .join(sources, ["bucket", "turn"])
-        .withColumns({"shift": F.expr("at - source_at"), "before": F.least("before", "source_before"),
-                      "after": F.least("after", "source_after")})
+        .withColumns({"shift": F.expr("at - source_at"), "before": F.least("before", F.col("source_before") + drift),
+                      "after": F.least("after", F.col("source_after") + drift)})
         .where(F.col("before") + F.col("after") + width >= words)
         .groupBy("id", "source_id", "shift")
         .agg(F.min(F.expr("at - before")).alias("start"), F.max(F.col("at") + F.col("after") + width).alias("end")),
         "matches")
 
     spans = matches.select("id", "start", "end").unionByName(matches.select(
-        F.col("source_id").alias("id"), F.expr("start - shift").alias("start"), F.expr("end - shift").alias("end")))
+        F.col("source_id").alias("id"), (F.expr("start - shift") - drift).alias("start"),
+        (F.expr("end - shift") + drift).alias("end")))
     by_document = spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     passages = stored(texts.join(by_document, "id").mapInArrow(_cut_words, "id long, start int, end int, words binary"),
                       "passages")
-    pairs = (matches.withColumns({"source_start": F.expr("start - shift"), "source_end": F.expr("end - shift")})
+    pairs = (matches.withColumns({"source_start": F.expr("start - shift") - drift,
+                                  "source_end": F.expr("end - shift") + drift})
              .join(passages.toDF("id", "start", "end", "own"), ["id", "start", "end"])
              .join(passages.toDF("source_id", "source_start", "source_end", "source"),
                    ["source_id", "source_start", "source_end"]))
-    return (pairs.select("id", "start", "source_id", "source_start", "own", "source")
-            .mapInArrow(_comparer(words, similarity),
-                        "id long, start int, end int, source_id long, source_start int, similarity double")
-            .distinct().withColumnRenamed("id", id_column))
+    found = pairs.select("id", "start", "source_id", "source_start", "own", "source").mapInArrow(
+        _comparer(words, similarity, width, drift),
+        "id long, start int, end int, source_id long, source_start int, similarity double")
+    return _longest(found).withColumnRenamed("id", id_column)
+
+
+def _longest(found: DataFrame) -> DataFrame:
+    """Passages that no longer one of the same document holds; of equal ones that of the first
+    source.  Several windows lead to one passage, as both sides of an inserted word do."""
+    order = Window.partitionBy("id").orderBy("start", F.desc("end"), "source_id", F.desc("similarity"), "source_start")
+    return (found.withColumn("reach", F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+            .where("reach is null or end > reach").drop("reach"))
 
 
 def compact_windows(values: np.ndarray, bounds: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,17 +133,19 @@ def _window_maker(least: int, width: int, functions: int):
 
 
 def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashed words of the wanted spans of each document."""
+    """The hashed words of the wanted spans of each document; 0 where a span leaves it."""
     for batch in batches:
         for part in chunks(batch, "text"):
             words = split_words(part.column("text"))
             hashes = words.hashes.astype(np.uint32)
             row = pc.list_parent_indices(part.column("spans"))
             start, end = (x.to_numpy() for x in part.column("spans").flatten().flatten())
-            first = words.first[row.to_numpy()]
+            first, last = words.first[row.to_numpy()], words.first[row.to_numpy() + 1]
+            spans = zip(first, last, first + start, first + end, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [part.column("id").take(row), pa.array(start), pa.array(end),
-                 pa.array([hashes[a:b].tobytes() for a, b in zip(first + start, first + end, strict=True)], pa.binary())],
+                 pa.array([bytes(4 * max(low - a, 0)) + hashes[max(a, low):min(b, high)].tobytes() + bytes(4 * max(b - high, 0))
+                           for low, high, a, b in spans], pa.binary())],
                 ["id", "start", "end", "words"])
 
 
@@ -183,7 +199,22 @@ def _grown(runs: list, words: int, similarity: float) -> list[tuple[int, int, fl
     return found
 
 
-def _comparer(words: int, similarity: float):
+def moved_words(own: np.ndarray, source: np.ndarray, width: int, drift: int) -> np.ndarray:
+    """How far each word of ``own`` has moved against ``source``, which starts ``drift`` words
+    earlier and ends as much later; ``drift + 1`` for words that it does not have there.  Words
+    that have moved count in runs of ``width``."""
+    equal = np.lib.stride_tricks.sliding_window_view(source, len(own)) == own
+    moved = np.full(len(own), drift + 1)
+    if len(own) >= width:
+        runs = np.logical_and.reduce([equal[:, k:len(own) - width + 1 + k] for k in range(width)])
+        for step in sorted(np.flatnonzero(runs.any(axis=1)) - drift, key=abs, reverse=True):
+            for k in range(width):
+                moved[k:len(own) - width + 1 + k][runs[step + drift]] = step
+    moved[equal[drift]] = 0
+    return moved
+
+
+def _comparer(words: int, similarity: float, width: int, drift: int):
     schema = pa.schema([("id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("source_id", pa.int64()),
                         ("source_start", pa.int32()), ("similarity", pa.float64())])
 
@@ -191,10 +222,9 @@ def _comparer(words: int, similarity: float):
         for batch in batches:
             rows = []
             for one, start, source, source_start, own, other in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                a, b = np.frombuffer(own, np.uint32), np.frombuffer(other, np.uint32)
-                n = min(len(a), len(b))
-                rows += [(one, start + s, start + e, source, source_start + s, share)
-                         for s, e, share in alike_stretches(a[:n] == b[:n], words, similarity)]
+                moved = moved_words(np.frombuffer(own, np.uint32), np.frombuffer(other, np.uint32), width, drift)
+                rows += [(one, start + s, start + e, source, source_start + drift + s + int(moved[s]), share)
+                         for s, e, share in alike_stretches(moved <= drift, words, similarity)]
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
 
     return compare

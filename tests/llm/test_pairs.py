@@ -127,6 +127,14 @@ def test_shared_passages_are_found_and_cut(spark):
     assert cut[6] == f"{prose(6, 86)}\n{prose(106, 50)}" and cut[1] == texts[1]
 
 
+def test_passages_with_inserted_and_dropped_words_are_found(spark):
+    shared = prose(920, 90).split()
+    texts = {1: " ".join(shared), 2: " ".join([*shared[:45], "inserted", *shared[45:]]), 3: " ".join(shared[:40] + shared[42:])}
+    docs = frame(spark, {i: f"{prose(i, 70)}\n{text}\n{prose(30 + i, 70)}" for i, text in texts.items()})
+    found = {(r["doc_id"], r["start"], r["end"], r["source_id"], r["source_start"]) for r in repeated_passages(docs).collect()}
+    assert found == {(2, 70, 161, 1, 70), (3, 70, 158, 1, 70)}
+
+
 def test_documents_in_any_script_outlive_a_cut(spark):
     cyrillic = str.maketrans("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщ")
     shared, rest = (prose(k, 60).lower().translate(cyrillic) for k in (910, 911))
