@@ -10,6 +10,9 @@
    intervals that fit both are merged over all functions along one alignment.
 3. The words of the merged intervals are compared, also a few places before and after,
    so that inserted and dropped words do not end a passage.
+4. A window that shares no passage with those it met meets the next windows of its shingle,
+   in ever larger groups, until it has met all of earlier documents.  Only windows with like
+   words beside the shingle are compared, so a common line costs little.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -28,6 +31,8 @@ from retarget.llm.words import BASE, chunks, mix, shingles, split_words, text_by
 
 # A shingle's place, and how many shingles its window has before and after it.
 SPAN = ("at", "before", "after")
+# The words beside it, a bit of 64 for each.
+SIDES = ("left", "right")
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 50,
@@ -46,11 +51,10 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Null and short texts have no passages; rows with a null id are left out, and
     repeated rows count once.  Repeats within one document are not reported.
     """
-    drift = round(words * (1 - similarity))
     texts = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    windows = texts.mapInArrow(_window_maker(words - width + 1, width, functions),
-                               "bucket long, id long, at int, before int, after int")
+    windows = texts.mapInArrow(_window_maker(words, width, functions),
+                               "bucket long, id long, at int, before int, after int, left long, right long")
     bucket = Window.partitionBy("bucket")
     shared = stored(windows.withColumns({"source_id": F.min("id").over(bucket), "last_id": F.max("id").over(bucket)})
                     .where("source_id <> last_id").drop("last_id").distinct(), "shared-windows")
@@ -58,31 +62,73 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     turns = shared.withColumn("turn", F.row_number().over(Window.partitionBy("bucket", "id").orderBy("at")) - 1)
     sources = turns.where("id = source_id").select("bucket", "turn", *(F.col(c).alias(f"source_{c}") for c in SPAN))
     places = sources.groupBy("bucket").agg(F.count("*").cast("int").alias("places"))
+    pairs = (turns.where("id <> source_id").join(places, "bucket").withColumn("turn", F.col("turn") % F.col("places"))
+             .join(sources, ["bucket", "turn"]))
+    found = _verified(texts, pairs, words, similarity, width)
+    passages, members, pivots = found, shared.withColumns({"tried": F.col("source_id"), "last_tried": F.col("source_id")}), 1
+    members = members.drop("source_id")
+    while True:
+        members = stored(_open(members, found), "open-windows")
+        if members.isEmpty():
+            return _longest(passages).withColumnRenamed("id", id_column)
+        order = Window.partitionBy("bucket").orderBy("id", "at")
+        chosen = stored(members.select("bucket", "id", *SPAN, *SIDES).withColumn("turn", F.row_number().over(order))
+                        .where(F.col("turn") <= pivots).drop("turn"), "pivots")
+        sources = chosen.select("bucket", *(F.col(c).alias(f"source_{c}") for c in ("id", *SPAN, *SIDES)))
+        pairs = members.where("open").join(sources, "bucket").where(
+            (F.col("source_id") < F.col("id")) & (_alike("left") | _alike("right")))
+        found = _verified(texts, pairs, words, similarity, width)
+        passages = passages.unionByName(found)
+        tried = chosen.groupBy("bucket").agg(F.min("id").alias("tried"), F.max("id").alias("last_tried"))
+        members = (members.drop("tried", "last_tried").join(tried, "bucket")
+                   .join(chosen.select("bucket", "id", "at"), ["bucket", "id", "at"], "left_anti"))
+        pivots *= 16
+
+
+def _alike(side: str) -> Column:
+    """Whether at least half of the words on one side of two windows' shingle are the same."""
+    one, other = F.col(side), F.col(f"source_{side}")
+    return 2 * F.bit_count(one.bitwiseAND(other)) >= F.bit_count(one.bitwiseOR(other))
+
+
+def _open(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Windows of the shingles that have an open window and one of an earlier document.  A window
+    is ``open`` until its shingle is in a passage of a document that it was ``tried`` with."""
+    spans = found.groupBy("id").agg(F.collect_set(F.struct("start", "end", "source_id")).alias("spans"))
+    is_open = F.coalesce(~F.exists("spans", lambda s: (s["start"] <= F.col("at")) & (F.col("at") < s["end"])
+                                   & s["source_id"].between(F.col("tried"), F.col("last_tried"))), F.lit(True))
+    if "open" in members.columns:
+        is_open &= F.col("open")
+    members = members.join(spans, "id", "left").withColumn("open", is_open).drop("spans")
+    left = (members.groupBy("bucket").agg(F.min("id").alias("low"), F.max(F.when(F.col("open"), F.col("id"))).alias("high"))
+            .where("low < high").select("bucket"))
+    return members.join(left, "bucket")
+
+
+def _verified(texts: DataFrame, pairs: DataFrame, words: int, similarity: float, width: int) -> DataFrame:
+    """The passages around pairs of windows of one shingle."""
+    drift = round(words * (1 - similarity))
     matches = stored(
-        turns.where("id <> source_id").join(places, "bucket").withColumn("turn", F.col("turn") % F.col("places"))
-        .join(sources, ["bucket", "turn"])
-        .withColumns({"shift": F.expr("at - source_at"), "before": F.least("before", F.col("source_before") + drift),
-                      "after": F.least("after", F.col("source_after") + drift)})
+        pairs.withColumns({"shift": F.expr("at - source_at"), "before": F.least("before", F.col("source_before") + drift),
+                           "after": F.least("after", F.col("source_after") + drift)})
         .where(F.col("before") + F.col("after") + width >= words)
         .groupBy("id", "source_id", "shift")
         .agg(F.min(F.expr("at - before")).alias("start"), F.max(F.col("at") + F.col("after") + width).alias("end")),
         "matches")
-
     spans = matches.select("id", "start", "end").unionByName(matches.select(
         F.col("source_id").alias("id"), (F.expr("start - shift") - drift).alias("start"),
         (F.expr("end - shift") + drift).alias("end")))
     by_document = spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     passages = stored(texts.join(by_document, "id").mapInArrow(_cut_words, "id long, start int, end int, words binary"),
                       "passages")
-    pairs = (matches.withColumns({"source_start": F.expr("start - shift") - drift,
+    sides = (matches.withColumns({"source_start": F.expr("start - shift") - drift,
                                   "source_end": F.expr("end - shift") + drift})
              .join(passages.toDF("id", "start", "end", "own"), ["id", "start", "end"])
              .join(passages.toDF("source_id", "source_start", "source_end", "source"),
                    ["source_id", "source_start", "source_end"]))
-    found = pairs.select("id", "start", "source_id", "source_start", "own", "source").mapInArrow(
+    return stored(sides.select("id", "start", "source_id", "source_start", "own", "source").mapInArrow(
         _comparer(words, similarity, width, drift),
-        "id long, start int, end int, source_id long, source_start int, similarity double")
-    return _longest(found).withColumnRenamed("id", id_column)
+        "id long, start int, end int, source_id long, source_start int, similarity double").distinct(), "found")
 
 
 def _longest(found: DataFrame) -> DataFrame:
@@ -115,19 +161,37 @@ def compact_windows(values: np.ndarray, bounds: np.ndarray, least: int) -> tuple
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (none, none, none)
 
 
-def _window_maker(least: int, width: int, functions: int):
+def _words_ahead(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A bit of 64 for each of the ``size`` words from every word on."""
+    bits = np.append(np.uint64(1) << (hashes & np.uint64(63)), np.zeros(size, np.uint64))
+    reach = 1
+    while reach < size:
+        step = min(reach, size - reach)
+        bits[:-step] |= bits[step:].copy()
+        reach += step
+    return bits.view(np.int64)
+
+
+def _window_maker(words: int, width: int, functions: int):
+    # A passage has so many words on one side of any of its shingles at least.
+    least, side = words - width + 1, max(1, (words - width) // 2)
+
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
-                hashes, bounds = shingles(split_words(part.column("text")), width)
+                split = split_words(part.column("text"))
+                hashes, bounds = shingles(split, width)
+                ahead = np.concatenate([np.zeros(side, np.int64), _words_ahead(split.hashes, side), np.zeros(width, np.int64)])
                 for k in range(functions):
                     values = mix(hashes + np.uint64((k + 1) * BASE % (1 << 64)))
                     left, at, right = compact_windows(values, bounds, least)
                     row = np.searchsorted(bounds, at, "right") - 1
+                    word = split.first[row] + at - bounds[row]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(values[at].view(np.int64)), part.column("id").take(pa.array(row)),
-                         *(pa.array(x.astype(np.int32)) for x in (at - bounds[row], at - left, right - 1 - at))],
-                        ["bucket", "id", "at", "before", "after"])
+                         *(pa.array(x.astype(np.int32)) for x in (at - bounds[row], at - left, right - 1 - at)),
+                         pa.array(ahead[word]), pa.array(ahead[word + side + width])],
+                        ["bucket", "id", *SPAN, *SIDES])
 
     return make
 

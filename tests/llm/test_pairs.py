@@ -127,6 +127,18 @@ def test_shared_passages_are_found_and_cut(spark):
     assert cut[6] == f"{prose(6, 86)}\n{prose(106, 50)}" and cut[1] == texts[1]
 
 
+def test_later_copies_meet_when_the_first_document_lacks_the_passage(spark):
+    texts = {}
+    for k in range(12):
+        shared = prose(940 + k, 60).split()
+        # The first document holds the words in pieces that are too short.
+        pieces = [" ".join(shared[i:i + 20]) + " " + prose(960 + 3 * k + i, 20) for i in (0, 20, 40)]
+        texts |= {10 * k + 1: " ".join(pieces), 10 * k + 2: f"{prose(k, 60)} {' '.join(shared)}",
+                  10 * k + 3: f"{' '.join(shared)} {prose(20 + k, 60)}"}
+    found = {(r["doc_id"], r["start"], r["end"], r["source_id"]) for r in repeated_passages(frame(spark, texts)).collect()}
+    assert found == {(10 * k + 3, 0, 60, 10 * k + 2) for k in range(12)}
+
+
 def test_passages_with_inserted_and_dropped_words_are_found(spark):
     shared = prose(920, 90).split()
     texts = {1: " ".join(shared), 2: " ".join([*shared[:45], "inserted", *shared[45:]]), 3: " ".join(shared[:40] + shared[42:])}
