@@ -10,7 +10,7 @@
    intervals that fit both are merged over all functions along one alignment.
 3. The words of the merged intervals are compared, also a few places before and after,
    so that inserted and dropped words do not end a passage.
-4. A window that shares no passage with those it met meets the next windows of its shingle,
+4. A window whose shingle is in no passage yet meets the next windows of its shingle,
    in ever larger groups, until it has met all of earlier documents.  Only windows with like
    words beside the shingle are compared, so a common line costs little.
 """
@@ -65,8 +65,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     pairs = (turns.where("id <> source_id").join(places, "bucket").withColumn("turn", F.col("turn") % F.col("places"))
              .join(sources, ["bucket", "turn"]))
     found = _verified(texts, pairs, words, similarity, width)
-    passages, members, pivots = found, shared.withColumns({"tried": F.col("source_id"), "last_tried": F.col("source_id")}), 1
-    members = members.drop("source_id")
+    passages, members, pivots = found, shared.drop("source_id"), 1
     while True:
         members = stored(_open(members, found), "open-windows")
         if members.isEmpty():
@@ -79,9 +78,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
             (F.col("source_id") < F.col("id")) & (_alike("left") | _alike("right")))
         found = _verified(texts, pairs, words, similarity, width)
         passages = passages.unionByName(found)
-        tried = chosen.groupBy("bucket").agg(F.min("id").alias("tried"), F.max("id").alias("last_tried"))
-        members = (members.drop("tried", "last_tried").join(tried, "bucket")
-                   .join(chosen.select("bucket", "id", "at"), ["bucket", "id", "at"], "left_anti"))
+        members = members.join(chosen.select("bucket", "id", "at"), ["bucket", "id", "at"], "left_anti")
         pivots *= 16
 
 
@@ -93,10 +90,9 @@ def _alike(side: str) -> Column:
 
 def _open(members: DataFrame, found: DataFrame) -> DataFrame:
     """Windows of the shingles that have an open window and one of an earlier document.  A window
-    is ``open`` until its shingle is in a passage of a document that it was ``tried`` with."""
-    spans = found.groupBy("id").agg(F.collect_set(F.struct("start", "end", "source_id")).alias("spans"))
-    is_open = F.coalesce(~F.exists("spans", lambda s: (s["start"] <= F.col("at")) & (F.col("at") < s["end"])
-                                   & s["source_id"].between(F.col("tried"), F.col("last_tried"))), F.lit(True))
+    is ``open`` until its shingle is in a passage."""
+    spans = found.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    is_open = F.coalesce(~F.exists("spans", lambda s: (s["start"] <= F.col("at")) & (F.col("at") < s["end"])), F.lit(True))
     if "open" in members.columns:
         is_open &= F.col("open")
     members = members.join(spans, "id", "left").withColumn("open", is_open).drop("spans")
@@ -113,7 +109,9 @@ def _verified(texts: DataFrame, pairs: DataFrame, words: int, similarity: float,
                            "after": F.least("after", F.col("source_after") + drift)})
         .where(F.col("before") + F.col("after") + width >= words)
         .groupBy("id", "source_id", "shift")
-        .agg(F.min(F.expr("at - before")).alias("start"), F.max(F.col("at") + F.col("after") + width).alias("end")),
+        # A passage may go on where another shingle is the smallest.
+        .agg((F.min(F.expr("at - before")) - words).alias("start"),
+             (F.max(F.col("at") + F.col("after") + width) + words).alias("end")),
         "matches")
     spans = matches.select("id", "start", "end").unionByName(matches.select(
         F.col("source_id").alias("id"), (F.expr("start - shift") - drift).alias("start"),
@@ -267,7 +265,7 @@ def moved_words(own: np.ndarray, source: np.ndarray, width: int, drift: int) ->
     """How far each word of ``own`` has moved against ``source``, which starts ``drift`` words
     earlier and ends as much later; ``drift + 1`` for words that it does not have there.  Words
     that have moved count in runs of ``width``."""
-    equal = np.lib.stride_tricks.sliding_window_view(source, len(own)) == own
+    equal = (np.lib.stride_tricks.sliding_window_view(source, len(own)) == own) & (own != 0)
     moved = np.full(len(own), drift + 1)
     if len(own) >= width:
         runs = np.logical_and.reduce([equal[:, k:len(own) - width + 1 + k] for k in range(width)])
