@@ -31,6 +31,8 @@ NOTICES = [
 ]
 # Every template has one of these, so a line without any is like none of them.
 MARKS = r"(?i)licen[cs]e|permission|permitted|free software|public domain|CC0"
+# A notice may be wrapped over so many lines.
+WRAPPED = 6
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 
 
@@ -48,7 +50,7 @@ def license_scan(files: DataFrame, templates: DataFrame, path_column: str = "pat
                  similarity: float = 0.7) -> DataFrame:
     """``(path, license, similarity, licensed_by)`` for every distinct path of ``files``.
 
-    Each line that can hold a notice, and the whole text of files named like a licence
+    Each line that can hold a notice, alone and with the lines around it, and the whole text of files named like a licence
     file, is compared with all templates by the cosine of TF-IDF weights; the best match of
     at least ``similarity`` is the licence of the file, ``licensed_by`` its own path.  Other files
     take the licence of the nearest directory above them that has a licence file, which
@@ -68,9 +70,22 @@ def license_scan(files: DataFrame, templates: DataFrame, path_column: str = "pat
     vectors = weighted.join(norms, ["license", "text"]).groupBy("term", "idf").agg(
         F.collect_list(F.struct("license", "text", (F.col("weight") / F.col("norm")).alias("share"))).alias("templates"))
 
-    lines = F.filter(F.split("text", r"\r?\n"), lambda line: line.rlike(MARKS))
-    blocks = (files.select("path", F.explode(F.array_distinct(F.when(is_license, F.array_append(lines, F.col("text")))
-                                                              .otherwise(lines))).alias("block")))
+    # In a block of twice the longest template, other words outweigh the notice.
+    longest = 2 * templates.agg(F.coalesce(F.max(F.length("text")), F.lit(0))).first()[0]
+    split = files.withColumn("lines", F.split("text", r"\r?\n"))
+    lines = F.filter("lines", lambda line: line.rlike(MARKS))
+    marked = F.filter(F.sequence(F.lit(1), F.size("lines")), lambda i: F.get("lines", i - 1).rlike(MARKS))
+    around = split.select("path", "lines", F.explode(marked).alias("i")).select(
+        "path", F.greatest(F.lit(1), F.col("i") - WRAPPED + 1).alias("first"), "i", "lines").select(
+        "path", (F.col("i") - F.col("first") + 1).alias("i"),
+        F.transform(F.slice("lines", F.col("first"), F.col("i") - F.col("first") + WRAPPED),
+                    lambda line: F.regexp_replace(line, r"^[^\p{L}\p{N}]+|\s+$", "")).alias("near"))
+    wrapped = F.flatten(F.transform(F.sequence(F.lit(1), F.col("i")), lambda a: F.transform(
+        F.sequence(F.col("i"), F.least(F.size("near"), a + WRAPPED - 1)),
+        lambda b: F.array_join(F.slice("near", a, b - a + 1), " "))))
+    blocks = (split.select("path", F.explode(F.when(is_license, F.array_append(lines, F.col("text"))).otherwise(lines)).alias("block"))
+              .unionByName(around.select("path", F.explode(wrapped).alias("block")).where(F.length("block") <= longest))
+              .distinct())
     terms = (blocks.select("path", F.xxhash64("block").alias("block"), F.explode(_terms(F.col("block"))).alias("term"))
              .groupBy("path", "block", "term").agg(F.count("*").alias("n"))
              .join(F.broadcast(vectors), "term", "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import textwrap
 from collections import defaultdict
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retarget.config import fresh_path
 from retarget.llm.archives import merge_runs, merged, read_index, write_archives
-from retarget.llm.licenses import license_scan, notices
+from retarget.llm.licenses import NOTICES, license_scan, notices
 from retarget.llm.mixing import mix_sources, source_targets
 from retarget.llm.order_minhash import likeness, order_fingerprints
 from retarget.llm.token_counts import Encoder, TokenTree, apply_edits, count_tokens
@@ -103,6 +104,14 @@ def test_licences_of_lines_files_and_folders(spark):
     assert license_scan(df.where("false"), notices(spark)).collect() == []
 
 
+def test_notices_wrapped_over_comment_lines(spark):
+    texts = {name: text for name, text in NOTICES if len(text) > 150}
+    rows = [(f"{name}/{width}.py", "import os\n" + "\n".join(f"# {line}" for line in textwrap.wrap(text, width)) + "\n\nprint(os.name)")
+            for name, text in texts.items() for width in (45, 65, 75)]
+    found = license_scan(spark.createDataFrame(rows, "path string, text string"), notices(spark)).collect()
+    assert {r["path"]: r["license"] for r in found} == {path: path.split("/")[0] for path, _ in rows}
+
+
 def test_fingerprints_follow_order_and_edits(spark, odd, none):
     base = prose(8, 400)
     half = len(base) // 2
