@@ -12,9 +12,12 @@ from retarget.llm.archives import merge_runs, read_index, write_archives
 from retarget.llm.contamination import contaminated
 from retarget.llm.mixing import mix_sources
 from retarget.llm.near_duplicates import near_duplicates
+from retarget.llm.near_vectors import near_vectors
 from retarget.llm.quality import fit_quality, quality_scores
 from retarget.llm.repeated_passages import repeated_passages
 from retarget.llm.toxicity import toxicity_scores
+from retarget.llm.whitening import whiten
+
 
 def held_out() -> Column:
     """Whether a document is held out from learning: a fifth of them, by checksum of the id."""
@@ -70,3 +73,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of every document, named by its smallest id."""
     return near_duplicates(load_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight main components of all, with variance 1 in each.  A
+    ``deviation`` too large for a long is null."""
+    return whiten(load_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def embedding_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near-duplicates every embedding has within its label, and which one stands for them."""
+    return near_vectors(load_table(spark, folder, "embeddings"))
