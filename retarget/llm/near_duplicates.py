@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retarget.llm.components import connected_components
-from retarget.llm.tables import stored
+from retarget.llm.tables import matching, stored
 from retarget.llm.words import BASE, chunks, mix, shingles, split_words
 
 
@@ -70,8 +70,8 @@ def _links(texts: DataFrame, nodes: DataFrame, similarity: float, width: int, re
     # The text that most others are edited copies of meets the most of them, so it comes first.
     central = shared.groupBy("node").agg((-F.sum("n")).alias("order"))
     members = stored(shared.join(central, "node").select("bucket", "band", "node", "order"), "buckets")
-    content = stored(texts.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
-                     .withColumnRenamed("id", "node"), "candidates")
+    content = stored(matching(texts, members.select(F.col("node").alias("id")).distinct()).withColumnRenamed("id", "node"),
+                     "candidates")
     # First each node meets one pivot, which merges most large groups at low cost.
     first = members.groupBy("bucket").agg(F.min(F.struct("order", "node")).alias("pivot"))
     pairs = (members.join(first, "bucket").groupBy("node").agg(F.min("pivot")["node"].alias("pivot"))

@@ -12,12 +12,13 @@
    so that inserted and dropped words do not end a passage.
 4. A window whose shingle is in no passage yet meets the next windows of its shingle,
    in ever larger groups, until it has met all of earlier documents.  Only windows with like
-   words beside the shingle are compared, so a common line costs little.
+   words around the shingle are compared, so a common line costs little.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from retarget.llm.tables import stored
+from retarget.llm.tables import matching, stored
 from retarget.llm.words import BASE, chunks, mix, shingles, split_words, text_bytes
 
 # A shingle's place, and how many shingles its window has before and after it.
 SPAN = ("at", "before", "after")
-# The words beside it, a bit of 64 for each.
-SIDES = ("left", "right")
+# Its surroundings, a bit of 64 for each word.
+SIDES = ("side0", "side1", "side2", "side3")
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 50,
@@ -54,7 +55,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     texts = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     windows = texts.mapInArrow(_window_maker(words, width, functions),
-                               "bucket long, id long, at int, before int, after int, left long, right long")
+                               "bucket long, id long, at int, before int, after int")
     bucket = Window.partitionBy("bucket")
     shared = stored(windows.withColumns({"source_id": F.min("id").over(bucket), "last_id": F.max("id").over(bucket)})
                     .where("source_id <> last_id").drop("last_id").distinct(), "shared-windows")
@@ -65,7 +66,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     pairs = (turns.where("id <> source_id").join(places, "bucket").withColumn("turn", F.col("turn") % F.col("places"))
              .join(sources, ["bucket", "turn"]))
     found = _verified(texts, pairs, words, similarity, width)
-    passages, members, pivots = found, shared.drop("source_id"), 1
+    passages, pivots = found, 1
+    members = _with_sides(texts, stored(_open(shared.drop("source_id"), found), "open-windows"), words, width)
     while True:
         members = stored(_open(members, found), "open-windows")
         if members.isEmpty():
@@ -75,7 +77,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
                         .where(F.col("turn") <= pivots).drop("turn"), "pivots")
         sources = chosen.select("bucket", *(F.col(c).alias(f"source_{c}") for c in ("id", *SPAN, *SIDES)))
         pairs = members.where("open").join(sources, "bucket").where(
-            (F.col("source_id") < F.col("id")) & (_alike("left") | _alike("right")))
+            (F.col("source_id") < F.col("id")) & reduce(Column.__or__, map(_alike, SIDES)))
         found = _verified(texts, pairs, words, similarity, width)
         passages = passages.unionByName(found)
         members = members.join(chosen.select("bucket", "id", "at"), ["bucket", "id", "at"], "left_anti")
@@ -83,9 +85,10 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
 
 def _alike(side: str) -> Column:
-    """Whether at least half of the words on one side of two windows' shingle are the same."""
+    """Whether most words on one side of two windows are the same.  Of the bits of a side in two passages that
+    agree in 80% of their words about two thirds are, of those in other texts a third."""
     one, other = F.col(side), F.col(f"source_{side}")
-    return 2 * F.bit_count(one.bitwiseAND(other)) >= F.bit_count(one.bitwiseOR(other))
+    return 5 * F.bit_count(one.bitwiseAND(other)) >= 3 * F.bit_count(one.bitwiseOR(other))
 
 
 def _open(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -117,7 +120,7 @@ def _verified(texts: DataFrame, pairs: DataFrame, words: int, similarity: float,
         F.col("source_id").alias("id"), (F.expr("start - shift") - drift).alias("start"),
         (F.expr("end - shift") + drift).alias("end")))
     by_document = spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    passages = stored(texts.join(by_document, "id").mapInArrow(_cut_words, "id long, start int, end int, words binary"),
+    passages = stored(matching(texts, by_document).mapInArrow(_cut_words, "id long, start int, end int, words binary"),
                       "passages")
     sides = (matches.withColumns({"source_start": F.expr("start - shift") - drift,
                                   "source_end": F.expr("end - shift") + drift})
@@ -170,26 +173,45 @@ def _words_ahead(hashes: np.ndarray, size: int) -> np.ndarray:
     return bits.view(np.int64)
 
 
+def _with_sides(texts: DataFrame, members: DataFrame, words: int, width: int) -> DataFrame:
+    """``members`` with the words around their shingles: two thirds of what a passage has beside
+    the shingle, all before it, all after it, or parted in two ways.  Any passage around the shingle
+    holds one of the four whole."""
+    third = max(1, (words - width) // (len(SIDES) + 1))
+    size = third * (len(SIDES) - 1)
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                split = split_words(part.column("text"))
+                # The shingle's own words count, which two windows have in common anyway.
+                ahead = np.concatenate([np.zeros(size, np.int64), _words_ahead(split.hashes, size + width)])
+                row = pc.list_parent_indices(part.column("places"))
+                at = part.column("places").flatten()
+                word = split.first[row.to_numpy()] + at.to_numpy()
+                yield pa.RecordBatch.from_arrays([part.column("id").take(row), at, *(
+                    pa.array(ahead[word + k * third]) for k in range(len(SIDES)))], ["id", "at", *SIDES])
+
+    places = members.groupBy("id").agg(F.collect_set("at").alias("places"))
+    sides = matching(texts, places).mapInArrow(look, "id long, at int, " + ", ".join(f"{c} long" for c in SIDES)).distinct()
+    return members.join(sides, ["id", "at"])
+
+
 def _window_maker(words: int, width: int, functions: int):
-    # A passage has so many words on one side of any of its shingles at least.
-    least, side = words - width + 1, max(1, (words - width) // 2)
+    least = words - width + 1
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
-                split = split_words(part.column("text"))
-                hashes, bounds = shingles(split, width)
-                ahead = np.concatenate([np.zeros(side, np.int64), _words_ahead(split.hashes, side), np.zeros(width, np.int64)])
+                hashes, bounds = shingles(split_words(part.column("text")), width)
                 for k in range(functions):
                     values = mix(hashes + np.uint64((k + 1) * BASE % (1 << 64)))
                     left, at, right = compact_windows(values, bounds, least)
                     row = np.searchsorted(bounds, at, "right") - 1
-                    word = split.first[row] + at - bounds[row]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(values[at].view(np.int64)), part.column("id").take(pa.array(row)),
-                         *(pa.array(x.astype(np.int32)) for x in (at - bounds[row], at - left, right - 1 - at)),
-                         pa.array(ahead[word]), pa.array(ahead[word + side + width])],
-                        ["bucket", "id", *SPAN, *SIDES])
+                         *(pa.array(x.astype(np.int32)) for x in (at - bounds[row], at - left, right - 1 - at))],
+                        ["bucket", "id", *SPAN])
 
     return make
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from retarget.config import fresh_path
 
@@ -13,3 +14,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Ids of at most this many rows are sent to all tasks.
+FEW_IDS = 2_000_000
+
+
+def matching(rows: DataFrame, others: DataFrame, key: str = "id") -> DataFrame:
+    """``rows`` joined to ``others``, which has one row for each key.  Where the keys are few, rows
+    without a match are left out before any row moves."""
+    others = stored(others, "matches")
+    keys = others.select(key)
+    if keys.count() <= FEW_IDS:
+        rows = rows.join(F.broadcast(keys), key, "left_semi")
+    return rows.join(others, key)
