@@ -30,8 +30,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class of near-duplicates, the one with the smallest id.  Repeated
     rows stay once; rows without an id all stay."""
-    others = near_duplicates(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns).distinct()
+    others = stored(near_duplicates(docs).where("doc_id <> class_id").select("doc_id").distinct(), "other-copies")
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    kept = docs.join(others, "doc_id", "left_anti")
+    # Only rows of repeated ids are compared, so the others do not move.
+    return (kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+            .unionByName(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).distinct()))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,9 +47,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = stored(contaminated(docs, load_table(spark, folder, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item.  Texts are told apart by their digests, so documents
+    without an id go too."""
+    named = docs.withColumn("_digest", F.md5("text"))
+    leaks = stored(contaminated(named, load_table(spark, folder, "benchmark"), "_digest").select("_digest").distinct(), "leaks")
+    return named.join(leaks, "_digest", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
