@@ -102,10 +102,23 @@ def searches_on_date(stored: DataFrame, user_id: int, day: str) -> DataFrame:
 
 
 def preview_searches(stored: DataFrame, n: int = 50) -> DataFrame:
-    """The first ``n`` stored rows in key order, newest first within a key."""
-    return current_rows(stored).select(*STORED_COLUMNS).orderBy(
-        "user_id", "category_id", F.col("event_time").desc()
-    ).limit(n)
+    """The first ``n`` stored rows in key order, newest first within a key.
+
+    The first rows of every task give the last key that can be shown, so only rows up to it are
+    resolved.  Rows written again share a key, so more are taken until they hold ``n`` keys."""
+    order = [F.col("user_id"), F.col("category_id"), F.col("event_time").desc()]
+    taken = n
+    while True:
+        first = stored.select(*SEARCH_KEY).orderBy(*order).limit(taken)
+        found = first.agg(F.count("*"), F.count_distinct(*SEARCH_KEY),
+                          F.max(F.struct("user_id", "category_id", -F.unix_micros("event_time")))).first()
+        if found[0] < taken or found[1] >= n:
+            break
+        taken *= 4
+    if found[2] is not None:
+        place = F.struct("user_id", "category_id", -F.unix_micros("event_time"))
+        stored = stored.where((F.col("user_id") <= found[2][0]) & (place <= F.struct(*(F.lit(x).cast("long") for x in found[2]))))
+    return current_rows(stored).select(*STORED_COLUMNS).orderBy(*order).limit(n)
 
 
 def recent_by_user_category(rows: DataFrame, k: int = 3) -> DataFrame:

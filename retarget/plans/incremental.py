@@ -3,12 +3,14 @@
 ``refresh_lists`` merges a new batch into the stored search lists and writes a new
 snapshot.  ``refresh_by_batch`` applies archive batches one at a time to the stored
 search table, writing one table version per batch; after a stop it resumes at the
-first batch without a finished version.
+first batch without a finished version.  ``refresh_from_pending`` does the same with the blocks of
+raw messages that the archiving stream leaves in its pending folder.
 
 Usage::
 
     spark-submit --py-files retarget.zip retarget/plans/incremental.py lists --lists PATH --activity PATH --out PATH
     spark-submit --py-files retarget.zip retarget/plans/incremental.py batches --stored PATH --activity PATH --out PATH
+    spark-submit --py-files retarget.zip retarget/plans/incremental.py pending --stored PATH --pending PATH --out PATH
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from retarget.config import build_session, size_for_inputs
 from retarget.operators.lists import merge_search_lists
 from retarget.operators.stored import current_rows, table_versions
 from retarget.schema import STORED_COLUMNS
-from retarget.sources.paths import commit_folder, path_exists, write_once
+from retarget.sources.messages import parsed_messages
+from retarget.sources.paths import commit_folder, folder_names, path_exists, write_once
 from retarget.sources.tables import replace_table
 
 
@@ -43,25 +46,57 @@ def refresh_by_batch(spark: SparkSession, stored: DataFrame, activity: DataFrame
     ``out``; return the location of the final version.
 
     Each batch deletes the rows of keys that bought in it, then adds its
-    unconverted searches.  Versions already committed are kept, and the run
-    resumes from the last of them at the first batch without one.  Pending
-    versions are computed ``group`` at a time (``table_versions``), written
+    unconverted searches.  Versions already committed are kept: the run starts from the newest of
+    them with the batches after it, so earlier batches need not be in ``activity`` any more.
+    Pending versions are computed ``group`` at a time (``table_versions``), written
     partitioned by version, and committed in batch order by renaming each
     version's folder into place, so a stop loses at most one group.  The batch list is the distinct ``batch_id``
     values, one small row per batch.
     """
+    last = last_version(spark, out)
+    if last is not None:
+        activity = activity.where(F.col("batch_id") > last)
     batches = [int(r[0]) for r in activity.select("batch_id").distinct().orderBy("batch_id").collect()]
-    if not batches:
+    if not batches and last is None:
         path = f"{out}/version=initial"
-        write_once(current_rows(stored).select(*STORED_COLUMNS), path)
+        if not path_exists(spark, path):
+            write_once(current_rows(stored).select(*STORED_COLUMNS), path)
         return path
-    done = 0
-    while done < len(batches) and path_exists(spark, version_path(out, batches[done])):
-        done += 1
-    for at in range(done, len(batches), group):
-        base = spark.read.parquet(version_path(out, batches[at - 1])) if at else current_rows(stored)
+    for at in range(0, len(batches), group):
+        base = current_rows(stored) if last is None else spark.read.parquet(version_path(out, last))
         _write_versions(base.select(*STORED_COLUMNS), activity, batches[at:at + group], out)
-    return version_path(out, batches[-1])
+        last = batches[at:at + group][-1]
+    return version_path(out, last)
+
+
+def last_version(spark: SparkSession, out: str) -> int | None:
+    """The newest batch with a committed version."""
+    numbers = [name.partition("=")[2] for name in folder_names(spark, out) if name.startswith("version=")]
+    return max((int(n) for n in numbers if n != "initial"), default=None)
+
+
+def refresh_from_pending(spark: SparkSession, stored: DataFrame, pending: str, out: str) -> str:
+    """Apply the pending blocks of raw messages to the stored search table, each as one batch;
+    return the location of the final version.
+
+    A committed version is the receipt for its block: the next run starts with the blocks
+    after it, whether or not the old ones have been cleared away.  Blocks that arrive during
+    a run are left for the next one.  Of searches of one key and second in a block the largest product
+    id stays, then the largest user name.  Lines that can't be parsed go to ``rejects`` in ``out``."""
+    last = last_version(spark, out)
+    blocks = {int(name.partition("=")[2]): name for name in folder_names(spark, pending)}
+    new = [name for block, name in sorted(blocks.items()) if last is None or block > last]
+    if not new:
+        return refresh_by_batch(spark, stored, spark.createDataFrame([], "batch_id int"), out)
+    lines = spark.read.option("basePath", pending).text([f"{pending}/{name}" for name in new])
+    staged = f"{out}/_attempts/parsed-{uuid.uuid4().hex[:12]}"
+    parsed_messages(lines).write.partitionBy("batch_id").parquet(staged)
+    parsed = spark.read.parquet(staged)
+    rejects = f"{out}/rejects/from-{new[0]}"
+    if not path_exists(spark, rejects):
+        write_once(parsed.where("not accepted").select("value"), rejects, fmt="text")
+    events = parsed.where("accepted").withColumn("seq", F.struct("product_id", "username"))
+    return refresh_by_batch(spark, stored, events, out)
 
 
 def _write_versions(base: DataFrame, activity: DataFrame, pending: list[int], out: str) -> None:
@@ -74,25 +109,27 @@ def _write_versions(base: DataFrame, activity: DataFrame, pending: list[int], ou
         folder = f"{attempt}/version={b}"
         if path_exists(spark, folder):
             commit_folder(spark, folder, version_path(out, b))
-        else:
+        elif not path_exists(spark, version_path(out, b)):
             write_once(empty, version_path(out, b))
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("mode", choices=["lists", "batches"])
+    parser.add_argument("mode", choices=["lists", "batches", "pending"])
     parser.add_argument("--lists")
     parser.add_argument("--stored")
-    parser.add_argument("--activity", required=True)
+    parser.add_argument("--activity")
+    parser.add_argument("--pending")
     parser.add_argument("--out", required=True)
     args = parser.parse_args(argv)
     spark = build_session("retarget-incremental")
-    size_for_inputs(spark, *[args.activity] + [x for x in (args.lists, args.stored) if x])
-    activity = spark.read.parquet(args.activity)
+    size_for_inputs(spark, *[x for x in (args.activity, args.pending, args.lists, args.stored) if x])
     if args.mode == "lists":
-        refresh_lists(spark.read.parquet(args.lists), activity, args.out)
+        refresh_lists(spark.read.parquet(args.lists), spark.read.parquet(args.activity), args.out)
+    elif args.mode == "pending":
+        refresh_from_pending(spark, spark.read.parquet(args.stored), args.pending, args.out)
     else:
-        refresh_by_batch(spark, spark.read.parquet(args.stored), activity, args.out)
+        refresh_by_batch(spark, spark.read.parquet(args.stored), spark.read.parquet(args.activity), args.out)
 
 
 if __name__ == "__main__":

@@ -27,6 +27,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The committed folders in ``path``, sorted; none if it does not exist."""
+    p, fs = _fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()] if fs.exists(p) else []
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder."""
+    p, fs = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def streaming_query(spark: SparkSession) -> str | None:
     """The id of the streaming query whose micro-batch runs, which its checkpoint keeps
     over restarts; null outside of one."""
@@ -38,12 +51,14 @@ def write_once(df: DataFrame, target: str, fmt: str = "parquet", partition_by: s
     """Write ``df`` to the folder ``target`` unless an earlier attempt already
     committed it; return whether this call wrote it.
 
-    ``owner`` names the writer, such as a streaming query.  A target that another writer
-    committed is not a replay, so it raises an error instead of losing ``df``."""
+    ``owner`` names the writer, such as a streaming query, whose replays are skipped.  A
+    target that exists otherwise raises an error instead of losing ``df``."""
     spark = df.sparkSession
     mark = f"_owner-{owner}"
     if path_exists(spark, target):
-        if owner and not path_exists(spark, f"{target}/{mark}"):
+        if not owner:
+            raise FileExistsError(f"{target} is already written")
+        if not path_exists(spark, f"{target}/{mark}"):
             raise FileExistsError(f"{target} holds the output of another query; use a new output folder "
                                   "or the checkpoint that belongs to it")
         return False

@@ -20,7 +20,9 @@ from retarget.schema import BUY, KEY, SEARCH
 from retarget.sources.messages import parsed_messages
 from retarget.streaming.ingest import _start
 from retarget.sources.paths import path_exists
-from retarget.streaming.sinks import BATCH_COLUMN, read_changes, write_batch
+from retarget.streaming.sinks import BATCH_COLUMN, newest_changes, read_changes, write_batch, write_change
+
+COUNT_KEY = ["category_id", "product_id"]
 
 
 def first_deliveries(events: DataFrame, redelivery_window: str | None = None) -> DataFrame:
@@ -45,12 +47,12 @@ def stream_purchase_counts(messages: DataFrame, changes_path: str, checkpoint: s
     """Keep purchase counts per category and product current; every micro-batch
     writes the counts it changed."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changes_path, batch_id)
+        write_change(batch, changes_path, batch_id, newest_changes(COUNT_KEY))
     return _start(_stream_counts(messages, redelivery_window), checkpoint, trigger, mode="update", fn=write)
 
 
 def read_purchase_counts(spark: SparkSession, changes_path: str) -> DataFrame:
-    return read_changes(spark, changes_path, ["category_id", "product_id"]).select(
+    return read_changes(spark, changes_path, COUNT_KEY).select(
         "category_id", "product_id", "purchase_count"
     )
 
@@ -112,7 +114,7 @@ def stream_persistent_searchers(messages: DataFrame, changes_path: str, checkpoi
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changes_path, batch_id)
+        write_change(batch, changes_path, batch_id, newest_changes(KEY))
     return _start(per_key, checkpoint, trigger, mode="update", fn=write)
 
 

@@ -58,14 +58,18 @@ def distinct_events(messages: DataFrame, path: str, checkpoint: str, trigger: di
     its first delivery (smallest offset).
 
     A streaming aggregation keyed by the value keeps the first delivery in the
-    state store; each micro-batch writes the values it touched.  The state holds
-    one small row per distinct value, spread over the state partitions.
+    state store.  A micro-batch writes a value only when it brought its first delivery: when the
+    value is new, or came with a smaller offset than before.  Equal offsets are ordered by partition.
+    The state holds one small row per distinct value, spread over the state partitions.
     """
-    parsed = parsed_messages(messages).where("accepted")
-    firsts = parsed.groupBy("value").agg(F.min(F.struct(*EVENT_COLUMNS)).alias("_first"))
+    # The time of the micro-batch tells whether it brought the first delivery.
+    parsed = parsed_messages(messages).where("accepted").withColumn("_seen", F.current_timestamp())
+    first = F.struct("msg_offset", "msg_partition", *LINE_FIELDS, "_seen")
+    firsts = parsed.groupBy("value").agg(F.min(first).alias("_first"), F.max("_seen").alias("_last_seen"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("value", "_first.*"), path, batch_id)
+        new = batch.where(F.col("_first._seen") == F.col("_last_seen"))
+        write_batch(new.select("value", "_first.*").drop("_seen"), path, batch_id)
     return _start(firsts, checkpoint, trigger, mode="update", fn=write)
 
 

@@ -19,9 +19,13 @@ from retarget.operators.stored import batch_local_targets
 from retarget.operators.targeting import converted_key_set, top_k_collapsed, valid_searches
 from retarget.schema import KEY, SEARCH_KEY, STORED_COLUMNS
 from retarget.sources.messages import parsed_messages
-from retarget.sources.tables import read_table, upsert_table
 from retarget.streaming.ingest import _start
-from retarget.streaming.sinks import write_batch
+from retarget.streaming.sinks import BATCH_COLUMN, newest_changes, read_change_rows, read_changes, write_change
+
+
+# Topics have fewer partitions than 2 to this.
+PARTITION_BITS = 20
+
 
 def stream_unconverted(rows: DataFrame, table_path: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
@@ -30,7 +34,7 @@ def stream_unconverted(rows: DataFrame, table_path: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
-            upsert_table(batch_local_targets(rows), table_path, batch_id)
+            write_change(batch_local_targets(rows), table_path, batch_id, newest_changes(SEARCH_KEY))
         finally:
             rows.unpersist()
     return _start(rows, checkpoint, trigger, fn=write)
@@ -44,15 +48,17 @@ def stream_unconverted_messages(messages: DataFrame, table_path: str, checkpoint
 
 
 def _activity_rows(messages: DataFrame) -> DataFrame:
-    """Accepted messages as typed activity rows, in the order of their offsets."""
+    """Accepted messages as typed activity rows.  Their positions are ordered by offset, then by
+    partition, as offsets count within a partition only."""
+    position = F.shiftleft("msg_offset", PARTITION_BITS).bitwiseOR(F.coalesce("msg_partition", F.lit(0)))
     return parsed_messages(messages).where("accepted").select(
-        F.col("msg_offset").alias("seq"), "event_time", "username", "user_id", "product_id", "category_id", "action"
+        position.alias("seq"), "event_time", "username", "user_id", "product_id", "category_id", "action"
     )
 
 
 def read_search_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The search table after all upserts: the latest write of each key and second."""
-    return read_table(spark, table_path, SEARCH_KEY, ("batch_id",)).drop("batch_id")
+    return read_changes(spark, table_path, SEARCH_KEY)
 
 
 def _newest(searches: DataFrame, k: int) -> DataFrame:
@@ -73,16 +79,25 @@ def stream_targets(messages: DataFrame, path: str, checkpoint: str, k: int = 3,
         rows = batch.persist()
         try:
             newest = _newest(valid_searches(rows), k).select(*STORED_COLUMNS, "seq")
-            write_batch(newest.unionByName(converted_key_set(rows), allowMissingColumns=True), path, batch_id)
+            write_change(newest.unionByName(converted_key_set(rows), allowMissingColumns=True), path, batch_id,
+                         lambda changes: _open_targets(changes, k))
         finally:
             rows.unpersist()
     return _start(_activity_rows(messages), checkpoint, trigger, fn=write)
 
 
+def _open_targets(changes: DataFrame, k: int) -> DataFrame:
+    """Of all changes, each key's ``k`` newest searches if it has no purchase, and one row if it has."""
+    bought = changes.where(F.col("event_time").isNull()).select(*KEY).distinct()
+    newest = _newest(changes.where(F.col("event_time").isNotNull()), k).join(bought, KEY, "left_anti")
+    return newest.select(*STORED_COLUMNS, "seq").unionByName(bought, allowMissingColumns=True).withColumn(
+        BATCH_COLUMN, F.lit(None).cast("int"))
+
+
 def read_stream_targets(spark: SparkSession, path: str, k: int = 3) -> DataFrame:
     """The current targets: each key's ``k`` newest searches (no more than the stream
     keeps), without the keys that bought in any micro-batch."""
-    changes = spark.read.parquet(path)
+    changes = read_change_rows(spark, path)
     bought = changes.where(F.col("event_time").isNull()).select(*KEY).distinct()
     newest = _newest(changes.where(F.col("event_time").isNotNull()), k)
     return newest.join(bought, KEY, "left_anti").select(

@@ -14,7 +14,6 @@ from retarget.operators.counts import popular_products, purchase_counts
 from retarget.schema import ACTIVITY_LINE_SCHEMA, SEARCH_KEY
 from retarget.sources.activity import CSV_OPTIONS
 from retarget.sources.messages import encode_messages
-from retarget.sources.tables import read_table, upsert_table
 from tests.conftest import data_dir
 from tests.golden import GOLDEN_LOG, ODD_ROWS, activity
 
@@ -23,18 +22,6 @@ def _rows(df):
     return sorted(map(tuple, df.collect()), key=str)
 
 
-def test_repeating_an_upsert_changes_nothing(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "upserts")
-    log = activity(spark)
-    first = stored.batch_local_targets(log.where("batch_id = 1"))
-    second = stored.batch_local_targets(log.where("batch_id = 2"))
-    upsert_table(first, path, 1)
-    upsert_table(second, path, 2)
-    once = _rows(read_table(spark, path, SEARCH_KEY))
-    upsert_table(second, path, 2)
-    assert _rows(read_table(spark, path, SEARCH_KEY)) == once
-
-
 def test_live_rule_on_one_batch_is_the_core_rule(spark):
     log = activity(spark, GOLDEN_LOG + ODD_ROWS).where("batch_id = 1")
     live = stored.batch_local_targets(log)
@@ -70,8 +57,8 @@ def test_compaction_keeps_the_resolved_table(spark, scratch_dir):
     path = os.path.join(scratch_dir, "per-batch")
     log = activity(spark)
     for b in (1, 2):
-        upsert_table(stored.batch_local_targets(log.where(f"batch_id = {b}")), path, b)
-    resolved = _rows(read_table(spark, path, SEARCH_KEY).drop("batch_id"))
+        stored.batch_local_targets(log.where(f"batch_id = {b}")).write.parquet(f"{path}/batch_id={b}")
+    resolved = _rows(targeting.latest_per_key(spark.read.parquet(path), SEARCH_KEY, ("batch_id",)).drop("batch_id"))
     snapshot = compact_job(spark.read.parquet(path), os.path.join(scratch_dir, "compacted"))
     assert _rows(spark.read.parquet(snapshot).drop("batch_id")) == resolved
 

@@ -93,7 +93,37 @@ def test_restart_neither_loses_nor_repeats(spark, scratch_dir):
     assert sorted(r.msg_offset for r in got.collect()) == sorted(r.msg_offset for r in accepted.collect())
     assert sorted(r.msg_offset for r in spark.read.parquet(quarantine).collect()) == \
         sorted(r.msg_offset for r in rejected.collect())
-    assert _rows(archive.read_archive(spark, lines)) == _rows(msgs.select("value"))
+    assert _rows(archive.read_archive_stream(spark, lines)) == _rows(msgs.select("value"))
+    archive.close_archive(spark, lines)
+    archive.close_archive(spark, lines)
+    assert _rows(archive.read_archive_stream(spark, lines)) == _rows(msgs.select("value"))
+    assert _rows(archive.read_archive(spark, f"{lines}/closed")) == _rows(msgs.select("value"))
+
+
+def test_archive_files_span_micro_batches(spark, scratch_dir):
+    """Made-up lines of 100 bytes in twelve micro-batches: files of about 2,000 bytes, over a restart."""
+    source, out = os.path.join(scratch_dir, "spans-src"), os.path.join(scratch_dir, "spans")
+    for part in range(12):
+        spark.range(8).select(F.format_string("%099d", F.col("id") + 8 * part).alias("value")).coalesce(1).write.mode("append").parquet(source)
+        if part in (4, 11):
+            stream = spark.readStream.schema("value string").option("maxFilesPerTrigger", 1).parquet(source)
+            archive.archive_stream(stream, out, out + "-ck", ALL_NOW, file_bytes=2000).awaitTermination()
+    files = [os.path.getsize(os.path.join(base, n)) for base, _, names in os.walk(f"{out}/closed") for n in names if n.endswith(".txt")]
+    assert len(files) == 4 and all(1600 <= size <= 2400 for size in files)
+    assert _rows(archive.read_archive_stream(spark, out)) == Counter((f"{k:099d}",) for k in range(96))
+
+
+def test_distinct_feed_writes_a_value_again_only_for_a_smaller_offset(spark, scratch_dir):
+    source, out = os.path.join(scratch_dir, "again-src"), os.path.join(scratch_dir, "again")
+    value = "2026-03-01 00:00:00,ann,1,1111,1,search"
+    for part, (offset, partition) in enumerate([(5, 1), (9, 0), (5, 0), (7, 2), (2, 3)]):
+        spark.createDataFrame([(offset, partition, None, None, value)],
+                              "msg_offset long, msg_partition int, msg_key string, msg_time timestamp, value string").write.parquet(source, mode="append")
+        stream = read_activity_stream(spark, "parquet", source)
+        ingest.distinct_events(stream, out, out + "-ck", ALL_NOW).awaitTermination()
+    written = spark.read.parquet(out).select("msg_offset", "msg_partition").collect()
+    assert sorted(map(tuple, written)) == [(2, 3), (5, 0), (5, 1)]
+    assert [r.msg_offset for r in ingest.read_distinct_events(spark, out).collect()] == [2]
 
 
 def test_distinct_feed_keeps_first_delivery(spark, scratch_dir):
