@@ -27,7 +27,7 @@ from retarget.operators.targeting import drop_converted, latest_per_key, unconve
 from retarget.schema import KEY, LINE_FIELDS, SEARCH, SEARCH_KEY, STORED_COLUMNS
 from retarget.sources.activity import parsed_activity_csv
 from retarget.sources.paths import commit_folder, path_exists
-from retarget.sources.tables import replace_table, write_clustered
+from retarget.sources.tables import replace_table, upsert_table, write_clustered
 
 def search_table_after_run(activity: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The stored search table after the run: every new unconverted search (one per
@@ -80,11 +80,29 @@ def run_archive_job(spark: SparkSession, archive: str, out: str, glob: str | Non
     return {name: f"{out}/{name}" for name in names}
 
 
+def upsert_archive_targets(spark: SparkSession, archive: str, table: str, out: str, batch_id: int) -> str:
+    """Upsert the unconverted searches of a raw archive into the keyed search table at ``table``, and write
+    ``rejects`` and ``purchase_counts`` under ``out``; return the location of the table.
+
+    Existing rows of buyers stay.  A stopped run can be repeated with a new ``out`` and the same
+    ``batch_id``: the table changes last, in one step."""
+    staged = f"{out}/_attempts/{uuid.uuid4().hex[:12]}"
+    replace_table(parsed_activity_csv(spark, archive, None), staged)
+    parsed = spark.read.parquet(staged)
+    events = parsed.where("accepted").select(*LINE_FIELDS)
+    parsed.where("not accepted").select("value").write.text(f"{out}/rejects")
+    replace_table(purchase_counts(events), f"{out}/purchase_counts")
+    upsert_table(archive_targets(events), table, SEARCH_KEY, batch_id, index=("user_id",))
+    return table
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--activity", required=True)
     parser.add_argument("--format", choices=["parquet", "csv", "archive"], default="parquet")
     parser.add_argument("--stored")
+    parser.add_argument("--table", help="keyed search table to upsert an archive into, instead of writing a new one")
+    parser.add_argument("--batch-id", type=int, help="id of the upsert, larger than those before")
     parser.add_argument("--out", required=True)
     args = parser.parse_args(argv)
     spark = build_session("retarget-batch")
@@ -92,6 +110,8 @@ def main(argv: list[str] | None = None) -> None:
     stored = spark.read.parquet(args.stored) if args.stored else None
     if args.format == "parquet":
         publish_views(spark.read.parquet(args.activity), stored, args.out)
+    elif args.table:
+        upsert_archive_targets(spark, args.activity, args.table, args.out, args.batch_id)
     else:
         run_archive_job(spark, args.activity, args.out, stored=stored)
 
