@@ -183,3 +183,15 @@ def test_a_new_checkpoint_over_old_output_is_an_error(spark, scratch_dir):
     with pytest.raises(StreamingQueryException, match="another query"):
         run("owned-2")
     assert spark.read.parquet(out).count() == 5
+
+
+def test_equal_offsets_of_two_partitions_are_two_events(spark, scratch_dir):
+    """Of searches in one second the larger offset wins, then the larger partition."""
+    source, out = os.path.join(scratch_dir, "positions-src"), os.path.join(scratch_dir, "positions")
+    line = "2026-03-01 00:00:0{},ann,1,{},1,search"
+    rows = [(5, 0, line.format(1, 1110)), (5, 2, line.format(1, 1112)), (5, 1, line.format(1, 1111)),
+            (5, 3, line.format(2, 1113)), (6, 0, line.format(2, 1114))]
+    spark.createDataFrame([(offset, part, None, None, v) for offset, part, v in rows],
+                          "msg_offset long, msg_partition int, msg_key string, msg_time timestamp, value string").write.parquet(source)
+    targets.stream_targets(read_activity_stream(spark, "parquet", source), out, out + "-ck", 3, ALL_NOW).awaitTermination()
+    assert [r.product_id for r in targets.read_stream_targets(spark, out).orderBy("rank").collect()] == [1114, 1112]
