@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from retarget.llm.tables import matching, stored
+from retarget.llm.tables import matching, sought, stored
 from retarget.llm.words import BASE, chunks, mix, shingles, split_words, text_bytes
 
 # A shingle's place, and how many shingles its window has before and after it.
@@ -44,7 +44,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Positions count words from 0, ``end`` excluded.  A passage has at least ``words``
     words, of which at least ``similarity`` equal the source's: at the same place, or in a run
     of ``width`` words that insertions and omissions have moved by ``words * (1 - similarity)``
-    places at most.  An exact
+    places at most.  Words are told apart by 16 bits while passages are compared, so one in 65,536
+    different words counts as equal.  An exact
     passage is found by any one of the ``functions``; one whose shingles agree at 0.8
     is missed by all four with probability 0.002.  The first document that holds a
     passage has no row for it, so cutting every reported passage leaves one copy.
@@ -65,9 +66,10 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     places = sources.groupBy("bucket").agg(F.count("*").cast("int").alias("places"))
     pairs = (turns.where("id <> source_id").join(places, "bucket").withColumn("turn", F.col("turn") % F.col("places"))
              .join(sources, ["bucket", "turn"]))
-    found = _verified(texts, pairs, words, similarity, width)
+    hashed = stored(sought(texts, stored(shared.select("id").distinct(), "ids")).mapInArrow(_hash_words, "id long, words binary"), "hashed-words")
+    found = _verified(hashed, pairs, words, similarity, width)
     passages, pivots = found, 1
-    members = _with_sides(texts, stored(_open(shared.drop("source_id"), found), "open-windows"), words, width)
+    members = _with_sides(hashed, stored(_open(shared.drop("source_id"), found), "open-windows"), words, width)
     while True:
         members = stored(_open(members, found), "open-windows")
         if members.isEmpty():
@@ -78,7 +80,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         sources = chosen.select("bucket", *(F.col(c).alias(f"source_{c}") for c in ("id", *SPAN, *SIDES)))
         pairs = members.where("open").join(sources, "bucket").where(
             (F.col("source_id") < F.col("id")) & reduce(Column.__or__, map(_alike, SIDES)))
-        found = _verified(texts, pairs, words, similarity, width)
+        found = _verified(hashed, pairs, words, similarity, width)
         passages = passages.unionByName(found)
         members = members.join(chosen.select("bucket", "id", "at"), ["bucket", "id", "at"], "left_anti")
         pivots *= 16
@@ -104,7 +106,7 @@ def _open(members: DataFrame, found: DataFrame) -> DataFrame:
     return members.join(left, "bucket")
 
 
-def _verified(texts: DataFrame, pairs: DataFrame, words: int, similarity: float, width: int) -> DataFrame:
+def _verified(hashed: DataFrame, pairs: DataFrame, words: int, similarity: float, width: int) -> DataFrame:
     """The passages around pairs of windows of one shingle."""
     drift = round(words * (1 - similarity))
     matches = stored(
@@ -116,22 +118,21 @@ def _verified(texts: DataFrame, pairs: DataFrame, words: int, similarity: float,
         .agg((F.min(F.expr("at - before")) - words).alias("start"),
              (F.max(F.col("at") + F.col("after") + width) + words).alias("end")),
         "matches")
-    spans = matches.select("id", "start", "end").unionByName(matches.select(
-        F.col("source_id").alias("id"), (F.expr("start - shift") - drift).alias("start"),
-        (F.expr("end - shift") + drift).alias("end")))
-    by_document = spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    passages = stored(matching(texts, by_document).mapInArrow(_cut_words, "id long, start int, end int, words binary"),
-                      "passages")
-    sides = (matches.withColumns({"source_start": F.expr("start - shift") - drift,
-                                  "source_end": F.expr("end - shift") + drift})
-             .join(passages.toDF("id", "start", "end", "own"), ["id", "start", "end"])
-             .join(passages.toDF("source_id", "source_start", "source_end", "source"),
-                   ["source_id", "source_start", "source_end"]))
-    return stored(sides.select("id", "start", "source_id", "source_start", "own", "source").mapInArrow(
+    known = sought(hashed, stored(matches.select("id").union(matches.select("source_id")).distinct(), "ids"))
+    own = matches.join(known, "id").withColumn("own", _slice("start", "end")).drop("words")
+    both = own.join(known.withColumnRenamed("id", "source_id"), "source_id").withColumn(
+        "source", _slice(f"start - shift - {drift}", f"end - shift + {drift}"))
+    return stored(both.select("id", "source_id", "shift", "start", "end", "own", "source").mapInArrow(
         _comparer(words, similarity, width, drift),
         "id long, start int, end int, source_id long, source_start int, similarity double").distinct(), "found")
 
 
+def _slice(start: str, end: str) -> Column:
+    """The hashes of the words from ``start`` to ``end`` as far as the document goes."""
+    low = f"greatest({start}, 0)"
+    return F.expr(f"substring(words, 2 * {low} + 1, 2 * greatest({end} - {low}, 0))")
+
+
 def _longest(found: DataFrame) -> DataFrame:
     """Passages that no longer one of the same document holds; of equal ones that of the first
     source.  Several windows lead to one passage, as both sides of an inserted word do."""
@@ -164,7 +165,7 @@ def compact_windows(values: np.ndarray, bounds: np.ndarray, least: int) -> tuple
 
 def _words_ahead(hashes: np.ndarray, size: int) -> np.ndarray:
     """A bit of 64 for each of the ``size`` words from every word on."""
-    bits = np.append(np.uint64(1) << (hashes & np.uint64(63)), np.zeros(size, np.uint64))
+    bits = np.append(np.uint64(1) << (hashes & np.uint16(63)).astype(np.uint64), np.zeros(size, np.uint64))
     reach = 1
     while reach < size:
         step = min(reach, size - reach)
@@ -173,7 +174,7 @@ def _words_ahead(hashes: np.ndarray, size: int) -> np.ndarray:
     return bits.view(np.int64)
 
 
-def _with_sides(texts: DataFrame, members: DataFrame, words: int, width: int) -> DataFrame:
+def _with_sides(hashed: DataFrame, members: DataFrame, words: int, width: int) -> DataFrame:
     """``members`` with the words around their shingles: two thirds of what a passage has beside
     the shingle, all before it, all after it, or parted in two ways.  Any passage around the shingle
     holds one of the four whole."""
@@ -182,18 +183,18 @@ def _with_sides(texts: DataFrame, members: DataFrame, words: int, width: int) ->
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, "text"):
-                split = split_words(part.column("text"))
+            for part in chunks(batch, "words"):
+                hashes, first = hashes_of(part.column("words"))
                 # The shingle's own words count, which two windows have in common anyway.
-                ahead = np.concatenate([np.zeros(size, np.int64), _words_ahead(split.hashes, size + width)])
+                ahead = np.concatenate([np.zeros(size, np.int64), _words_ahead(hashes, size + width)])
                 row = pc.list_parent_indices(part.column("places"))
                 at = part.column("places").flatten()
-                word = split.first[row.to_numpy()] + at.to_numpy()
+                word = first[row.to_numpy()] + at.to_numpy()
                 yield pa.RecordBatch.from_arrays([part.column("id").take(row), at, *(
                     pa.array(ahead[word + k * third]) for k in range(len(SIDES)))], ["id", "at", *SIDES])
 
     places = members.groupBy("id").agg(F.collect_set("at").alias("places"))
-    sides = matching(texts, places).mapInArrow(look, "id long, at int, " + ", ".join(f"{c} long" for c in SIDES)).distinct()
+    sides = matching(hashed, places).mapInArrow(look, "id long, at int, " + ", ".join(f"{c} long" for c in SIDES)).distinct()
     return members.join(sides, ["id", "at"])
 
 
@@ -216,21 +217,23 @@ def _window_maker(words: int, width: int, functions: int):
     return make
 
 
-def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashed words of the wanted spans of each document; 0 where a span leaves it."""
+def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All words of each document as 16-bit hashes, none of which is 0."""
     for batch in batches:
         for part in chunks(batch, "text"):
             words = split_words(part.column("text"))
-            hashes = words.hashes.astype(np.uint32)
-            row = pc.list_parent_indices(part.column("spans"))
-            start, end = (x.to_numpy() for x in part.column("spans").flatten().flatten())
-            first, last = words.first[row.to_numpy()], words.first[row.to_numpy() + 1]
-            spans = zip(first, last, first + start, first + end, strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id").take(row), pa.array(start), pa.array(end),
-                 pa.array([bytes(4 * max(low - a, 0)) + hashes[max(a, low):min(b, high)].tobytes() + bytes(4 * max(b - high, 0))
-                           for low, high, a, b in spans], pa.binary())],
-                ["id", "start", "end", "words"])
+            hashes = (words.hashes % np.uint64(65535) + np.uint64(1)).astype(np.uint16)
+            column = pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), len(part), [None, pa.py_buffer(2 * words.first.astype(np.int64)), pa.py_buffer(hashes)])
+            yield pa.RecordBatch.from_arrays([part.column("id"), column.cast(pa.binary())], ["id", "words"])
+
+
+def hashes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 16-bit hashes of all rows in turn, and where each row starts (with the total at the end)."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(bytes(data or b"")[offsets[0]:offsets[-1]], np.uint16), (offsets - offsets[0]) // 2
 
 
 def alike_stretches(same: np.ndarray, words: int, similarity: float) -> list[tuple[int, int, float]]:
@@ -284,32 +287,57 @@ def _grown(runs: list, words: int, similarity: float) -> list[tuple[int, int, fl
 
 
 def moved_words(own: np.ndarray, source: np.ndarray, width: int, drift: int) -> np.ndarray:
-    """How far each word of ``own`` has moved against ``source``, which starts ``drift`` words
-    earlier and ends as much later; ``drift + 1`` for words that it does not have there.  Words
-    that have moved count in runs of ``width``."""
-    equal = (np.lib.stride_tricks.sliding_window_view(source, len(own)) == own) & (own != 0)
-    moved = np.full(len(own), drift + 1)
-    if len(own) >= width:
-        runs = np.logical_and.reduce([equal[:, k:len(own) - width + 1 + k] for k in range(width)])
-        for step in sorted(np.flatnonzero(runs.any(axis=1)) - drift, key=abs, reverse=True):
+    """How far each word of ``own`` has moved against ``source``, an array of the same size where words that have
+    not moved share their place; ``drift + 1`` for words that ``source`` does not have near there.  Words
+    that have moved count in runs of ``width``.  Places of 0 hold no word; ``drift`` of them and one more part
+    the documents of an array."""
+    moved = np.full(len(own), drift + 1, np.int32)
+    there = own != 0
+    for step in sorted(range(-drift, drift + 1), key=abs, reverse=True):
+        equal = np.zeros(len(own), bool)
+        low, high = max(0, -step), len(own) - max(0, step)
+        equal[low:high] = own[low:high] == source[low + step:high + step]
+        equal &= there
+        if step and len(own) >= width:
+            last = len(own) - width + 1
+            run = np.flatnonzero(np.logical_and.reduce([equal[k:last + k] for k in range(width)]))
             for k in range(width):
-                moved[k:len(own) - width + 1 + k][runs[step + drift]] = step
-    moved[equal[drift]] = 0
+                moved[run + k] = step
+        elif not step:
+            moved[equal] = 0
     return moved
 
 
 def _comparer(words: int, similarity: float, width: int, drift: int):
     schema = pa.schema([("id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("source_id", pa.int64()),
                         ("source_start", pa.int32()), ("similarity", pa.float64())])
+    gap = drift + 1
+
+    def laid_out(column: pa.Array, size: int, places: np.ndarray) -> np.ndarray:
+        """The words of every row from its place on, in an array of ``size``."""
+        hashes, first = hashes_of(column)
+        out = np.zeros(size, np.uint16)
+        out[np.arange(len(hashes)) + np.repeat(places - first[:-1], np.diff(first))] = hashes
+        return out
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for one, start, source, source_start, own, other in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                moved = moved_words(np.frombuffer(own, np.uint32), np.frombuffer(other, np.uint32), width, drift)
-                rows += [(one, start + s, start + e, source, source_start + drift + s + int(moved[s]), share)
-                         for s, e, share in alike_stretches(moved <= drift, words, similarity)]
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
+            for part in chunks(batch, "own"):
+                ids, sources = (part.column(c).to_pylist() for c in ("id", "source_id"))
+                shift, start, end = (part.column(c).to_numpy().astype(np.int64) for c in ("shift", "start", "end"))
+                # Each pair has its own stretch of both arrays, with a gap on either side.
+                edges = np.append(0, np.cumsum(end - start + 2 * gap))
+                first, source_start = edges[:-1] + gap, start - shift - drift
+                own = laid_out(part.column("own"), edges[-1], first + np.maximum(-start, 0))
+                source = laid_out(part.column("source"), edges[-1], first - drift + np.maximum(-source_start, 0))
+                moved = moved_words(own, source, width, drift)
+                same = moved <= drift
+                rows = []
+                for i in np.flatnonzero(np.add.reduceat(same, edges[:-1], dtype=np.int64) >= similarity * words):
+                    a = first[i]
+                    rows += [(ids[i], int(start[i] + s), int(start[i] + e), sources[i], int(start[i] - shift[i] + s + moved[a + s]), share)
+                             for s, e, share in alike_stretches(same[a:a + end[i] - start[i]], words, similarity)]
+                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
 
     return compare
 

@@ -20,11 +20,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 FEW_IDS = 2_000_000
 
 
+def sought(rows: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
+    """``rows`` without those whose key is not among the distinct ``keys`` of a stored table, before any row moves.
+    Where the keys are many, all rows stay, for a join to sort out."""
+    return rows.join(F.broadcast(keys), key, "left_semi") if keys.count() <= FEW_IDS else rows
+
+
 def matching(rows: DataFrame, others: DataFrame, key: str = "id") -> DataFrame:
     """``rows`` joined to ``others``, which has one row for each key.  Where the keys are few, rows
     without a match are left out before any row moves."""
     others = stored(others, "matches")
-    keys = others.select(key)
-    if keys.count() <= FEW_IDS:
-        rows = rows.join(F.broadcast(keys), key, "left_semi")
-    return rows.join(others, key)
+    return sought(rows, others.select(key), key).join(others, key)
