@@ -89,6 +89,9 @@ class TokenTree:
         grown = len(new) - len(text)
         # A pre-token may depend on the character after it, so that one must be unchanged.
         first, at = self.leaf_at(max(start - 1, 0))
+        # What follows white space or an apostrophe decides where the pre-token of these ends.
+        while at and (text[at - 1].isspace() or text[at - 1] == "'"):
+            first, at = self.leaf_at(at - 1)
         last, border = first, at + self.chars[first]
         pieces, place = [], at
         for match in encoder.pattern.finditer(new, at):

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retarget.config import fresh_path
+from retarget.llm import token_counts
 from retarget.llm.archives import merge_runs, merged, read_index, write_archives
 from retarget.llm.licenses import NOTICES, license_scan, notices
 from retarget.llm.mixing import mix_sources, source_targets
@@ -140,6 +141,18 @@ def test_edited_trees_equal_fresh_ones():
             assert (tree.chars[1], tree.tokens[1]) == (len(text), len(encoder.encoding.encode_ordinary(text)))
 
 
+def test_edits_beside_the_borders_of_leaves(monkeypatch):
+    monkeypatch.setattr(token_counts, "LEAF", 2)
+    encoder = Encoder(open(RANKS, "rb").read())
+    pick = random.Random(4)
+    for _ in range(300):
+        text = "".join(pick.choices(["x", " ", "    ", "\n", "'", "l", "ll", "=", "1"], k=60))
+        tree = TokenTree.of(text, encoder)
+        for _ in range(20):
+            text, _ = tree.edit(text, pick.randint(0, len(text)), pick.randint(0, 2), pick.choice(["", " ", "l", "\n", "'"]), encoder)
+            assert (tree.chars[1], tree.tokens[1]) == (len(text), len(encoder.encoding.encode_ordinary(text)))
+
+
 def test_edits_of_a_table(spark, odd, none):
     encoder = Encoder(open(RANKS, "rb").read())
     edits = F.expr("array(struct(3 AS start, 2 AS removed, 'new' AS added), struct(null AS start, null AS removed, null AS added))")
