@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retarget.config import fresh_path, load_table
-from retarget.operators import approx, counts, dimensions, lists, quality, stored, targeting
+from retarget.operators import approx, counts, dimensions, lists, quality, stored, targeting, visits
 from retarget.operators.recommend import recommend_ads
 from retarget.plans.batch_job import publish_views
 from retarget.plans.dimension_jobs import legacy_log_job, user_dictionary_job
@@ -129,6 +129,16 @@ def conversion_latency(spark: SparkSession, root: str) -> DataFrame:
     return targeting.conversion_latency(_t(spark, root, "activity"))
 
 
+def shopper_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Every shopper's visits, with the categories searched but not bought in each."""
+    return visits.shopper_visits(_t(spark, root, "activity"))
+
+
+def next_searched_products(spark: SparkSession, root: str) -> DataFrame:
+    """For each product, the four most often searched right after it."""
+    return visits.next_searched_products(_t(spark, root, "activity"))
+
+
 def persistent_searchers(spark: SparkSession, root: str) -> DataFrame:
     """Keys with at least three searches and no purchase."""
     return counts.persistent_searchers(_t(spark, root, "activity"), 3)
