@@ -10,9 +10,9 @@
    intervals that fit both are merged over all functions along one alignment.
 3. The words of the merged intervals are compared, also a few places before and after,
    so that inserted and dropped words do not end a passage.
-4. A window whose shingle is in no passage yet meets the next windows of its shingle,
-   in ever larger groups, until it has met all of earlier documents.  Only windows with like
-   words around the shingle are compared, so a common line costs little.
+4. A window whose shingle is in no passage yet meets the other windows that also have equal words
+   close to the shingle, in ever larger groups, until it has met all of earlier documents.  A
+   common phrase has other words beside it in every document, so its windows don't meet.
 """
 
 from __future__ import annotations
@@ -60,20 +60,18 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     bucket = Window.partitionBy("bucket")
     shared = stored(windows.withColumns({"source_id": F.min("id").over(bucket), "last_id": F.max("id").over(bucket)})
                     .where("source_id <> last_id").drop("last_id").distinct(), "shared-windows")
-    # Where a shingle recurs in both documents, as in repeated lines, its places pair up in turn.
+    # Where a shingle recurs in both documents, as in repeated lines, its places pair up in turn, and those left over
+    # with the last one.
     turns = shared.withColumn("turn", F.row_number().over(Window.partitionBy("bucket", "id").orderBy("at")) - 1)
     sources = turns.where("id = source_id").select("bucket", "turn", *(F.col(c).alias(f"source_{c}") for c in SPAN))
     places = sources.groupBy("bucket").agg(F.count("*").cast("int").alias("places"))
-    pairs = (turns.where("id <> source_id").join(places, "bucket").withColumn("turn", F.col("turn") % F.col("places"))
+    pairs = (turns.where("id <> source_id").join(places, "bucket").withColumn("turn", F.least("turn", F.col("places") - 1))
              .join(sources, ["bucket", "turn"]))
     hashed = stored(sought(texts, stored(shared.select("id").distinct(), "ids")).mapInArrow(_hash_words, "id long, words binary"), "hashed-words")
-    found = _verified(hashed, pairs, words, similarity, width)
-    passages, pivots = found, 1
-    members = _with_sides(hashed, stored(_open(shared.drop("source_id"), found), "open-windows"), words, width)
-    while True:
-        members = stored(_open(members, found), "open-windows")
-        if members.isEmpty():
-            return _longest(passages).withColumnRenamed("id", id_column)
+    passages = found = _verified(hashed, pairs, words, similarity, width)
+    members = _in_company(hashed, stored(_open(shared.drop("source_id"), found), "open-windows"), words, width)
+    pivots = 1
+    while not members.isEmpty():
         order = Window.partitionBy("bucket").orderBy("id", "at")
         chosen = stored(members.select("bucket", "id", *SPAN, *SIDES).withColumn("turn", F.row_number().over(order))
                         .where(F.col("turn") <= pivots).drop("turn"), "pivots")
@@ -82,8 +80,10 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
             (F.col("source_id") < F.col("id")) & reduce(Column.__or__, map(_alike, SIDES)))
         found = _verified(hashed, pairs, words, similarity, width)
         passages = passages.unionByName(found)
-        members = members.join(chosen.select("bucket", "id", "at"), ["bucket", "id", "at"], "left_anti")
+        members = stored(_open(members.join(chosen.select("bucket", "id", "at"), ["bucket", "id", "at"], "left_anti"), found),
+                         "open-windows")
         pivots *= 16
+    return _longest(passages).withColumnRenamed("id", id_column)
 
 
 def _alike(side: str) -> Column:
@@ -101,9 +101,13 @@ def _open(members: DataFrame, found: DataFrame) -> DataFrame:
     if "open" in members.columns:
         is_open &= F.col("open")
     members = members.join(spans, "id", "left").withColumn("open", is_open).drop("spans")
-    left = (members.groupBy("bucket").agg(F.min("id").alias("low"), F.max(F.when(F.col("open"), F.col("id"))).alias("high"))
+    return members.join(_unsettled(members), "bucket")
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The buckets with an open window and one of an earlier document."""
+    return (members.groupBy("bucket").agg(F.min("id").alias("low"), F.max(F.when(F.col("open"), F.col("id"))).alias("high"))
             .where("low < high").select("bucket"))
-    return members.join(left, "bucket")
 
 
 def _verified(hashed: DataFrame, pairs: DataFrame, words: int, similarity: float, width: int) -> DataFrame:
@@ -144,10 +148,19 @@ def _longest(found: DataFrame) -> DataFrame:
 def compact_windows(values: np.ndarray, bounds: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(l, c, r)`` of every node of the Cartesian trees over the stretches of
     ``values`` between ``bounds`` whose interval ``[l, r)`` has at least ``least``
-    values.  All trees grow together, level by level."""
+    values.  All trees grow together, level by level.
+
+    Where the smallest value recurs side by side, as in a word said over and over, the interval has windows
+    of its first and its last place and of every ``least``-th between.  A passage that starts before such a run
+    meets its copy at the first, one that ends after it at the last; those between cover a run that is longer
+    than its copy."""
     # The position fills the lower half, so the minimum also says where it is.
     ranked = (values & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(values), dtype=np.uint64)
     ranked = np.append(ranked, np.uint64(2**64 - 1))
+    breaks = np.append(values[1:] != values[:-1], True)[:len(values)]
+    breaks[bounds[1:][bounds[1:] > 0] - 1] = True
+    ends = np.flatnonzero(breaks)
+    run_end = np.repeat(ends, np.diff(ends, prepend=-1))
     left, right = bounds[:-1], bounds[1:]
     found = []
     while True:
@@ -157,8 +170,12 @@ def compact_windows(values: np.ndarray, bounds: np.ndarray, least: int) -> tuple
             break
         edges = np.column_stack([left, right]).reshape(-1)
         least_at = (np.minimum.reduceat(ranked, edges)[::2] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        found.append((left, least_at, right))
-        left, right = (np.column_stack(x).reshape(-1) for x in ((left, least_at + 1), (least_at, right)))
+        last = run_end[least_at]
+        more = -((least_at - last) // least)
+        nth = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
+        found += [(left, least_at, right), (
+            np.repeat(left, more), np.minimum(np.repeat(least_at, more) + nth * least, np.repeat(last, more)), np.repeat(right, more))]
+        left, right = (np.column_stack(x).reshape(-1) for x in ((left, last + 1), (least_at, right)))
     none = np.empty(0, np.int64)
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (none, none, none)
 
@@ -174,12 +191,17 @@ def _words_ahead(hashes: np.ndarray, size: int) -> np.ndarray:
     return bits.view(np.int64)
 
 
-def _with_sides(hashed: DataFrame, members: DataFrame, words: int, width: int) -> DataFrame:
-    """``members`` with the words around their shingles: two thirds of what a passage has beside
-    the shingle, all before it, all after it, or parted in two ways.  Any passage around the shingle
-    holds one of the four whole."""
-    third = max(1, (words - width) // (len(SIDES) + 1))
-    size = third * (len(SIDES) - 1)
+def _in_company(hashed: DataFrame, members: DataFrame, words: int, width: int) -> DataFrame:
+    """``members`` in narrower buckets, of windows that have the same shingle and the same words in one of four
+    pieces beside it: the two before it and the two after it, each a fifth of what a passage has beside a shingle.
+    A passage holds at least two of the four whole, so one that differs in a single word there still
+    meets its source.
+
+    The ``SIDES`` are the words of three such pieces in a row, of which any passage around the shingle has
+    one of four whole."""
+    piece = max(1, (words - width) // (len(SIDES) + 1))
+    size = piece * (len(SIDES) - 1)
+    kept = ("at", "before", "after", "open")
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,15 +209,28 @@ def _with_sides(hashed: DataFrame, members: DataFrame, words: int, width: int) -
                 hashes, first = hashes_of(part.column("words"))
                 # The shingle's own words count, which two windows have in common anyway.
                 ahead = np.concatenate([np.zeros(size, np.int64), _words_ahead(hashes, size + width)])
-                row = pc.list_parent_indices(part.column("places"))
-                at = part.column("places").flatten()
-                word = first[row.to_numpy()] + at.to_numpy()
-                yield pa.RecordBatch.from_arrays([part.column("id").take(row), at, *(
-                    pa.array(ahead[word + k * third]) for k in range(len(SIDES)))], ["id", "at", *SIDES])
-
-    places = members.groupBy("id").agg(F.collect_set("at").alias("places"))
-    sides = matching(hashed, places).mapInArrow(look, "id long, at int, " + ", ".join(f"{c} long" for c in SIDES)).distinct()
-    return members.join(sides, ["id", "at"])
+                parents = pc.list_parent_indices(part.column("windows")).to_numpy()
+                windows = part.column("windows").flatten()
+                shingle = windows.field("bucket").to_numpy().view(np.uint64)
+                word = first[parents] + windows.field("at").to_numpy()
+                for k, step in enumerate((-2 * piece, -piece, width, width + piece)):
+                    start = word + step
+                    whole = np.flatnonzero((start >= first[parents]) & (start + piece <= first[parents + 1]))
+                    bucket = mix(shingle[whole] + np.uint64(k))
+                    for i in range(piece):
+                        bucket = (bucket + hashes[start[whole] + i]) * np.uint64(BASE)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(mix(bucket).view(np.int64)), part.column("id").take(pa.array(parents[whole])),
+                        *(windows.field(c).take(pa.array(whole)) for c in kept),
+                        *(pa.array(ahead[word[whole] + i * piece]) for i in range(len(SIDES)))],
+                        ["bucket", "id", *kept, *SIDES])
+
+    windows = members.groupBy("id").agg(F.collect_list(F.struct("bucket", *kept)).alias("windows"))
+    narrow = stored(matching(hashed, windows), "windows-in-texts").mapInArrow(
+        look, "bucket long, id long, at int, before int, after int, open boolean, " + ", ".join(f"{c} long" for c in SIDES))
+    # Most windows are alone in their buckets; only the others move.
+    unsettled = stored(_unsettled(narrow), "unsettled")
+    return stored(sought(narrow, unsettled, "bucket").join(unsettled, "bucket"), "open-windows")
 
 
 def _window_maker(words: int, width: int, functions: int):

@@ -147,6 +147,13 @@ def test_passages_with_inserted_and_dropped_words_are_found(spark):
     assert found == {(2, 70, 161, 1, 70), (3, 70, 158, 1, 70)}
 
 
+def test_runs_of_one_word_are_covered_whole(spark):
+    run = " ".join(["again"] * 70)
+    docs = frame(spark, {1: f"{prose(1, 60)} {run} {prose(2, 60)}", 2: f"{prose(3, 60)} {run} {run} {run} {prose(4, 60)}"})
+    covered = {k for r in repeated_passages(docs).collect() for k in range(r["start"], r["end"])}
+    assert covered >= set(range(60, 270)) and len(covered) < 240
+
+
 def test_documents_in_any_script_outlive_a_cut(spark):
     cyrillic = str.maketrans("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщ")
     shared, rest = (prose(k, 60).lower().translate(cyrillic) for k in (910, 911))
