@@ -27,8 +27,8 @@ def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
     most ``error_rate`` edits per character of the item; the smallest distance found.
 
     Texts are compared in lower case, words parted by single spaces.  Items under
-    ``least_chars`` characters can't be told from ordinary text and match nothing, nor
-    do null ones.  Tasks hold one block of about ``block_chars`` characters of items at
+    ``least_chars`` characters match whole words only, without edits; null ones and
+    those without a word match nothing.  Tasks hold one block of about ``block_chars`` characters of items at
     a time; more items take more passes over the documents.  Repeated documents or
     items give one row.
     """
@@ -78,9 +78,9 @@ def _finder(items: list[str], error_rate: float, least_chars: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         patterns, pieces = {}, defaultdict(list)
         for i, item in enumerate(map(plain, items)):
-            if len(item) < least_chars:
+            if not item:
                 continue
-            budget = int(len(item) * error_rate)
+            budget = int(len(item) * error_rate) if len(item) >= least_chars else 0
             masks = defaultdict(int)
             for at, c in enumerate(item):
                 masks[c] |= 1 << at
@@ -101,6 +101,8 @@ def _finder(items: list[str], error_rate: float, least_chars: int):
                         starts[i].add(at + 1 - end)
                 for i, found in starts.items():
                     masks, size, budget = patterns[i]
+                    if size < least_chars:
+                        found = [a for a in found if text[a - 1:a] in ("", " ") and text[a + size:a + size + 1] in ("", " ")]
                     best = budget + 1
                     for at in sorted(found):
                         best = min(best, nearest(masks, size, text[max(0, at - budget):max(0, at + size + budget)]))

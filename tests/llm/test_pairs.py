@@ -189,11 +189,12 @@ def test_bit_parallel_distance_matches_the_table():
 def test_items_are_found_up_to_the_error_budget(spark):
     items = {k: prose(500 + k, 30) for k in range(6)} | {6: "short", 7: None}
     texts = {k: f"{prose(k, 50)} {items[k].upper() if k % 2 else items[k]} {prose(50 + k, 50)}" for k in range(6)}
-    texts |= {10: f"a {items[0][:80]}#q{items[0][83:]} b", 11: prose(77, 300), 12: "short", 13: items[1][: len(items[1]) // 2]}
+    texts |= {10: f"a {items[0][:80]}#q{items[0][83:]} b", 11: prose(77, 300), 12: "Very, short!", 14: "shorter", 13: items[1][: len(items[1]) // 2]}
     found = {(r["doc_id"], r["item_id"]): r["distance"] for r in contaminated(
         frame(spark, texts), spark.createDataFrame(list(items.items()), "item_id long, text string"), block_chars=400).collect()}
     assert found.pop((10, 0)) in (1, 2, 3)
-    assert found == {(k, k): 0 for k in range(6)}
+    # A short item counts only as a whole word.
+    assert found == {(k, k): 0 for k in range(6)} | {(12, 6): 0}
 
 
 def test_contamination_of_odd_rows(spark, odd, none):
