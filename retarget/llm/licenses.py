@@ -20,19 +20,33 @@ NOTICES = [
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2"),
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation, either version 3"),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation; either version 2.1"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-3.0", "Licensed under CC BY 3.0."),
+    ("CC-BY-SA-3.0", "Licensed under CC BY-SA 3.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
 ]
 # Every template has one of these, so a line without any is like none of them.
 MARKS = r"(?i)licen[cs]e|permission|permitted|free software|public domain|CC0"
 # A notice may be wrapped over so many lines.
 WRAPPED = 6
+# A tag that names the licence, or several joined by these words.
+TAG = r"SPDX-License-Identifier:[ \t]*\(?([\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+-]+)*)"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 
 
@@ -52,7 +66,8 @@ def license_scan(files: DataFrame, templates: DataFrame, path_column: str = "pat
 
     Each line that can hold a notice, alone and with the lines around it, and the whole text of files named like a licence
     file, is compared with all templates by the cosine of TF-IDF weights; the best match of
-    at least ``similarity`` is the licence of the file, ``licensed_by`` its own path.  Other files
+    at least ``similarity`` that has every number of its template, such as a version, is the licence of the file,
+    ``licensed_by`` its own path.  An SPDX tag counts as an exact match of what it names.  Other files
     take the licence of the nearest directory above them that has a licence file, which
     ``licensed_by`` then names.  Files with neither, and null paths, have nulls.  Ties go to
     the first licence by name.  ``templates`` must be a short list; it is broadcast, each
@@ -66,9 +81,10 @@ def license_scan(files: DataFrame, templates: DataFrame, path_column: str = "pat
     texts = templates.select("text").distinct().count()
     rarity = template_terms.groupBy("term").agg(F.log((1.0 + texts) / F.count_distinct("text")).alias("idf"))
     weighted = template_terms.join(rarity, "term").withColumn("weight", F.col("n") * F.col("idf"))
-    norms = weighted.groupBy("license", "text").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"))
+    is_number = F.col("term").rlike(r"^\p{N}").cast("int")
+    norms = weighted.groupBy("license", "text").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"), F.sum(is_number).alias("numbers"))
     vectors = weighted.join(norms, ["license", "text"]).groupBy("term", "idf").agg(
-        F.collect_list(F.struct("license", "text", (F.col("weight") / F.col("norm")).alias("share"))).alias("templates"))
+        F.collect_list(F.struct("license", "text", "numbers", is_number.alias("number"), (F.col("weight") / F.col("norm")).alias("share"))).alias("templates"))
 
     # In a block of twice the longest template, other words outweigh the notice.
     longest = 2 * templates.agg(F.coalesce(F.max(F.length("text")), F.lit(0))).first()[0]
@@ -92,9 +108,14 @@ def license_scan(files: DataFrame, templates: DataFrame, path_column: str = "pat
              .withColumn("weight", F.col("n") * F.coalesce("idf", F.log(F.lit(1.0 + texts)))))
     lengths = terms.groupBy("path", "block").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"))
     products = (terms.where("templates is not null").select("path", "block", "weight", F.explode("templates").alias("t"))
-                .groupBy("path", "block", "t.license", "t.text").agg(F.sum(F.col("weight") * F.col("t.share")).alias("product")))
+                .groupBy("path", "block", "t.license", "t.text", "t.numbers")
+                .agg(F.sum(F.col("weight") * F.col("t.share")).alias("product"), F.sum("t.number").alias("found"))
+                .where("found = numbers"))
+    tagged = (files.select("path", F.regexp_extract("text", TAG, 1).alias("license"), F.lit(1.0).alias("similarity"))
+              .where("license <> ''"))
     own = (products.join(lengths, ["path", "block"])
            .withColumn("similarity", F.round(F.col("product") / F.col("norm"), 6)).where(F.col("similarity") >= similarity)
+           .select("path", "license", "similarity").unionByName(tagged)
            .groupBy("path").agg(F.min(F.struct((-F.col("similarity")).alias("order"), "license")).alias("best"))
            .select("path", "best.license", (-F.col("best.order")).alias("similarity")))
 

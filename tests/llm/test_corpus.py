@@ -113,6 +113,17 @@ def test_notices_wrapped_over_comment_lines(spark):
     assert {r["path"]: r["license"] for r in found} == {path: path.split("/")[0] for path, _ in rows}
 
 
+def test_versions_and_tags_tell_licences_apart(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as "
+           "published by\nthe Free Software Foundation; either version {} of the License, or\n(at your option) any later version.")
+    texts = {"GPL-2.0": gnu.format("program", "", 2), "GPL-3.0": gnu.format("program", "", 3), "LGPL-2.1": gnu.format("library", "Lesser ", 2.1),
+             "LGPL-3.0": gnu.format("library", "Lesser ", 3), "AGPL-3.0": gnu.format("program", "Affero ", 3),
+             "CC-BY-SA-3.0": "Licensed under CC BY-SA 3.0.", "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+             "MIT OR Apache-2.0": "// SPDX-License-Identifier: MIT OR Apache-2.0\nint main;", "0BSD": "/* SPDX-License-Identifier: 0BSD */"}
+    found = license_scan(spark.createDataFrame([(f"{k}/x.c", v) for k, v in texts.items()], "path string, text string"), notices(spark))
+    assert {r["path"]: r["license"] for r in found.collect()} == {f"{k}/x.c": k for k in texts}
+
+
 def test_fingerprints_follow_order_and_edits(spark, odd, none):
     base = prose(8, 400)
     half = len(base) // 2
