@@ -45,6 +45,16 @@ def one_per_event(df: DataFrame) -> DataFrame:
     return df
 
 
+def in_small_parts(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows by ``keys`` over all of the session's shuffle partitions.
+
+    For jobs whose tasks hold most of their rows in memory, in aggregations or sorts.  Adaptive execution
+    merges partitions until they have a given size as compressed shuffle files, and rows of a few
+    numbers take ten times that in memory; it leaves a partitioning with a given number as it is.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def utc_seconds(text: str) -> int:
     """Seconds since the epoch of a ``yyyy-MM-dd[ HH:mm:ss]`` UTC time."""
     fmt = "%Y-%m-%d %H:%M:%S" if " " in text else "%Y-%m-%d"

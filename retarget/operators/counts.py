@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retarget.functions.events import is_valid_buy, is_valid_search, one_per_event
+from retarget.functions.events import in_small_parts, is_valid_buy, is_valid_search, one_per_event
 from retarget.operators.targeting import (
     converted_key_set,
     top_k,
@@ -72,11 +72,13 @@ def stage_counts(activity: DataFrame) -> DataFrame:
     valid events; ``unconverted`` searches of keys without a purchase; ``targets``
     those collapsed to one per shopper, category and second; ``purchase_counts``
     the number of (category, product) rows of the count table.  All but the last come from
-    one pass: events are summed per key and second, then per key, then in all.
+    one pass: events are summed per key and second, then per key, then in all.  Copies share
+    their key and second, so one shuffle brings together what the first two steps need.
     """
     flag = {name: F.coalesce(valid, F.lit(False)).cast("int").alias(name)
             for name, valid in (("buys", is_valid_buy()), ("searches", is_valid_search()))}
-    events = activity.groupBy("seq", *SEARCH_KEY, *flag.values()).agg(F.count(F.lit(1)).alias("input"))
+    rows = in_small_parts(activity.select("seq", *SEARCH_KEY, *flag.values()), *SEARCH_KEY)
+    events = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("input"))
     per_second = events.groupBy(*SEARCH_KEY).agg(F.count(F.lit(1)).alias("events"),
                                                  *(F.sum(c).alias(c) for c in ("input", "buys", "searches")))
     sums = [F.sum(c).alias(c) for c in ("input", "events", "buys", "searches")]

@@ -36,3 +36,8 @@ def test_counts_aggregate_partially(spark):
     plan = queries.purchase_counts(spark, data_dir("sf0.001"))._jdf.queryExecution().sparkPlan().toString()
     assert "partial_count" in plan
     assert "EqualTo(action,buy)" in plan
+
+
+def test_stage_counts_deal_rows_before_they_aggregate(spark):
+    plan = _plan(queries.stage_counts(spark, data_dir("sf0.001")))
+    assert "Aggregate" not in plan.split("REPARTITION_BY_NUM")[1].split("FileScan")[0]
