@@ -5,32 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retarget.functions.events import is_valid_buy, is_valid_search, one_per_event
+from retarget.functions.events import in_small_parts, is_valid_buy, is_valid_search, one_per_event
 from retarget.operators.targeting import valid_searches
-from retarget.schema import BUY, KEY, SEARCH
+from retarget.schema import BUY, KEY
+
+
+def _with_start(rows: DataFrame, keys: list[str], start: str, end: str, pause_seconds: int) -> DataFrame:
+    """Rows with the ``visit_start`` of the visit they belong to, within their ``keys``."""
+    order = Window.partitionBy(*keys).orderBy(start)
+    last = F.lag(end).over(order)
+    begins = last.isNull() | (F.col(start) > last + F.make_dt_interval(secs=F.lit(pause_seconds)))
+    return rows.withColumn("_begin", F.when(begins, F.col(start))).withColumn(
+        "visit_start", F.last("_begin", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
 
 
 def shopper_visits(activity: DataFrame, pause_seconds: int = 1800) -> DataFrame:
     """One row per visit of a shopper: its first and last event, the number of searches and
     purchases, and the categories searched but not bought in it (``abandoned``).
 
-    A pause of more than ``pause_seconds`` ends a visit.  Events are counted per shopper, second and
-    category before they are put in order, so the window of a busy shopper holds one row for each
-    of these, whatever the number of events.
+    A pause of more than ``pause_seconds`` ends a visit.  Events are put in order per shopper and day, and
+    what they give, one row per visit and day, is put together where a visit goes on after
+    midnight.  So no task orders the whole history of a busy shopper.
     """
-    events = one_per_event(activity.where(is_valid_search() | is_valid_buy()).select(
-        "seq", "user_id", "event_time", "category_id", "action"))
-    moments = events.groupBy("user_id", "event_time", "category_id").agg(
-        F.count_if(F.col("action") == SEARCH).alias("searches"), F.count_if(F.col("action") == BUY).alias("buys"))
-    order = Window.partitionBy("user_id").orderBy("event_time", "category_id")
-    last = F.lag("event_time").over(order)
-    begins = last.isNull() | (F.col("event_time") > last + F.make_dt_interval(secs=F.lit(pause_seconds)))
-    visits = moments.withColumn("_begin", F.when(begins, F.col("event_time"))).withColumn(
-        "visit_start", F.last("_begin", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    events = one_per_event(in_small_parts(activity.where(is_valid_search() | is_valid_buy()).select(
+        "seq", "user_id", "event_time", "category_id", (F.col("action") == BUY).alias("_buy"),
+        F.to_date("event_time").alias("_day")), "user_id", "_day"))
+    moments = events.groupBy("user_id", "_day", "event_time", "category_id").agg(
+        F.count_if(~F.col("_buy")).alias("searches"), F.count_if("_buy").alias("buys"))
     searched, bought = (F.collect_set(F.when(F.col(c) > 0, F.col("category_id"))) for c in ("searches", "buys"))
+    sums = [F.sum(c).alias(c) for c in ("searches", "buys")]
+    parts = _with_start(moments, ["user_id", "_day"], "event_time", "event_time", pause_seconds).groupBy(
+        "user_id", "_day", F.col("visit_start").alias("_start")).agg(
+        F.max("event_time").alias("_end"), searched.alias("_searched"), bought.alias("_bought"), *sums)
+    visits = _with_start(in_small_parts(parts, "user_id"), ["user_id"], "_start", "_end", pause_seconds)
+    searched, bought = (F.flatten(F.collect_list(c)) for c in ("_searched", "_bought"))
     return visits.groupBy("user_id", "visit_start").agg(
-        F.max("event_time").alias("visit_end"), F.sum("searches").alias("searches"), F.sum("buys").alias("buys"),
-        F.array_sort(F.array_except(searched, bought)).alias("abandoned"))
+        F.max("_end").alias("visit_end"), *sums, F.array_sort(F.array_except(searched, bought)).alias("abandoned"))
 
 
 def next_searched_products(activity: DataFrame, best: int = 4) -> DataFrame:

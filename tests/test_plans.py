@@ -41,3 +41,9 @@ def test_counts_aggregate_partially(spark):
 def test_stage_counts_deal_rows_before_they_aggregate(spark):
     plan = _plan(queries.stage_counts(spark, data_dir("sf0.001")))
     assert "Aggregate" not in plan.split("REPARTITION_BY_NUM")[1].split("FileScan")[0]
+
+
+def test_visits_order_a_day_at_a_time(spark):
+    plan = _plan(queries.shopper_visits(spark, data_dir("sf0.001")))
+    assert plan.count("REPARTITION_BY_NUM") == plan.count("Exchange hashpartitioning") == 2
+    assert "_day" in [line for line in plan.splitlines() if "Exchange hashpartitioning" in line][-1]
