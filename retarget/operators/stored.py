@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retarget.functions.events import utc_literal, utc_seconds
+from retarget.functions.events import in_small_parts, is_valid_buy, is_valid_search, utc_literal, utc_seconds
 from retarget.operators.targeting import (
     collapse_searches,
     converted_key_set,
@@ -195,7 +195,8 @@ def replayed_batch_local_targets(activity: DataFrame) -> DataFrame:
     key and second ends with the row of its latest batch (then latest arrival)
     among the searches that survived their own batch's filter.
     """
-    searches = valid_searches(activity)
-    buyers = valid_buys(activity, extra=("batch_id",)).select(*KEY, "batch_id").distinct()
-    kept = searches.join(buyers, KEY + ["batch_id"], "left_anti")
-    return collapse_searches(kept).select(*STORED_COLUMNS)
+    events = in_small_parts(activity.where(is_valid_search() | is_valid_buy()).select(
+        *SEARCH_KEY, "product_id", "username", "seq", "batch_id", is_valid_buy().alias("_buy")), *KEY, "batch_id")
+    bought = F.max("_buy").over(Window.partitionBy(*KEY, "batch_id"))
+    kept = events.withColumn("_bought", bought).where(~F.col("_bought")).drop("_buy", "_bought")
+    return collapse_searches(in_small_parts(kept, *SEARCH_KEY)).select(*STORED_COLUMNS)

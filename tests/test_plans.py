@@ -47,3 +47,8 @@ def test_visits_order_a_day_at_a_time(spark):
     plan = _plan(queries.shopper_visits(spark, data_dir("sf0.001")))
     assert plan.count("REPARTITION_BY_NUM") == plan.count("Exchange hashpartitioning") == 2
     assert "_day" in [line for line in plan.splitlines() if "Exchange hashpartitioning" in line][-1]
+
+
+def test_replayed_batches_stay_in_small_parts(spark):
+    plan = _plan(queries.replayed_batch_local_targets(spark, data_dir("sf0.001")))
+    assert plan.count("REPARTITION_BY_NUM") == plan.count("Exchange hashpartitioning") == 2
