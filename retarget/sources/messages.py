@@ -26,10 +26,9 @@ def parsed_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     integer ids and a non-empty action.  Nothing is trimmed; unknown actions are
     accepted as written.
     """
-    parsed = messages.withColumn("_p", F.from_csv(F.col(value_col), CHECKED_SCHEMA.simpleString(),
-                                                   _FROM_CSV_OPTIONS))
-    fields = [F.col(f"_p.{c}").alias(c) for c in LINE_FIELDS + [CORRUPT]]
-    out = parsed.select(*[c for c in messages.columns], *fields)
+    line = F.from_csv(F.col(value_col), CHECKED_SCHEMA.simpleString(), _FROM_CSV_OPTIONS)
+    # Filters on plain fields would move below the parsing and repeat it for each field they name.
+    out = messages.select("*", F.inline(F.array(line)))
     out = out.withColumn("username", F.when(F.col("username") != "", F.col("username")))
     out = out.withColumn("action", F.when(F.col("action") != "", F.col("action")))
     return out.withColumn("accepted", F.coalesce(accepted(out), F.lit(False))).drop(CORRUPT)

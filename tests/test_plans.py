@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from retarget import queries
+from retarget.sources.messages import parsed_messages
 from tests.conftest import data_dir
 
 
@@ -52,3 +53,8 @@ def test_visits_order_a_day_at_a_time(spark):
 def test_replayed_batches_stay_in_small_parts(spark):
     plan = _plan(queries.replayed_batch_local_targets(spark, data_dir("sf0.001")))
     assert plan.count("REPARTITION_BY_NUM") == plan.count("Exchange hashpartitioning") == 2
+
+
+def test_messages_are_parsed_once(spark):
+    messages = spark.read.parquet(f"{data_dir('sf0.001')}/activity_messages.parquet")
+    assert _plan(parsed_messages(messages).where("accepted")).count("from_csv(") == 1
