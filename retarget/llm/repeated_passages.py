@@ -57,19 +57,11 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     windows = texts.mapInArrow(_window_maker(words, width, functions),
                                "bucket long, id long, at int, before int, after int")
-    bucket = Window.partitionBy("bucket")
-    shared = stored(windows.withColumns({"source_id": F.min("id").over(bucket), "last_id": F.max("id").over(bucket)})
-                    .where("source_id <> last_id").drop("last_id").distinct(), "shared-windows")
-    # Where a shingle recurs in both documents, as in repeated lines, its places pair up in turn, and those left over
-    # with the last one.
-    turns = shared.withColumn("turn", F.row_number().over(Window.partitionBy("bucket", "id").orderBy("at")) - 1)
-    sources = turns.where("id = source_id").select("bucket", "turn", *(F.col(c).alias(f"source_{c}") for c in SPAN))
-    places = sources.groupBy("bucket").agg(F.count("*").cast("int").alias("places"))
-    pairs = (turns.where("id <> source_id").join(places, "bucket").withColumn("turn", F.least("turn", F.col("places") - 1))
-             .join(sources, ["bucket", "turn"]))
+    shared = stored(_with_sources(windows), "shared-windows")
+    pairs = shared.where("id <> source_id")
     hashed = stored(sought(texts, stored(shared.select("id").distinct(), "ids")).mapInArrow(_hash_words, "id long, words binary"), "hashed-words")
     passages = found = _verified(hashed, pairs, words, similarity, width)
-    members = _in_company(hashed, stored(_open(shared.drop("source_id"), found), "open-windows"), words, width)
+    members = _in_company(hashed, stored(_open(shared.select("bucket", "id", *SPAN), found), "open-windows"), words, width)
     pivots = 1
     while not members.isEmpty():
         order = Window.partitionBy("bucket").orderBy("id", "at")
@@ -86,6 +78,21 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     return _longest(passages).withColumnRenamed("id", id_column)
 
 
+def _with_sources(windows: DataFrame) -> DataFrame:
+    """The windows whose shingle several documents have, each beside the one it meets in the first of them.
+
+    Where the shingle recurs in both documents, as in repeated lines, its places pair up in turn, and those left over
+    with the last one.  One shuffle by shingle does it all."""
+    shingle = Window.partitionBy("bucket").orderBy("id", "at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = windows.withColumns({"source_id": F.min("id").over(shingle), "last_id": F.max("id").over(shingle)}).where(
+        "source_id <> last_id").drop("last_id")
+    turns = shared.withColumn("turn", F.dense_rank().over(Window.partitionBy("bucket", "id").orderBy("at")))
+    places = F.max(F.when(F.col("id") == F.col("source_id"), F.col("turn"))).over(shingle)
+    turns = turns.withColumn("places", places).withColumn("turn", F.least("turn", "places"))
+    first = Window.partitionBy("bucket", "turn").orderBy("id", "at")
+    return turns.withColumns({f"source_{c}": F.first(c).over(first) for c in SPAN}).drop("turn", "places").distinct()
+
+
 def _alike(side: str) -> Column:
     """Whether most words on one side of two windows are the same.  Of the bits of a side in two passages that
     agree in 80% of their words about two thirds are, of those in other texts a third."""
@@ -226,8 +233,9 @@ def _in_company(hashed: DataFrame, members: DataFrame, words: int, width: int) -
                         ["bucket", "id", *kept, *SIDES])
 
     windows = members.groupBy("id").agg(F.collect_list(F.struct("bucket", *kept)).alias("windows"))
-    narrow = stored(matching(hashed, windows), "windows-in-texts").mapInArrow(
-        look, "bucket long, id long, at int, before int, after int, open boolean, " + ", ".join(f"{c} long" for c in SIDES))
+    narrow = stored(matching(hashed, windows).mapInArrow(
+        look, "bucket long, id long, at int, before int, after int, open boolean, " + ", ".join(f"{c} long" for c in SIDES)),
+        "narrow-windows")
     # Most windows are alone in their buckets; only the others move.
     unsettled = stored(_unsettled(narrow), "unsettled")
     return stored(sought(narrow, unsettled, "bucket").join(unsettled, "bucket"), "open-windows")

@@ -13,7 +13,7 @@ from corpus_pipeline import cut_repeats
 from retarget.llm.components import connected_components
 from retarget.llm.contamination import contaminated, nearest
 from retarget.llm.near_duplicates import near_duplicates, probability_jaccard, signatures
-from retarget.llm.repeated_passages import alike_stretches, compact_windows, cut_passages, repeated_passages
+from retarget.llm.repeated_passages import _with_sources, alike_stretches, compact_windows, cut_passages, repeated_passages
 from retarget.llm.words import split_words
 from tests.llm.conftest import frame, prose
 
@@ -139,6 +139,17 @@ def test_later_copies_meet_when_the_first_document_lacks_the_passage(spark):
     assert found == {(10 * k + 3, 0, 60, 10 * k + 2) for k in range(12)}
 
 
+def test_windows_meet_their_source_in_one_shuffle(spark):
+    rows = [(7, 1, 0), (7, 1, 10), (7, 2, 5), (7, 2, 15), (7, 2, 25), (7, 3, 4), (7, 3, 4), (8, 2, 9), (8, 2, 19)]
+    windows = spark.createDataFrame([(*r, r[2], 40 + r[1]) for r in rows], "bucket long, id long, at int, before int, after int")
+    shared = _with_sources(windows)
+    met = {(r["id"], r["at"], r["source_id"], r["source_at"], r["source_before"], r["source_after"]) for r in shared.collect()}
+    assert met == {(1, 0, 1, 0, 0, 41), (1, 10, 1, 10, 10, 41), (2, 5, 1, 0, 0, 41), (2, 15, 1, 10, 10, 41),
+                   (2, 25, 1, 10, 10, 41), (3, 4, 1, 0, 0, 41)}
+    assert shared.count() == len(met)
+    assert _with_sources(windows)._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_passages_with_inserted_and_dropped_words_are_found(spark):
     shared = prose(920, 90).split()
     texts = {1: " ".join(shared), 2: " ".join([*shared[:45], "inserted", *shared[45:]]), 3: " ".join(shared[:40] + shared[42:])}
