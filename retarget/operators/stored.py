@@ -155,36 +155,31 @@ def refresh_with_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def table_versions(base: DataFrame, activity: DataFrame, batches: list[int]) -> DataFrame:
-    """Every version of the stored table while ``batches`` are applied in order,
-    as rows tagged with the ``version`` (batch id) they belong to.
+    """Every version of the stored table while ``batches`` are applied in order: each row once, with
+    the first version (batch id) that has it, ``since``, and the batch that ends it, ``until``.
 
     Applying a batch deletes the rows of keys that bought in it, then adds its
     unconverted searches (``batch_local_targets``), replacing rows of the same key
-    and second.  So a candidate row - a row of ``base``, or a search that survived
-    its own batch - lives from its batch until the key's next purchase batch or the
-    next write of the same key and second, whichever comes first, and appears in
-    every version in that interval.  One job computes all versions; only the
-    purchase batches of each key (at most one per batch) are gathered.
+    and second.  So a row of ``base``, or a search whose key did not buy in its own batch, lives
+    until the key's next purchase batch or the next write of the same key and second,
+    whichever comes first.  A search that its own batch suppresses may end the row before it,
+    as that batch deletes this row anyway.
+
+    Rows move twice: by key and second to be put in order, and by key to meet the purchase
+    batches.  The second move is a join, so Spark can split a busy key there.
     """
-    start = int(batches[0]) - 1
-    searches = valid_searches(activity)
-    buyers = valid_buys(activity, extra=("batch_id",)).select(*KEY, F.col("batch_id").cast("long"))
-    buyers = buyers.distinct()
-    surviving = searches.join(buyers, KEY + ["batch_id"], "left_anti")
-    written = latest_per_key(surviving, SEARCH_KEY + ["batch_id"], ("seq",)).select(
-        *STORED_COLUMNS, F.col("batch_id").cast("long").alias("_from"))
-    candidates = base.select(*STORED_COLUMNS, F.lit(start).cast("long").alias("_from")).unionByName(written)
-    slot = Window.partitionBy(*SEARCH_KEY).orderBy("_from")
-    candidates = candidates.withColumn("_replaced", F.lead("_from").over(slot))
-    purchases = buyers.groupBy(*KEY).agg(F.collect_set("batch_id").alias("_buys"))
-    candidates = candidates.join(purchases, KEY, "left")
-    never = F.lit(2 ** 62).cast("long")
-    next_buy = F.array_min(F.filter(F.coalesce(F.col("_buys"), F.array().cast("array<bigint>")),
-                                    lambda b: b > F.col("_from")))
-    until = F.least(F.coalesce(next_buy, never), F.coalesce(F.col("_replaced"), never))
-    pending = F.array(*[F.lit(int(b)).cast("long") for b in batches])
-    versions = F.filter(pending, lambda v: (v >= F.col("_from")) & (v < until))
-    return candidates.select(*STORED_COLUMNS, F.explode(versions).alias("version"))
+    never = F.lit(2 ** 62)
+    searches = valid_searches(activity).withColumn("since", F.col("batch_id").cast("long")).drop("batch_id")
+    rows = searches.unionByName(
+        base.select(*STORED_COLUMNS, F.lit(int(batches[0]) - 1).cast("long").alias("since")), allowMissingColumns=True)
+    writes = latest_per_key(in_small_parts(rows, *SEARCH_KEY), SEARCH_KEY + ["since"], ("seq",))
+    writes = writes.withColumn("_replaced", F.lead("since").over(Window.partitionBy(*SEARCH_KEY).orderBy("since")))
+    purchases = valid_buys(activity, extra=("batch_id",)).groupBy(*KEY).agg(
+        F.collect_set(F.col("batch_id").cast("long")).alias("_buys"))
+    next_buy = F.array_min(F.filter("_buys", lambda b: b >= F.col("since")))
+    return (writes.select(*STORED_COLUMNS, "since", "_replaced").join(purchases, KEY, "left")
+            .withColumn("until", F.least(next_buy, "_replaced", never)).where("since < until")
+            .select(*STORED_COLUMNS, "since", "until"))
 
 
 def replayed_batch_local_targets(activity: DataFrame) -> DataFrame:

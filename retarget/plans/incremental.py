@@ -17,18 +17,22 @@ from __future__ import annotations
 
 import argparse
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retarget.config import build_session, size_for_inputs
+from retarget.config import MB, build_session, size_for_inputs
 from retarget.operators.lists import merge_search_lists
 from retarget.operators.stored import current_rows, table_versions
 from retarget.schema import STORED_COLUMNS
 from retarget.sources.messages import parsed_messages
-from retarget.sources.paths import commit_folder, folder_names, path_exists, write_once
+from retarget.sources.paths import commit_folder, folder_bytes, folder_names, path_exists, write_once
 from retarget.sources.tables import replace_table
 
+# A version has a file for about so many bytes of the rows that its group shares.
+FILE_BYTES = 128 * MB
+
 
 def refresh_lists(stored_lists: DataFrame, activity: DataFrame, out: str) -> str:
     """Drop stored lists of keys that now bought, append the batch's searches, and
@@ -48,8 +52,8 @@ def refresh_by_batch(spark: SparkSession, stored: DataFrame, activity: DataFrame
     Each batch deletes the rows of keys that bought in it, then adds its
     unconverted searches.  Versions already committed are kept: the run starts from the newest of
     them with the batches after it, so earlier batches need not be in ``activity`` any more.
-    Pending versions are computed ``group`` at a time (``table_versions``), written
-    partitioned by version, and committed in batch order by renaming each
+    Pending versions are computed ``group`` at a time (``table_versions``), written to
+    a folder each, and committed in batch order by renaming each
     version's folder into place, so a stop loses at most one group.  The batch list is the distinct ``batch_id``
     values, one small row per batch.
     """
@@ -100,17 +104,22 @@ def refresh_from_pending(spark: SparkSession, stored: DataFrame, pending: str, o
 
 
 def _write_versions(base: DataFrame, activity: DataFrame, pending: list[int], out: str) -> None:
+    """Compute the rows of all ``pending`` versions once, copy each version's rows out of them, and commit the
+    versions in order.  The copies move no rows between tasks; as each has few tasks, they run side by side."""
     spark = activity.sparkSession
-    rows = table_versions(base, activity.where(F.col("batch_id").isin(pending)), pending)
     attempt = f"{out}/_attempts/versions-{uuid.uuid4().hex[:12]}"
-    rows.hint("rebalance", "version").write.partitionBy("version").parquet(attempt)
-    empty = spark.createDataFrame([], rows.drop("version").schema)
+    table_versions(base, activity.where(F.col("batch_id").isin(pending)), pending).write.parquet(f"{attempt}/rows")
+    rows = spark.read.parquet(f"{attempt}/rows")
+    files = -(-folder_bytes(spark, f"{attempt}/rows") // FILE_BYTES)
+
+    def copy(b: int) -> None:
+        rows.where((F.col("since") <= b) & (F.col("until") > b)).select(*STORED_COLUMNS).coalesce(files).write.parquet(
+            f"{attempt}/version={b}")
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(copy, pending))
     for b in pending:
-        folder = f"{attempt}/version={b}"
-        if path_exists(spark, folder):
-            commit_folder(spark, folder, version_path(out, b))
-        elif not path_exists(spark, version_path(out, b)):
-            write_once(empty, version_path(out, b))
+        commit_folder(spark, f"{attempt}/version={b}", version_path(out, b))
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 
 from retarget import queries
+from retarget.config import load_table
+from retarget.operators.stored import table_versions
 from retarget.sources.messages import parsed_messages
 from tests.conftest import data_dir
 
@@ -55,6 +57,13 @@ def test_replayed_batches_stay_in_small_parts(spark):
     assert plan.count("REPARTITION_BY_NUM") == plan.count("Exchange hashpartitioning") == 2
 
 
+def test_versions_of_a_group_share_their_rows(spark):
+    base, log = (load_table(spark, data_dir("sf0.001"), name) for name in ("stored_searches", "activity"))
+    plan = _plan(table_versions(base, log, list(range(7))))
+    # One shuffle puts the rows in order and one collects the purchases, which are few here; no row is repeated for a version.
+    assert plan.count("Exchange hashpartitioning") == 2 and "Generate" not in plan
+
+
 def test_messages_are_parsed_once(spark):
     messages = spark.read.parquet(f"{data_dir('sf0.001')}/activity_messages.parquet")
     assert _plan(parsed_messages(messages).where("accepted")).count("from_csv(") == 1

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retarget.operators import stored, targeting
 from retarget.operators.counts import popular_products, purchase_counts
-from retarget.schema import ACTIVITY_LINE_SCHEMA, SEARCH_KEY
+from retarget.schema import ACTIVITY_LINE_SCHEMA, SEARCH_KEY, STORED_COLUMNS
 from retarget.sources.activity import CSV_OPTIONS
 from retarget.sources.messages import encode_messages
 from tests.conftest import data_dir
@@ -85,3 +85,23 @@ def test_every_refresh_version_matches_step_by_step(spark, scratch_dir):
     for b in (1, 2, 3, 4):
         table = stored.refresh_with_batch(table, log.where(f"batch_id = {b}"))
         assert _rows(spark.read.parquet(version_path(out, b))) == _rows(table), b
+
+
+def test_refresh_keeps_rows_without_a_category_and_writes_empty_versions(spark, scratch_dir):
+    from retarget.plans.incremental import refresh_by_batch, version_path
+    # Made-up events: a search delivered twice, one that its own batch suppresses, a purchase without a category.
+    log = activity(spark, [
+        (1, 1, "2017-02-10 10:00:00", "ann", 1, 1111, 1, "search"),
+        (1, 1, "2017-02-10 10:00:00", "ann", 1, 1111, 1, "search"),
+        (2, 2, "2017-02-10 10:00:00", "ann", 1, 1112, 1, "search"),
+        (3, 2, "2017-02-10 10:00:09", "ann", 1, 1112, 1, "buy"),
+        (4, 2, "2017-02-10 10:00:09", "bob", 2, 1112, None, "buy"),
+    ])
+    columns = "user_id long, category_id long, event_time timestamp, product_id long, username string, batch_id int"
+    for name, rows in (("with", [(2, None, dt.datetime(2017, 2, 9), 1119, None, 1)] * 2), ("without", [])):
+        out = os.path.join(scratch_dir, f"{name}-category")
+        refresh_by_batch(spark, spark.createDataFrame(rows, columns), log, out)
+        first, last = (spark.read.parquet(version_path(out, b)) for b in (1, 2))
+        assert sorted(r.product_id for r in first.collect()) == [1111] + [1119] * bool(rows)
+        assert [r.product_id for r in last.collect()] == [1119] * bool(rows)
+        assert last.columns == STORED_COLUMNS
