next_searched_products: deal searches once

Symptom: the query shuffled five times as many bytes as it read.
Evidence: searches moved once to remove copies, again to be put in order and a third time, barely reduced, to find the first and last search of each day.
Fix: searches are dealt once by shopper, category and day. Copies, order and the ends of days all use that partitioning.
Effect: at 1 GB of input CPU 582 -> 446 s, shuffle 3.04 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 671 -> 302 MB; at 6 GB of input CPU 2431 -> 1348 s, shuffle 21.63 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 2.84 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 570 -> 705 MB; with hot keys, at 1 GB of input CPU 562 -> 384 s, shuffle 2.83 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 671 -> 268 MB.

@@ -48,15 +48,16 @@ def next_searched_products(activity: DataFrame, best: int = 4) -> DataFrame:
     same category: ``(product_id, rank, next_product_id, pair_count)``.
 
     Searches are put in order per shopper, category and day, and the last of a day is paired with the first
-    of the key's next day, so no task orders the whole history of a busy shopper.
+    of the key's next day, so no task orders the whole history of a busy shopper.  One shuffle by key and day
+    serves to remove copies, to order the searches and to find the ends of each day, which copies don't change.
     """
-    searches = one_per_event(valid_searches(activity, ()).select("seq", *KEY, "event_time", "product_id")).withColumn(
-        "_day", F.to_date("event_time"))
+    dealt = in_small_parts(valid_searches(activity, ()).select(
+        "seq", *KEY, "event_time", "product_id", F.to_date("event_time").alias("_day")), *KEY, "_day")
     within = Window.partitionBy(*KEY, "_day").orderBy("event_time", "seq")
     place = F.struct("event_time", "seq")
-    days = searches.groupBy(*KEY, "_day").agg(F.min_by("product_id", place).alias("_first"),
-                                              F.max_by("product_id", place).alias("product_id"))
-    pairs = (searches.select("product_id", F.lead("product_id").over(within).alias("next_product_id"))
+    days = dealt.groupBy(*KEY, "_day").agg(F.min_by("product_id", place).alias("_first"),
+                                           F.max_by("product_id", place).alias("product_id"))
+    pairs = (one_per_event(dealt).select("product_id", F.lead("product_id").over(within).alias("next_product_id"))
              .unionByName(days.select("product_id", F.lead("_first").over(
                  Window.partitionBy(*KEY).orderBy("_day")).alias("next_product_id"))))
     counted = pairs.where("product_id <> next_product_id").groupBy("product_id", "next_product_id").agg(

@@ -52,6 +52,12 @@ def test_visits_order_a_day_at_a_time(spark):
     assert "_day" in [line for line in plan.splitlines() if "Exchange hashpartitioning" in line][-1]
 
 
+def test_next_searches_are_dealt_once(spark):
+    plan = _plan(queries.next_searched_products(spark, data_dir("sf0.001")))
+    # Both uses of the dealt searches; the ends of days, the counts and the ranks.
+    assert plan.count("REPARTITION_BY_NUM") == 2 and plan.count("Exchange hashpartitioning") == 5
+
+
 def test_replayed_batches_stay_in_small_parts(spark):
     plan = _plan(queries.replayed_batch_local_targets(spark, data_dir("sf0.001")))
     assert plan.count("REPARTITION_BY_NUM") == plan.count("Exchange hashpartitioning") == 2

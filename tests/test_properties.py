@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from retarget.operators import stored, targeting
 from retarget.operators.counts import popular_products, purchase_counts
+from retarget.operators.visits import next_searched_products
 from retarget.schema import ACTIVITY_LINE_SCHEMA, SEARCH_KEY, STORED_COLUMNS
 from retarget.sources.activity import CSV_OPTIONS
 from retarget.sources.messages import encode_messages
@@ -105,3 +106,18 @@ def test_refresh_keeps_rows_without_a_category_and_writes_empty_versions(spark,
         assert sorted(r.product_id for r in first.collect()) == [1111] + [1119] * bool(rows)
         assert [r.product_id for r in last.collect()] == [1119] * bool(rows)
         assert last.columns == STORED_COLUMNS
+
+
+def test_next_searches_go_on_after_midnight_and_count_copies_once(spark):
+    # Made-up events: the search of 1112 is delivered twice, the last before midnight three times; one has no category.
+    late = (3, 1, "2017-02-10 23:59:59", "ann", 1, 1113, 1, "search")
+    log = activity(spark, [
+        (1, 1, "2017-02-10 10:00:00", "ann", 1, 1111, 1, "search"),
+        *[(2, 1, "2017-02-10 10:00:00", "ann", 1, 1112, 1, "search")] * 2,
+        *[late] * 3,
+        (4, 1, "2017-02-11 00:00:01", "ann", 1, 1111, 1, "search"),
+        (5, 1, "2017-02-14 09:00:00", "ann", 1, 1111, 1, "search"),
+        (6, 1, "2017-02-14 09:00:00", "ann", 1, 1112, 1, "search"),
+        (7, 1, "2017-02-14 09:00:01", "ann", 1, 1113, None, "search"),
+    ])
+    assert _rows(next_searched_products(log)) == [(1111, 1, 1112, 2), (1112, 1, 1113, 1), (1113, 1, 1111, 1)]
