@@ -61,19 +61,16 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     pairs = shared.where("id <> source_id")
     hashed = stored(sought(texts, stored(shared.select("id").distinct(), "ids")).mapInArrow(_hash_words, "id long, words binary"), "hashed-words")
     passages = found = _verified(hashed, pairs, words, similarity, width)
-    members = _in_company(hashed, stored(_open(shared.select("bucket", "id", *SPAN), found), "open-windows"), words, width)
-    pivots = 1
+    members = _in_company(hashed, _open(shared.select("bucket", "id", *SPAN), found, pairs), words, width)
+    met, pivots = 0, 1
     while not members.isEmpty():
-        order = Window.partitionBy("bucket").orderBy("id", "at")
-        chosen = stored(members.select("bucket", "id", *SPAN, *SIDES).withColumn("turn", F.row_number().over(order))
-                        .where(F.col("turn") <= pivots).drop("turn"), "pivots")
-        sources = chosen.select("bucket", *(F.col(c).alias(f"source_{c}") for c in ("id", *SPAN, *SIDES)))
+        met += pivots
+        sources = members.where(F.col("place") <= met).select("bucket", *(F.col(c).alias(f"source_{c}") for c in ("id", *SPAN, *SIDES)))
         pairs = members.where("open").join(sources, "bucket").where(
             (F.col("source_id") < F.col("id")) & reduce(Column.__or__, map(_alike, SIDES)))
         found = _verified(hashed, pairs, words, similarity, width)
         passages = passages.unionByName(found)
-        members = stored(_open(members.join(chosen.select("bucket", "id", "at"), ["bucket", "id", "at"], "left_anti"), found),
-                         "open-windows")
+        members = stored(_open(members.where(F.col("place") > met), found), "open-windows")
         pivots *= 16
     return _longest(passages).withColumnRenamed("id", id_column)
 
@@ -100,15 +97,23 @@ def _alike(side: str) -> Column:
     return 5 * F.bit_count(one.bitwiseAND(other)) >= 3 * F.bit_count(one.bitwiseOR(other))
 
 
-def _open(members: DataFrame, found: DataFrame) -> DataFrame:
+def _open(members: DataFrame, found: DataFrame, later: DataFrame | None = None) -> DataFrame:
     """Windows of the shingles that have an open window and one of an earlier document.  A window
-    is ``open`` until its shingle is in a passage."""
-    spans = found.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    is ``open`` until its shingle is in a passage.  ``later`` has the windows that are not of the first document of
+    their shingle, where these are known.
+
+    Most shingles are settled, so their windows are left out first; only the others take all their columns along."""
+    spans = stored(found.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
     is_open = F.coalesce(~F.exists("spans", lambda s: (s["start"] <= F.col("at")) & (F.col("at") < s["end"])), F.lit(True))
     if "open" in members.columns:
         is_open &= F.col("open")
-    members = members.join(spans, "id", "left").withColumn("open", is_open).drop("spans")
-    return members.join(_unsettled(members), "bucket")
+
+    def marked(windows: DataFrame) -> DataFrame:
+        return windows.join(spans, "id", "left").withColumn("open", is_open).drop("spans")
+
+    unsettled = stored(marked(later).where("open").select("bucket").distinct() if later is not None else _unsettled(marked(members)),
+                       "unsettled")
+    return marked(sought(members, unsettled, "bucket").join(unsettled, "bucket"))
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
@@ -129,9 +134,10 @@ def _verified(hashed: DataFrame, pairs: DataFrame, words: int, similarity: float
         .agg((F.min(F.expr("at - before")) - words).alias("start"),
              (F.max(F.col("at") + F.col("after") + width) + words).alias("end")),
         "matches")
-    known = sought(hashed, stored(matches.select("id").union(matches.select("source_id")).distinct(), "ids"))
-    own = matches.join(known, "id").withColumn("own", _slice("start", "end")).drop("words")
-    both = own.join(known.withColumnRenamed("id", "source_id"), "source_id").withColumn(
+    # Few documents are a source, so each join moves the words of its own side only.
+    texts, sources = (sought(hashed, stored(matches.select(F.col(c).alias("id")).distinct(), "ids")) for c in ("id", "source_id"))
+    own = matches.join(texts, "id").withColumn("own", _slice("start", "end")).drop("words")
+    both = own.join(sources.withColumnRenamed("id", "source_id"), "source_id").withColumn(
         "source", _slice(f"start - shift - {drift}", f"end - shift + {drift}"))
     return stored(both.select("id", "source_id", "shift", "start", "end", "own", "source").mapInArrow(
         _comparer(words, similarity, width, drift),
@@ -205,7 +211,7 @@ def _in_company(hashed: DataFrame, members: DataFrame, words: int, width: int) -
     meets its source.
 
     The ``SIDES`` are the words of three such pieces in a row, of which any passage around the shingle has
-    one of four whole."""
+    one of four whole.  ``place`` numbers the windows of a bucket in the order in which the others meet them."""
     piece = max(1, (words - width) // (len(SIDES) + 1))
     size = piece * (len(SIDES) - 1)
     kept = ("at", "before", "after", "open")
@@ -238,7 +244,8 @@ def _in_company(hashed: DataFrame, members: DataFrame, words: int, width: int) -
         "narrow-windows")
     # Most windows are alone in their buckets; only the others move.
     unsettled = stored(_unsettled(narrow), "unsettled")
-    return stored(sought(narrow, unsettled, "bucket").join(unsettled, "bucket"), "open-windows")
+    place = F.rank().over(Window.partitionBy("bucket").orderBy("id", "at"))
+    return stored(sought(narrow, unsettled, "bucket").join(unsettled, "bucket").withColumn("place", place), "open-windows")
 
 
 def _window_maker(words: int, width: int, functions: int):

@@ -13,7 +13,7 @@ from corpus_pipeline import cut_repeats
 from retarget.llm.components import connected_components
 from retarget.llm.contamination import contaminated, nearest
 from retarget.llm.near_duplicates import near_duplicates, probability_jaccard, signatures
-from retarget.llm.repeated_passages import _with_sources, alike_stretches, compact_windows, cut_passages, repeated_passages
+from retarget.llm.repeated_passages import _open, _with_sources, alike_stretches, compact_windows, cut_passages, repeated_passages
 from retarget.llm.words import split_words
 from tests.llm.conftest import frame, prose
 
@@ -150,6 +150,18 @@ def test_windows_meet_their_source_in_one_shuffle(spark):
     assert _with_sources(windows)._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
 
 
+def test_settled_shingles_are_left_out_before_their_windows_move(spark):
+    # Shingle 1 is in a passage of document 5, shingle 2 in none, of shingle 3 only the first window is open.
+    rows = [(1, 1, 10), (1, 5, 10), (2, 1, 90), (2, 5, 90), (2, 6, 0), (3, 4, 0), (3, 5, 20)]
+    members = spark.createDataFrame([(*r, 30, 30) for r in rows], "bucket long, id long, at int, before int, after int")
+    found = spark.createDataFrame([(5, 0, 60)], "id long, start int, end int")
+    later = members.where("id > 4")
+    plan = _open(members, found, later)
+    assert sorted((r["bucket"], r["id"], r["open"]) for r in plan.collect()) == [(2, 1, True), (2, 5, True), (2, 6, True)]
+    assert sorted(plan.collect()) == sorted(_open(members, found).collect())
+    assert "Aggregate" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
 def test_passages_with_inserted_and_dropped_words_are_found(spark):
     shared = prose(920, 90).split()
     texts = {1: " ".join(shared), 2: " ".join([*shared[:45], "inserted", *shared[45:]]), 3: " ".join(shared[:40] + shared[42:])}
